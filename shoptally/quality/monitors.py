@@ -11,7 +11,7 @@ from shoptally.functions.numbers import money, money_sum, ratio
 from shoptally.functions.times import HOUR, micros, micros_between, seconds_between, utc_date
 from shoptally.operators.frames import union_all
 from shoptally.quality.checks import FAIL, PASS
-from shoptally.quality.report import QualityReport, pass_rate
+from shoptally.quality.report import QualityReport
 
 FRESHNESS_LIMIT = timedelta(hours=24)
 REVENUE_VARIANCE_LIMIT = 0.05
@@ -62,8 +62,7 @@ def reconcile_revenue(
         .withColumn("passed", actual >= expected)
     )
     checks = revenue_checks.unionByName(count_check, allowMissingColumns=True)
-    status = F.when(F.col("passed"), PASS).otherwise(FAIL)
-    return QualityReport.of(checks.withColumns({"pass_rate": pass_rate(), "status": status}))
+    return QualityReport.of(checks.withColumn("status", F.when(F.col("passed"), PASS).otherwise(FAIL)))
 
 
 def run_health(model_runs: DataFrame) -> DataFrame:

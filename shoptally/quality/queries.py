@@ -11,7 +11,7 @@ from shoptally.config import REPORT_MONTH_END, REPORT_MONTH_START, REPORT_TIME,
 from shoptally.events.hourly import hourly_metrics
 from shoptally.operators.frames import union_all
 from shoptally.quality import event_checks, model_checks, monitors, rules, suites
-from shoptally.quality.checks import run_checks
+from shoptally.quality.checks import PASS, run_checks
 from shoptally.session import run_together
 from shoptally.sources.readers import read_table
 from shoptally.sources.scratch import materialize, scratch_folder
@@ -86,7 +86,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.daily_revenue,
         warehouse.customer_lifetime_value,
     )
-    return report.results.drop("status")
+    return report.results.drop("status").withColumn("pass_rate", F.lit(report.pass_rate))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,15 @@ def event_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_event_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expectation suite of the event store, with its pass rate."""
-    return suites.run_suite(_events(spark, data_dir), suites.load_suite(suites.STORED_EVENT_SUITE))
+    report = suites.run_suite(_events(spark, data_dir), suites.load_suite(suites.STORED_EVENT_SUITE))
+    return report.results.select(
+        "column_name",
+        F.col("check_name").alias("expectation"),
+        "evaluated",
+        "failing",
+        (F.col("status") == PASS).alias("passed"),
+        F.lit(report.pass_rate).alias("suite_pass_rate"),
+    )
 
 
 def hourly_metrics_suite(spark: SparkSession, data_dir: str) -> DataFrame:

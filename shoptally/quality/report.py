@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shoptally.operators.frames import literal_rows
 from shoptally.quality.checks import FAIL, WARN
@@ -40,12 +39,12 @@ class QualityReport:
         """Whether no check failed."""
         return not self.failed
 
+    @property
+    def pass_rate(self) -> float:
+        """The share of the checks that neither failed nor warned."""
+        return (self.total - len(self.failed) - len(self.warned)) / self.total
+
     def raise_if_failed(self) -> None:
         """Raise ``DataQualityError``, naming the failed checks, if there are any."""
         if self.failed:
             raise DataQualityError(f"{len(self.failed)} of {self.total} checks failed: {', '.join(self.failed)}")
-
-
-def pass_rate() -> Column:
-    """On a frame with one row per check, the share of rows with ``passed``."""
-    return F.avg(F.col("passed").cast("double")).over(Window.partitionBy())

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.quality import checks
-from shoptally.quality.checks import PASS, Check
-from shoptally.quality.report import pass_rate
+from shoptally.quality.checks import Check
+from shoptally.quality.report import QualityReport
 
 STORED_EVENT_SUITE = Path(__file__).parent / "specs" / "stored_events.json"
 
@@ -47,16 +47,9 @@ def load_suite(path: str | Path) -> list[Check]:
     return [_as_check(expectation) for expectation in specification["expectations"]]
 
 
-def run_suite(table: DataFrame, suite: list[Check]) -> DataFrame:
-    """One row per expectation, with the suite's pass rate. Those on a column that the table lacks fail."""
-    results = checks.run_checks(table, [_fitted(check, table) for check in suite]).select(
-        "column_name",
-        F.col("check_name").alias("expectation"),
-        "evaluated",
-        "failing",
-        (F.col("status") == PASS).alias("passed"),
-    )
-    return results.withColumn("suite_pass_rate", pass_rate())
+def run_suite(table: DataFrame, suite: list[Check]) -> QualityReport:
+    """Run every expectation and give the verdict. Those on a column that the table lacks fail."""
+    return QualityReport.of(checks.run_checks(table, [_fitted(check, table) for check in suite]))
 
 
 def _as_check(expectation: Mapping) -> Check:

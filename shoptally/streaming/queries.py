@@ -2,104 +2,63 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptally.config import PRODUCTION, Environment
-from shoptally.events.hourly import TRAFFIC_COLUMNS, hourly_table
-from shoptally.events.store import event_store, quarantine_table
-from shoptally.functions.times import shift_time, utc_date
-from shoptally.sources.readers import read_raw
+from shoptally.config import PRODUCTION
 from shoptally.sources.replay import replay_table
 from shoptally.sources.scratch import scratch_folder
-from shoptally.sources.tables import LOAD_ID, AppendTable
-from shoptally.streaming import conversions, intake, late_events, totals, visits, windows
-from shoptally.streaming.runner import StreamRunner, await_all
-from shoptally.warehouse.incremental import daily_revenue_table
+from shoptally.streaming import jobs
+from shoptally.streaming.runner import StreamRunner
 from shoptally.warehouse.models import Warehouse
 
 
 def stream_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store and the quarantine hold after all payloads have streamed through validation."""
-    store = event_store(spark, scratch_folder(spark, "store"))
-    quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
-    await_all(intake.route_payloads(replay_table(spark, data_dir, "event_payloads"), store, quarantine, _runner(spark)))
-
-    stored = store.read().select(F.lit("store").alias("sink"), "received_at", F.lit("").alias("errors"), "warnings")
-    refused = quarantine.read().select(F.lit("quarantine").alias("sink"), "received_at", "errors", "warnings")
-    return (
-        stored.unionByName(refused)
-        .groupBy("sink", utc_date("received_at").alias("received_date"), "errors")
-        .agg(F.count("*").alias("payloads"), F.count_if(F.col("warnings") != "").alias("warned"))
-    )
+    return jobs.validate(replay_table(spark, data_dir, "event_payloads"), *_workspace(spark), PRODUCTION)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored event for every event id of the stream."""
-    output = scratch_folder(spark, "events")
-    await_all(intake.store_once(_events(spark, data_dir), output, _runner(spark)))
-    stored = read_raw(spark, output, "raw_events")
+    stored = jobs.deduplicate(replay_table(spark, data_dir, "raw_events"), *_workspace(spark))
     return stored.select("event_id", "ingest_id", "event_type", "event_time", "user_id", "session_id")
 
 
-def stream_window_metrics(spark: SparkSession, data_dir: str, environment: Environment = PRODUCTION) -> DataFrame:
-    """Traffic and revenue in tumbling windows of the environment's length."""
-    length = timedelta(minutes=environment.window_minutes)
-    table = windows.window_table(spark, scratch_folder(spark, "windows"))
-    await_all(windows.track_windows(_events(spark, data_dir), length, table, _runner(spark)))
-    return table.read().select("window_start", shift_time("window_start", length).alias("window_end"), *TRAFFIC_COLUMNS)
+def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and revenue in production's 15-minute windows."""
+    return jobs.window_metrics(replay_table(spark, data_dir, "raw_events"), *_workspace(spark), PRODUCTION)
 
 
 def stream_late_event_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour as it closed, beside its revenue corrected for late events."""
-    hours = hourly_table(spark, scratch_folder(spark, "hours"))
-    late = AppendTable(spark, scratch_folder(spark, "late_events"))
-    await_all(*late_events.close_hours(_events(spark, data_dir), hours, late, _runner(spark)))
-    late_events.correct_hours(hours, late)
-    return hours.read()
+    return jobs.corrected_hours(replay_table(spark, data_dir, "raw_events"), *_workspace(spark))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split into visits after thirty idle minutes."""
-    table = visits.visit_table(spark, scratch_folder(spark, "visits"))
-    await_all(visits.track_visits(_events(spark, data_dir), table, _runner(spark)))
-    return table.read().drop(*visits.BOOKKEEPING_COLUMNS)
+    return jobs.session_visits(replay_table(spark, data_dir, "raw_events"), *_workspace(spark))
 
 
 def stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views, cart adds, purchases and revenue per catalog category."""
-    table = totals.category_table(spark, scratch_folder(spark, "categories"))
     products = Warehouse(spark, data_dir).stg_products
-    await_all(totals.track_categories(_events(spark, data_dir), products, table, _runner(spark)))
-    return table.read()
+    return jobs.category_metrics(replay_table(spark, data_dir, "raw_events"), *_workspace(spark), products)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue kept from the stream of raw orders."""
-    table = daily_revenue_table(spark, scratch_folder(spark, "daily_revenue"))
-    await_all(totals.track_daily_revenue(replay_table(spark, data_dir, "raw_orders"), table, _runner(spark)))
-    return table.read()
+    return jobs.daily_revenue(replay_table(spark, data_dir, "raw_orders"), *_workspace(spark))
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds paired with the purchases that follow within half an hour."""
-    pairs = AppendTable(spark, scratch_folder(spark, "conversions"))
-    await_all(conversions.track_conversions(_events(spark, data_dir), pairs, _runner(spark)))
-    return pairs.read().drop(LOAD_ID)
+    return jobs.cart_conversions(replay_table(spark, data_dir, "raw_events"), *_workspace(spark))
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours whose validation pass rate misses the target."""
-    table = hourly_table(spark, scratch_folder(spark, "pass_rates"))
-    await_all(totals.track_pass_rate(replay_table(spark, data_dir, "event_payloads"), table, _runner(spark)))
-    return totals.quality_alerts(table.read())
-
-
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, data_dir, "raw_events")
+    return jobs.quality_alerts(replay_table(spark, data_dir, "event_payloads"), *_workspace(spark))
 
 
-def _runner(spark: SparkSession) -> StreamRunner:
-    return StreamRunner(scratch_folder(spark, "checkpoint"))
+def _workspace(spark: SparkSession) -> tuple[str, StreamRunner]:
+    """An empty output folder, and a runner with an empty checkpoint."""
+    return scratch_folder(spark, "output"), StreamRunner(scratch_folder(spark, "checkpoint"))

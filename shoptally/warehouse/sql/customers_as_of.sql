@@ -2,8 +2,7 @@
 -- Each customer row with its order summary: as the lake job sees it on two dates, and with every order.
 WITH summaries AS (
     SELECT
-        c.* EXCLUDE (first_name, last_name),
-        as_of,
+        customer_row, as_of, c.customer_id, full_name, email, signup_date, country_code, customer_segment,
         count(DISTINCT order_id) AS total_orders,
         count(DISTINCT order_id) FILTER (is_completed) AS completed_orders,
         count(DISTINCT order_id) FILTER (is_cancelled) AS cancelled_orders,
