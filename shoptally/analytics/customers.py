@@ -50,7 +50,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     customer_months = (
         orders.where("is_completed")
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("order_total").alias("revenue"))
+        .agg(money_sum("order_total").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     cohort_months = customer_months.groupBy(

@@ -28,12 +28,11 @@ from shoptally.sources.filesystem import join_path
 from shoptally.sources.tables import replace_table
 from shoptally.streaming import jobs
 from shoptally.streaming.runner import StreamRunner
-from shoptally.warehouse import documentation, incremental, snapshot
+from shoptally.warehouse import documentation, incremental, snapshot, staging
 from shoptally.warehouse.models import Warehouse
 
 logger = logging.getLogger(__name__)
 
-SEED_TABLES = ("raw_customers", "raw_orders", "raw_products")
 SHOWN_ROWS = 50
 
 StreamName = Literal["validate", "dedupe", "windows", "late", "visits", "categories", "revenue", "carts", "alerts"]
@@ -41,7 +40,7 @@ StreamName = Literal["validate", "dedupe", "windows", "late", "visits", "categor
 
 def load_seeds(spark: SparkSession, seed_folder: str, lake_folder: str) -> None:
     """Load raw_customers.csv, raw_orders.csv and raw_products.csv as the raw tables of a lake folder."""
-    for table in SEED_TABLES:
+    for table in staging.STAGED_TABLES:
         seed = readers.read_seed(spark, join_path(seed_folder, f"{table}.csv"), table)
         print(f"{table}: {replace_table(seed, lake_folder, f'{table}.parquet').count()} rows")
 
@@ -96,7 +95,9 @@ def enrich_orders(spark: SparkSession, orders_path: str, products_path: str, out
     lake.enrich_orders(spark, orders_path, products_path, output_path, run_date)
 
 
-def process_events(spark: SparkSession, input_path: str, checkpoint_path: str, output_path: str, run_date: date) -> None:
+def process_events(
+    spark: SparkSession, input_path: str, checkpoint_path: str, output_path: str, run_date: date
+) -> None:
     """Fold newly arrived event files into hourly metrics."""
     lake.process_new_events(spark, input_path, checkpoint_path, output_path, run_date)
 
@@ -106,7 +107,9 @@ def run_lake(spark: SparkSession, lake_folder: str, output_path: str, run_date:
     lake.run_lake_jobs(spark, lake_folder, output_path, run_date).show(truncate=False)
 
 
-def ingest(spark: SparkSession, input_path: str, store_path: str, quarantine_path: str, json_lines: bool = False) -> None:
+def ingest(
+    spark: SparkSession, input_path: str, store_path: str, quarantine_path: str, json_lines: bool = False
+) -> None:
     """Validate and store a payload table or, with --json-lines, text files with one event per line."""
     if json_lines:
         store, quarantine = event_store(spark, store_path), quarantine_table(spark, quarantine_path)

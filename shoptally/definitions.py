@@ -18,6 +18,11 @@ def sql_definition(name: str) -> str:
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states the named result. It doesn't for estimates, learned models and declared rules."""
+    return name in _texts()
+
+
 @cache
 def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}

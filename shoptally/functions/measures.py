@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,8 +36,11 @@ def purchase_revenue() -> Column:
 
 
 def event_position() -> Column:
-    """An event's place in its session: by time, and by order of storing within one instant."""
-    return F.struct("event_time", "ingest_id")
+    """An event's place in its session: by time, and by order of storing within one instant.
+
+    As one number instead of a struct, its minimum and maximum can be found without sorting the rows.
+    """
+    return F.unix_micros("event_time") * Decimal(2**64) + F.col("ingest_id")
 
 
 def first_filled(column: str, order: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,15 +11,33 @@ from pyspark.sql import functions as F
 PRICE = "decimal(10,2)"
 MONEY = "decimal(18,2)"
 
+_CENT = Decimal("0.01")
+# Stands in for an amount beyond 64 bits, so that its total doesn't fit either.
+_TOO_MANY_CENTS = 2**63 - 1
+
 
 def money(amount: Column) -> Column:
     """An amount in the type of all totals. One that doesn't fit is null instead of stopping the job."""
     return amount.try_cast(MONEY)
 
 
+def cents(amount: Column | str) -> Column:
+    """An amount in whole cents; 0 for null."""
+    counted = F.try_multiply(amount, F.lit(100)).try_cast("long")
+    return F.when(F.isnull(amount), 0).otherwise(F.coalesce(counted, F.lit(_TOO_MANY_CENTS)))
+
+
+def cents_total(amount_in_cents: Column | str) -> Column:
+    """Aggregate: cents added up to an amount; 0 without rows, and null if it doesn't fit."""
+    return money(F.when(F.count("*") == 0, 0).otherwise(F.try_sum(amount_in_cents)) * _CENT)
+
+
 def money_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact total of the non-null amounts, 0 if there is none."""
-    return money(F.coalesce(F.sum(amount), F.lit(0)))
+    """Aggregate: the exact total of the non-null amounts, 0 if there is none.
+
+    It adds cents, because a decimal sum outgrows 64 bits by its type and then takes more than twice as long.
+    """
+    return cents_total(cents(amount))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -32,11 +51,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 
 
 def exact_mean(amount: Column | str) -> Column:
-    """Aggregate: the mean of decimals as a double; null if there is none.
+    """Aggregate: the mean of amounts as a double; null if there is none.
 
     ``avg`` would cut a decimal mean to six places, and a sum of doubles depends on row order.
     """
-    return ratio(F.sum(amount), F.count(amount))
+    return ratio(money_sum(amount), F.count(amount))
 
 
 def band(value: Column, floors: Sequence[tuple[float, object]], otherwise: object) -> Column:

@@ -61,7 +61,7 @@ def _histories(orders: DataFrame, cutoff: date, horizon_days: int) -> tuple[Data
     is_past, is_later = age >= 0, age.between(-horizon_days, -1)
     histories = (
         orders.groupBy("customer_id", "order_date")
-        .agg(F.sum("order_total").alias("spent"))
+        .agg(money_sum("order_total").alias("spent"))
         .withColumn("cutoff", F.explode(F.lit([cutoff, *earlier])))
         .where(is_past | is_later)
         .groupBy("customer_id", "cutoff")

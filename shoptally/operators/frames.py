@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shoptally.functions.conditions import all_filled
 from shoptally.functions.times import HOUR, micros
 
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
@@ -29,7 +30,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
 
 def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
-    return rows.where(reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in columns)))
+    return rows.where(all_filled(*columns))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:

@@ -52,7 +52,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     commonest = dict(counts.limit(MAX_HOT_KEYS + 1).collect())
     sampled = commonest.pop(None, 0)
 
-    all_lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_lanes = LANES_PER_PARTITION * _shuffle_partitions(rows)
     lanes = {key_hash: math.ceil(all_lanes * count / sampled) for key_hash, count in commonest.items() if count > 1}
     return {key_hash: count for key_hash, count in lanes.items() if count > 1}
 
@@ -62,14 +62,17 @@ def join_skewed(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, balanced even if a few keys dominate ``rows``.
 
-    A small lookup is left to Spark's size-checked broadcast. Otherwise the rows of each hot key
-    are dealt into lanes, and only that key's lookup rows are copied to each of them. Pass ``hot``
-    if the hot keys are known, or are cheaper to find in an input of ``rows``.
+    The lookup must have no more rows than the tables it is read from; if those are small, it is
+    broadcast. Otherwise the rows of each hot key are dealt into lanes, and only that key's lookup
+    rows are copied to each of them. Pass ``hot`` if the hot keys are known, or are cheaper to find
+    in an input of ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows.")
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     if hot is None:
-        hot = {} if is_small(lookup) else hot_keys(rows, keys)
+        hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
@@ -102,4 +105,9 @@ def join_spread(stream: DataFrame, lookup: DataFrame, key: str, row_id: str, lan
         return stream.join(F.broadcast(lookup), key, "left")
     dealt = stream.withColumn(_LANE, F.pmod(F.hash(row_id), F.lit(lanes)))
     copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(copied, [key, _LANE], "left").drop(_LANE)
+    # A stream's own number of partitions is chosen for its state, which may be tiny.
+    return dealt.repartition(_shuffle_partitions(stream), key, _LANE).join(copied, [key, _LANE], "left").drop(_LANE)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,16 @@ from shoptally.functions.numbers import money_sum, zero_if_null
 from shoptally.functions.times import hours_of_day, utc_date
 from shoptally.operators.skew import with_partner
 from shoptally.plans.ingestion import Ingestion, ingest_payloads
+from shoptally.plans.supervision import Retries
 from shoptally.quality import event_checks
 from shoptally.quality.checks import run_checks
 from shoptally.quality.report import QualityReport
 from shoptally.session import run_together
 from shoptally.sources.filesystem import join_path
 from shoptally.sources.readers import read_raw
-from shoptally.sources.tables import LOAD_ID, DailyTable, KeyedTable, by_day, replace_table
+from shoptally.sources.tables import LOAD_ID, DailyTable, KeyedTable, by_day, by_month, replace_table
+
+INGESTION_RETRY_DELAY = timedelta(seconds=5)
 
 
 class EventTables:
@@ -34,7 +37,9 @@ class EventTables:
         self.store = event_store(spark, join_path(folder, "events"))
         self.quarantine = quarantine_table(spark, join_path(folder, "quarantine"))
         self.enriched = DailyTable(spark, join_path(folder, "enriched_events"), "event_date")
-        self.products = DailyTable(spark, join_path(folder, "product_metrics"), "event_date")
+        self.products = KeyedTable(
+            spark, join_path(folder, "product_metrics"), ["event_date", "product_id"], by_month("event_date")
+        )
         self.hours = hourly.hourly_table(spark, join_path(folder, "hourly_metrics"))
         # A late event can move a session's start, but not the day on which it was first stored.
         self.sessions = KeyedTable(spark, join_path(folder, "sessions"), ["session_id"], by_day("first_stored"))
@@ -59,7 +64,10 @@ def run_event_path(
     """
     tables = EventTables(spark, output_folder)
     payloads = read_raw(spark, input_path, "event_payloads")
-    ingestion = ingest_payloads(payloads, tables.store, tables.quarantine, strict=environment.strict_validation)
+    ingestion = Retries(environment.max_retries, INGESTION_RETRY_DELAY).run(
+        "ingestion",
+        lambda: ingest_payloads(payloads, tables.store, tables.quarantine, strict=environment.strict_validation),
+    )
 
     events = tables.store.read().drop(LOAD_ID)
     of_touched_sessions = with_partner(events, ingestion.validated.where("is_valid"), "session_id")
@@ -117,7 +125,7 @@ def _rebuild(tables: EventTables, of_sessions: DataFrame, events: DataFrame, day
     steps = [
         sessions_then_hours,
         lambda: tables.enriched.replace_days(enrich(of_days)),
-        lambda: tables.products.replace_days(rollups.product_days(of_days)),
+        lambda: tables.products.upsert(rollups.product_days(of_days)),
     ]
     run_together(events.sparkSession, steps)
 

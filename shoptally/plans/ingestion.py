@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptally.events.store import event_store, quarantine_table
 from shoptally.events.validation import accepted_events, refused_payloads, validate_payloads
 from shoptally.operators.frames import first_per_key, union_all
+from shoptally.operators.skew import is_small
 from shoptally.session import run_together
 from shoptally.sources.readers import read_raw
 from shoptally.sources.scratch import materialize
@@ -79,11 +80,11 @@ def ingest_payloads(
     known_events = _contents(store) + ([] if archive is None else [archive])
     events = _unseen(first_per_key(accepted_events(validated), "event_id", "ingest_id"), known_events, "event_id")
     refused = _unseen(refused_payloads(validated), _contents(quarantine), "receipt_id")
-    load, _ = run_together(store.spark, [lambda: store.append(events), lambda: quarantine.append(refused)])
+    inserted, _ = run_together(store.spark, [lambda: store.append(events), lambda: quarantine.append(refused)])
 
     total, valid = counts.get["total"], counts.get["valid"]
-    logger.info("%d payloads: %d valid, %d invalid, %d inserted", total, valid, total - valid, load.rows)
-    return Ingestion(total, valid, total - valid, load.rows, validated, store, quarantine)
+    logger.info("%d payloads: %d valid, %d invalid, %d inserted", total, valid, total - valid, inserted)
+    return Ingestion(total, valid, total - valid, inserted, validated, store, quarantine)
 
 
 def _contents(table: AppendTable) -> list[DataFrame]:
@@ -93,10 +94,12 @@ def _contents(table: AppendTable) -> list[DataFrame]:
 def _unseen(rows: DataFrame, stored: Sequence[DataFrame], key: str) -> DataFrame:
     """The rows, whose keys are unique, that no stored table has yet.
 
-    The stored keys are first narrowed to the offered ones. For a delivery small enough
-    to broadcast, the store is then scanned but never shuffled.
+    For a small delivery the stored keys are first narrowed to the offered ones, so that the store
+    is scanned but never shuffled.
     """
     if not stored:
         return rows
-    known = union_all(table.select(key) for table in stored).join(rows.select(key), key, "left_semi")
+    known = union_all(table.select(key) for table in stored)
+    if is_small(rows):
+        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
     return rows.join(known.distinct(), key, "left_anti")

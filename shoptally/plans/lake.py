@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +10,17 @@ from pyspark.sql import functions as F
 
 from shoptally.config import DEFAULT_RULES, BusinessRules
 from shoptally.events.hourly import hourly_table
-from shoptally.functions.numbers import ratio
-from shoptally.functions.times import HOUR, seconds_between
-from shoptally.operators.frames import literal_rows
-from shoptally.session import run_together
-from shoptally.sources.audit import Run, utc_now
+from shoptally.functions.times import HOUR
+from shoptally.plans.supervision import Job, Retries, run_measured
 from shoptally.sources.filesystem import join_path
 from shoptally.sources.readers import read_raw, read_table, stream_raw, table_path
-from shoptally.sources.tables import LOAD_ID, AppendTable, replace_run_date
-from shoptally.streaming.runner import StreamRunner, await_all
+from shoptally.sources.tables import AppendTable, replace_run_date
+from shoptally.streaming.runner import LAST_BATCH, StreamRunner, await_all
 from shoptally.streaming.windows import track_windows
 from shoptally.warehouse.intermediate import customer_orders, enriched_orders
 from shoptally.warehouse.staging import stage_customers, stage_orders, stage_products
 
-logger = logging.getLogger(__name__)
-
-RETRIES = 2
-RETRY_DELAY = timedelta(minutes=5)
-
-_RECORD_SCHEMA = """
-    job_name string, stage int, started_at timestamp, ended_at timestamp, attempts int,
-    records_processed bigint, records_written bigint, status string, error string
-"""
+LAKE_RETRIES = Retries(count=2, delay=timedelta(minutes=5))
 
 
 def aggregate_customers(
@@ -83,24 +68,11 @@ def process_new_events(
     hours = hourly_table(spark, output_path)
     runner = StreamRunner(checkpoint_path, label=f"hourly-events-{run_date}")
     await_all(track_windows(stream_raw(spark, input_path, "raw_events", files_per_batch), HOUR, hours, runner))
-    return hours.read()
-
-
-class JobFailedError(RuntimeError):
-    """A job failed on every attempt."""
-
-
-@dataclass(frozen=True)
-class Job:
-    """A job of a measured run: how to read its main input, and how to run it and get its output."""
-
-    name: str
-    read_input: Callable[[], DataFrame]
-    run: Callable[[], DataFrame]
+    return hours.read().drop(LAST_BATCH)
 
 
 def run_lake_jobs(
-    spark: SparkSession, lake_folder: str, output_folder: str, run_date: date, retry_delay: timedelta = RETRY_DELAY
+    spark: SparkSession, lake_folder: str, output_folder: str, run_date: date, retries: Retries = LAKE_RETRIES
 ) -> DataFrame:
     """Run the customer and order jobs side by side, then the event job; returns this run's metrics records."""
     raw, source = partial(read_table, spark, lake_folder), partial(table_path, lake_folder)
@@ -111,7 +83,8 @@ def run_lake_jobs(
         return written.where(F.col("run_date") == run_date)
 
     def orders() -> DataFrame:
-        written = enrich_orders(spark, source("raw_orders"), source("raw_products"), output("enriched_orders"), run_date)
+        inputs = source("raw_orders"), source("raw_products")
+        written = enrich_orders(spark, *inputs, output("enriched_orders"), run_date)
         return written.where(F.col("run_date") == run_date)
 
     def events() -> DataFrame:
@@ -124,55 +97,4 @@ def run_lake_jobs(
         ],
         [Job("incremental_event_processor", partial(raw, "raw_events"), events)],
     ]
-    return run_measured(stages, AppendTable(spark, output("job_metrics")), retry_delay)
-
-
-def run_measured(stages: Sequence[Sequence[Job]], metrics: AppendTable, retry_delay: timedelta) -> DataFrame:
-    """Run the stages in order, append a metrics record for each job, and return those records.
-
-    A job that fails is tried ``RETRIES`` more times. If it still fails, its stage is recorded,
-    later stages don't run, and ``JobFailedError`` is raised.
-    """
-    spark, run_id, records = metrics.spark, Run().run_id, []
-    duration = seconds_between("started_at", "ended_at")
-    speed = {"duration_seconds": duration, "records_per_second": ratio(F.col("records_processed"), duration)}
-    for stage, jobs in enumerate(stages, start=1):
-        records += run_together(spark, [partial(_run_with_retries, job, stage, retry_delay) for job in jobs])
-        metrics.append(literal_rows(spark, map(astuple, records), _RECORD_SCHEMA).withColumns(speed), run_id)
-        errors = [f"{record.job_name}: {record.error}" for record in records if record.status != "success"]
-        if errors:
-            raise JobFailedError("; ".join(errors))
-    return metrics.read().where(F.col(LOAD_ID) == run_id)
-
-
-@dataclass
-class _Record:
-    job_name: str
-    stage: int
-    started_at: datetime
-    ended_at: datetime | None = None
-    attempts: int = 1
-    records_processed: int | None = None
-    records_written: int | None = None
-    status: str = "success"
-    error: str | None = None
-
-
-def _run_with_retries(job: Job, stage: int, retry_delay: timedelta) -> _Record:
-    record = _attempt(job, stage, 1)
-    while record.status != "success" and record.attempts <= RETRIES:
-        time.sleep(retry_delay.total_seconds())
-        record = _attempt(job, stage, record.attempts + 1)
-    return record
-
-
-def _attempt(job: Job, stage: int, number: int) -> _Record:
-    record = _Record(job.name, stage, utc_now(), attempts=number)
-    try:
-        record.records_processed = job.read_input().count()
-        record.records_written = job.run().count()
-    except Exception as error:
-        logger.exception("Attempt %d of %s failed", number, job.name)
-        record.status, record.error = "failed", f"{type(error).__name__}: {error}"
-    record.ended_at = utc_now()
-    return record
+    return run_measured(stages, AppendTable(spark, output("job_metrics")), retries)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from shoptally.operators.frames import literal_rows
 from shoptally.plans import event_path, ingestion, lake, nightly
 from shoptally.sources.publishing import Target
 from shoptally.sources.readers import read_table, table_path
+from shoptally.sources.replay import deliver
 from shoptally.sources.scratch import scratch_folder
+from shoptally.streaming import windows
 
 # The lake jobs run for the last complete day.
 LAKE_DATE = REPORT_DATE - DAY
@@ -45,19 +48,23 @@ def order_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_event_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly metrics after one run in mid-month and another that resumes from its checkpoint for the rest."""
+    """Hourly metrics after a run on ten days of events and another that resumes from its checkpoint for the rest."""
     events = read_table(spark, data_dir, "raw_events")
     arrivals, checkpoint, output = (scratch_folder(spark, name) for name in ("arrivals", "checkpoint", "hours"))
-    is_early = F.col("created_at") < utc(2024, 6, 16)
-    events.where(is_early).write.mode("append").parquet(arrivals)
-    lake.process_new_events(spark, arrivals, checkpoint, output, LAKE_DATE)
-    events.where(~is_early).write.mode("append").parquet(arrivals)
-    return lake.process_new_events(spark, arrivals, checkpoint, output, LAKE_DATE)
+
+    def deliver_and_run(rows: DataFrame, batches: int) -> DataFrame:
+        files_per_batch = deliver(rows.select(*windows.INPUT_COLUMNS), arrivals, batches)
+        return lake.process_new_events(spark, arrivals, checkpoint, output, LAKE_DATE, files_per_batch)
+
+    is_early = F.col("created_at") < utc(2024, 6, 11)
+    deliver_and_run(events.where(is_early), batches=1)
+    return deliver_and_run(events.where(~is_early), batches=2)
 
 
 def lake_six_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each job of one lake run read and wrote, from the run's metrics records."""
-    records = lake.run_lake_jobs(spark, data_dir, scratch_folder(spark, "lake"), LAKE_DATE, retry_delay=timedelta(0))
+    at_once = replace(lake.LAKE_RETRIES, delay=timedelta(0))
+    records = lake.run_lake_jobs(spark, data_dir, scratch_folder(spark, "lake"), LAKE_DATE, at_once)
     return records.select("job_name", "stage", "records_processed", "records_written", "status")
 
 

@@ -14,10 +14,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.functions.conditions import all_filled
 from shoptally.functions.numbers import ratio, within
 from shoptally.functions.text import matches_whole
 from shoptally.operators.frames import literal_rows, union_all, where_filled
-from shoptally.operators.skew import join_skewed
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
 
@@ -64,9 +64,7 @@ class Check:
 def holds(name: str, columns: Sequence[str], condition: Column, where: Column | None = None) -> Check:
     """The condition is true on the rows that ``where`` selects; by default, those with all columns filled."""
     if where is None:
-        where = F.lit(True)
-        for column in columns:
-            where &= F.col(column).isNotNull()
+        where = all_filled(*columns)
     return Check(name, ",".join(columns), failing=_one_if(where & ~condition), evaluated=_one_if(where))
 
 
@@ -121,17 +119,22 @@ def unique(column: str, count_rows: bool = False) -> Check:
 
 
 def refers_to(column: str, parent: DataFrame, parent_column: str | None = None, where: Column | None = None) -> Check:
-    """Every value, or that of every row which ``where`` selects, occurs in a column of the parent table."""
+    """Every value, or that of every row which ``where`` selects, occurs in a column of the parent table.
 
-    def looked_up(table: DataFrame) -> DataFrame:
-        own, theirs = table.schema[column].dataType, parent.schema[parent_column or column].dataType
-        key_type = own if own == theirs else "string"
-        keys = parent.select(F.col(parent_column or column).cast(key_type).alias("_key")).distinct()
+    Counts rows, but lists each missing value once. Columns of different types are compared as text.
+    """
+    parent_key = parent.schema[parent_column or column]
+
+    def values(table: DataFrame) -> DataFrame:
+        key_type = parent_key.dataType if table.schema[column].dataType == parent_key.dataType else "string"
         rows = where_filled(table if where is None else table.where(where), column)
-        rows = rows.withColumn("_key", F.col(column).cast(key_type))
-        return join_skewed(rows, keys.withColumn("has_parent", F.lit(True)), ["_key"], "left").drop("_key")
+        own = rows.select(F.col(column).cast(key_type), F.lit(False).alias("is_parent"))
+        known = parent.select(F.col(parent_key.name).cast(key_type).alias(column), F.lit(True).alias("is_parent"))
+        found = F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("has_parent")
+        return own.unionByName(known).groupBy(column).agg(*found)
 
-    return Check("relationships", column, _one_if(F.col("has_parent").isNull()), F.lit(1), looked_up)
+    occurrences = F.col("occurrences")
+    return Check("relationships", column, F.when(F.col("has_parent"), 0).otherwise(occurrences), occurrences, values)
 
 
 def columns_exist(*columns: str) -> Check:

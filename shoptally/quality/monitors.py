@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.numbers import money, money_sum, ratio
+from shoptally.functions.text import join_flagged
 from shoptally.functions.times import HOUR, micros, micros_between, seconds_between, utc_date
 from shoptally.operators.frames import union_all
 from shoptally.quality.checks import FAIL, PASS
 from shoptally.quality.report import QualityReport
+from shoptally.warehouse.metrics import if_completed
 
 FRESHNESS_LIMIT = timedelta(hours=24)
 REVENUE_VARIANCE_LIMIT = 0.05
@@ -38,6 +41,26 @@ def freshness(rows: DataFrame, column: str, now: datetime, limit: timedelta = FR
     )
 
 
+def staging_losses(raw_rows: DataFrame, requirements: Mapping[str, Column]) -> DataFrame:
+    """All raw rows, counted by the ``unusable_columns`` for which staging drops them; empty text if it doesn't."""
+    unusable = join_flagged({column: ~is_met.eqNullSafe(True) for column, is_met in requirements.items()})
+    return raw_rows.groupBy(unusable.alias("unusable_columns")).agg(F.count("*").alias("row_count"))
+
+
+def load_delays(loaded_orders: DataFrame) -> DataFrame:
+    """Orders by the days from their date to their load, with the share of revenue that is in by then.
+
+    That share is what an incremental build which looks back so many days would count. There is
+    one row per number of days, so the calendar bounds the unpartitioned windows.
+    """
+    days_late = F.greatest(F.date_diff(utc_date("loaded_at"), "order_date"), F.lit(0))
+    delays = loaded_orders.groupBy(days_late.alias("days_late")).agg(
+        F.count("*").alias("order_rows"), money_sum(if_completed("order_total")).alias("revenue")
+    )
+    by_then, in_the_end = (F.sum("revenue").over(rows) for rows in (Window.orderBy("days_late"), Window.partitionBy()))
+    return delays.withColumn("revenue_share_loaded", ratio(by_then, in_the_end))
+
+
 def reconcile_revenue(
     orders: DataFrame, customers: DataFrame, facts: DataFrame, daily_revenue: DataFrame, lifetime_values: DataFrame
 ) -> QualityReport:

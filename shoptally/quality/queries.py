@@ -12,12 +12,14 @@ from shoptally.events.hourly import hourly_metrics
 from shoptally.operators.frames import union_all
 from shoptally.quality import event_checks, model_checks, monitors, rules, suites
 from shoptally.quality.checks import PASS, run_checks
+from shoptally.quality.comparison import compare_tables
 from shoptally.session import run_together
 from shoptally.sources.readers import read_table
 from shoptally.sources.scratch import materialize, scratch_folder
 from shoptally.sources.tables import replace_table
-from shoptally.warehouse import metrics
+from shoptally.warehouse import metrics, staging
 from shoptally.warehouse.models import Warehouse
+from shoptally.warehouse.queries import daily_revenue_incremental
 
 # The tables that a declared rule may name.
 RULED_TABLES = ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "raw_events")
@@ -99,6 +101,27 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staging_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each raw table staging keeps, and for which columns it drops the others."""
+    return union_all(
+        monitors.staging_losses(read_table(spark, data_dir, table), staging.requirements(table)).select(
+            F.lit(table).alias("source_table"), "*"
+        )
+        for table in staging.STAGED_TABLES
+    )
+
+
+def order_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late orders are loaded, for choosing how far an incremental build looks back."""
+    return monitors.load_delays(Warehouse(spark, data_dir).loaded_orders)
+
+
+def daily_revenue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, the days on which the incremental revenue table has drifted from a full rebuild."""
+    rebuilt = Warehouse(spark, data_dir).daily_revenue
+    return compare_tables(daily_revenue_incremental(spark, data_dir).select(*rebuilt.columns), rebuilt, ["date_day"])
+
+
 def run_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, durations and throughput per model and month, from the audit log."""
     return monitors.run_health(read_table(spark, data_dir, "model_runs"))

@@ -7,13 +7,12 @@ so the form of each line and field is checked here instead.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptally.functions.conditions import all_of
 from shoptally.functions.numbers import PRICE
 from shoptally.functions.text import matches_whole, parse_if
 from shoptally.session import run_together
@@ -51,7 +50,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         values[column.name] = parse_if(text, _FORMS[data_type], data_type) if data_type in _FORMS else text
         conditions.append(text.isNull() | F.col(column.name).isNotNull())
 
-    judged = records.withColumns(values).withColumn("is_malformed", ~reduce(and_, conditions))
+    judged = records.withColumns(values).withColumn("is_malformed", ~all_of(conditions))
     readable = (F.when(~F.col("is_malformed"), F.col(name)).alias(name) for name in schema.names)
     return judged.select(*lines.columns, "is_malformed", *readable)
 
@@ -59,7 +58,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
 def load_order_lines(lines: DataFrame, output_folder: str) -> OrderLoad:
     """Replace the folder's ``orders`` with the readable lines and its ``rejected_lines`` with the others."""
     parsed = parse_order_lines(lines)
-    orders = parsed.where(~F.col("is_malformed")).select("line_id", "file_name", *StructType.fromDDL(ORDER_FIELDS).names)
+    orders = parsed.where(~F.col("is_malformed")).drop("line_no", "line_text", "is_malformed")
     rejected = parsed.where("is_malformed").select("line_id", "file_name", "line_no", "line_text")
     writes = [
         lambda: replace_table(orders, output_folder, "orders"),

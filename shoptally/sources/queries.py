@@ -37,10 +37,10 @@ def concurrent_event_append(spark: SparkSession, data_dir: str, writers: int = 3
     events = read_table(spark, data_dir, "raw_events")
     table = AppendTable(spark, scratch_folder(spark, "events"))
     shares = [events.where(F.pmod("ingest_id", F.lit(writers)) == writer) for writer in range(writers)]
-    loads = run_together(spark, [partial(table.append, share, writer) for writer, share in enumerate(shares)])
+    inserted = run_together(spark, [partial(table.append, share, writer) for writer, share in enumerate(shares)])
     return (
         table.read()
         .groupBy(F.col(LOAD_ID).cast("int").alias("writer"), utc_date("created_at").alias("stored_date"))
         .agg(F.count("*").alias("stored_rows"), F.count_if(is_page_view()).alias("page_views"))
-        .withColumn("writer_inserted", F.get(F.lit([load.rows for load in loads]), "writer").cast("long"))
+        .withColumn("writer_inserted", F.get(F.lit(inserted), "writer").cast("long"))
     )

@@ -57,15 +57,6 @@ def replace_run_date(rows: DataFrame, folder: str, run_date: date) -> DataFrame:
     return rows.sparkSession.read.schema(schema).parquet(folder).select("run_date", *rows.columns)
 
 
-@dataclass(frozen=True)
-class Load:
-    """What one append wrote."""
-
-    load_id: str
-    rows: int
-    days: frozenset[date]
-
-
 @dataclass(frozen=True)
 class Partitioning:
     """How a keyed table is split into folders. A key's rows must always get the same integer value."""
@@ -79,6 +70,11 @@ def by_year(day: Column | str) -> Partitioning:
     return Partitioning("year", F.year(day))
 
 
+def by_month(day: Column | str) -> Partitioning:
+    """For tables with thousands of rows per day; folders are named like ``month=202406``."""
+    return Partitioning("month", F.year(day) * 100 + F.month(day))
+
+
 def by_day(day: Column | str) -> Partitioning:
     """For large tables whose changes gather on a few days; folders are named like ``day=20240630``."""
     return Partitioning("day", F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day))
@@ -149,30 +145,21 @@ class AppendTable(_Table):
         super().__init__(spark, path)
         self.date_column = date_column
 
-    def append(self, rows: DataFrame, load_id: str | int | None = None) -> Load:
-        """Add the rows as one load, under a fresh id unless one is given."""
-        load_id = uuid.uuid4().hex if load_id is None else str(load_id)
+    def append(self, rows: DataFrame, load_id: str | int | None = None) -> int:
+        """Add the rows as one load, under a fresh id unless one is given, and return their number."""
+        load = self._conform(rows).withColumn(LOAD_ID, F.lit(uuid.uuid4().hex if load_id is None else str(load_id)))
         dates = [self.date_column] if self.date_column else []
-        measures = [F.count("*").alias("rows"), *(F.collect_set(name).alias("days") for name in dates)]
+        if dates:
+            load = load.hint("rebalance", *dates)
         written = Observation()
         # Observing after the shuffle counts each row once, even if an earlier stage has to run again.
-        balanced = self._conform(rows).hint("rebalance", *dates).observe(written, *measures)
-        self._replace_partitions(balanced.withColumn(LOAD_ID, F.lit(load_id)), *dates, LOAD_ID)
-        return Load(load_id, written.get["rows"], frozenset(written.get.get("days", ())))
+        self._replace_partitions(load.observe(written, F.count("*").alias("rows")), *dates, LOAD_ID)
+        return written.get["rows"]
 
     def read(self) -> DataFrame:
         """All rows, each with the ``load_id`` that brought it."""
-        return self._read([self.path])
-
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of some days. Only their folders are listed, however old the table is."""
-        folders = (join_path(self.path, f"{self.date_column}={day.isoformat()}") for day in sorted(set(days)))
-        present = [folder for folder in folders if exists(self.spark, folder)]
-        return self._read(present) if present else self.read().limit(0)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema().add(LOAD_ID, "string")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
 
 class KeyedTable(_Table):

@@ -2,72 +2,45 @@
 
 from __future__ import annotations
 
-import math
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.measures import is_cart_add, is_purchase
-from shoptally.functions.times import DAY, floor_time, seconds_between, shift_time, utc_date
+from shoptally.functions.times import floor_time, seconds_between, shift_time
 from shoptally.operators.frames import where_filled
-from shoptally.sources.tables import LOAD_ID, AppendTable
-from shoptally.streaming.runner import StreamRunner
 
-CONVERSION_WINDOW = timedelta(minutes=30)
-
-
-def track_conversions(
-    events: DataFrame, pairs: AppendTable, runner: StreamRunner, within: timedelta = CONVERSION_WINDOW
-) -> StreamingQuery:
-    """Append every pair of a cart add and a purchase of that product, in that session, at most ``within`` later.
-
-    Both kinds of event wait in a table partitioned by day, so either may arrive any time after the
-    other. A pair is written by the batch that brings the second of its events.
-    """
-    waiting = AppendTable(pairs.spark, runner.state_path("cart_activity"), "event_date")
+INPUT_COLUMNS = ("ingest_id", "session_id", "product_id", "event_type", "event_time")
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        load = waiting.append(batch, batch_id)
-        nearby = waiting.read_days(near for day in load.days for near in _days_around(day, within))
-        carts, purchases = nearby.where(is_cart_add()), nearby.where(is_purchase())
-        is_new = F.col(LOAD_ID) == load.load_id
-        of_new_carts = conversions(carts.where(is_new), purchases, within)
-        of_old_carts = conversions(carts.where(~is_new), purchases.where(is_new), within)
-        pairs.append(of_new_carts.unionByName(of_old_carts), batch_id)
-
-    activity = where_filled(events, "session_id", "product_id", "event_time").where(is_cart_add() | is_purchase())
-    needed = activity.select("ingest_id", "session_id", "product_id", "event_type", "event_time")
-    return runner.each_batch(needed.withColumn("event_date", utc_date("event_time")), match)
+CONVERSION_WINDOW = timedelta(minutes=30)
 
 
-def conversions(carts: DataFrame, purchases: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs of a cart add and a purchase of the same session and product that follows it ``within`` a span.
+def conversions(events: DataFrame, within: timedelta = CONVERSION_WINDOW) -> DataFrame:
+    """Every pair of a cart add and a purchase of that product, in that session, at most ``within`` later.
 
-    Time is part of the join key: a cart add meets only the purchases of its own stretch and the
-    next, not those of its whole session. Both sides are plain shuffles, which adaptive execution splits.
+    On a stream, a pair is emitted by the batch that brings the second of its events, whichever that is.
+    Time is part of the join key: a purchase meets only the cart adds of its own stretch and the one
+    before, so a session of any size is spread over the cluster.
     """
-    added_at, bought_at = F.col("added_at"), F.col("bought_at")
+    timed = where_filled(events, "session_id", "product_id", "event_time")
 
-    def side(events: DataFrame, ingest_id: str, time: str, stretch: Column) -> DataFrame:
+    def side(is_kind: Column, ingest_id: str, time: str, stretch: Column) -> DataFrame:
         identity = F.col("ingest_id").alias(ingest_id), F.col("event_time").alias(time)
-        return events.select("session_id", "product_id", stretch.alias("stretch"), *identity)
+        return timed.where(is_kind).select("session_id", "product_id", stretch.alias("stretch"), *identity)
 
     own = floor_time("event_time", within)
-    candidates = side(carts, "cart_ingest_id", "added_at", F.explode(F.array(own, shift_time(own, within)))).join(
-        side(purchases, "purchase_ingest_id", "bought_at", own), ["session_id", "product_id", "stretch"]
-    )
-    return candidates.where(bought_at.between(added_at, shift_time(added_at, within))).select(
-        "cart_ingest_id",
-        "purchase_ingest_id",
-        "session_id",
-        "product_id",
-        seconds_between(added_at, bought_at).alias("seconds_to_purchase"),
+    own_and_previous = F.explode(F.array(own, shift_time(own, -within)))
+    carts = side(is_cart_add(), "cart_ingest_id", "added_at", own)
+    purchases = side(is_purchase(), "purchase_ingest_id", "bought_at", own_and_previous)
+    return (
+        carts.join(purchases, ["session_id", "product_id", "stretch"])
+        .where(F.col("bought_at").between(F.col("added_at"), shift_time("added_at", within)))
+        .select(
+            "cart_ingest_id",
+            "purchase_ingest_id",
+            "session_id",
+            "product_id",
+            seconds_between("added_at", "bought_at").alias("seconds_to_purchase"),
+        )
     )
-
-
-def _days_around(day: date, span: timedelta) -> list[date]:
-    reach = math.ceil(span / DAY)
-    first, last = max(day.toordinal() - reach, 1), min(day.toordinal() + reach, date.max.toordinal())
-    return [date.fromordinal(number) for number in range(first, last + 1)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.events.validation import accepted_events, refused_payloads, validate_payloads
+from shoptally.operators.frames import where_filled
 from shoptally.sources.tables import AppendTable
 from shoptally.streaming.runner import StreamRunner
 
@@ -30,18 +31,17 @@ def route_payloads(
     return runner.each_batch(validate_payloads(payloads, strict), route)
 
 
-def store_once(events: DataFrame, output_path: str, runner: StreamRunner) -> StreamingQuery:
-    """Append one event for each event id, however far apart its copies arrive.
+def first_copies(events: DataFrame) -> DataFrame:
+    """One event for each event id of the stream, however far apart its copies arrive.
 
-    Copies have nothing in common but their id, so every id is remembered, in state on disk.
-    Streaming deduplication doesn't combine rows before its shuffle; the first step therefore
-    spreads each id over lanes, which keeps a flood of one id away from any single task.
+    Copies have nothing in common but their id, so every id is remembered. Streaming deduplication
+    doesn't combine rows before its shuffle; the first step therefore spreads each id over lanes,
+    which keeps a flood of one id away from any single task.
     """
-    survivors = (
-        events.where(F.col("event_id").isNotNull())
+    return (
+        where_filled(events, "event_id")
         .withColumn("lane", F.pmod(F.xxhash64("ingest_id"), F.lit(DEDUPLICATION_LANES)))
         .dropDuplicates(["event_id", "lane"])
         .dropDuplicates(["event_id"])
         .drop("lane")
     )
-    return runner.append_files(survivors, output_path)

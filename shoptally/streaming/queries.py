@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptally.config import PRODUCTION
 from shoptally.sources.replay import replay_table
 from shoptally.sources.scratch import scratch_folder
-from shoptally.streaming import jobs
+from shoptally.streaming import conversions, jobs, totals, visits, windows
 from shoptally.streaming.runner import StreamRunner
 from shoptally.warehouse.models import Warehouse
 
@@ -25,7 +25,8 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and revenue in production's 15-minute windows."""
-    return jobs.window_metrics(replay_table(spark, data_dir, "raw_events"), *_workspace(spark), PRODUCTION)
+    events = replay_table(spark, data_dir, "raw_events", windows.INPUT_COLUMNS)
+    return jobs.window_metrics(events, *_workspace(spark), PRODUCTION)
 
 
 def stream_late_event_correction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,14 @@ def stream_late_event_correction(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split into visits after thirty idle minutes."""
-    return jobs.session_visits(replay_table(spark, data_dir, "raw_events"), *_workspace(spark))
+    events = replay_table(spark, data_dir, "raw_events", visits.INPUT_COLUMNS)
+    return jobs.session_visits(events, *_workspace(spark))
 
 
 def stream_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views, cart adds, purchases and revenue per catalog category."""
-    products = Warehouse(spark, data_dir).stg_products
-    return jobs.category_metrics(replay_table(spark, data_dir, "raw_events"), *_workspace(spark), products)
+    events = replay_table(spark, data_dir, "raw_events", totals.CATEGORY_INPUT_COLUMNS)
+    return jobs.category_metrics(events, *_workspace(spark), Warehouse(spark, data_dir).stg_products)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds paired with the purchases that follow within half an hour."""
-    return jobs.cart_conversions(replay_table(spark, data_dir, "raw_events"), *_workspace(spark))
+    events = replay_table(spark, data_dir, "raw_events", conversions.INPUT_COLUMNS)
+    return jobs.cart_conversions(events, *_workspace(spark))
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

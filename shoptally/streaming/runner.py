@@ -12,15 +12,24 @@ from shoptally.session import scoped_settings
 from shoptally.sources.filesystem import join_path
 from shoptally.sources.tables import KeyedTable
 
+# The column in which a table that adds batches up notes the last one that a row includes.
+LAST_BATCH = "last_batch"
+
+BatchHandler = Callable[[DataFrame, int], object]
+
 # Totals per day or hour are combined before their shuffle and make little state, whatever the input's size.
 _CALENDAR_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-# State with an entry per event lives on the executors' disks, and only its changes are checkpointed.
+# State that grows with the events lives on the executors' disks, and only its changes are checkpointed.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -41,14 +50,15 @@ class StreamRunner:
         """The runner for one of several queries of a job."""
         return replace(self, checkpoint=join_path(self.checkpoint, name), label=self.label and f"{self.label}-{name}")
 
-    def state_path(self, name: str) -> str:
-        """Where the job keeps a table that is part of its state."""
-        return join_path(self.checkpoint, "tables", name)
-
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Pass every micro-batch and its number to ``handle``, which must cope with seeing the last one again."""
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handle), {})
 
+    def each_update(self, totals: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Like ``each_batch``, for the changed rows of a streaming aggregate with any number of keys."""
+        writer = totals.writeStream.outputMode("update").foreachBatch(handle)
+        return self._start(totals.sparkSession, writer, _LARGE_STATE)
+
     def upsert_totals(self, totals: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep a streaming aggregate by day or hour in a table, writing only the rows that a batch changed."""
         writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))

@@ -19,6 +19,8 @@ from shoptally.streaming.runner import StreamRunner
 from shoptally.warehouse.metrics import if_completed, revenue_split
 from shoptally.warehouse.staging import stage_orders
 
+CATEGORY_INPUT_COLUMNS = ("ingest_id", "event_time", "event_type", "product_id", "price", "quantity")
+
 
 def track_daily_revenue(raw_orders: DataFrame, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
     """Keep each day's orders and completed revenue current from a stream of raw orders."""

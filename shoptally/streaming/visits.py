@@ -13,12 +13,14 @@ from shoptally.functions.numbers import money_sum
 from shoptally.functions.times import floor_time, shift_time, utc_date
 from shoptally.operators.frames import where_filled
 from shoptally.sources.tables import KeyedTable, by_day
-from shoptally.streaming.runner import StreamRunner
+from shoptally.streaming.runner import LAST_BATCH, StreamRunner
+
+INPUT_COLUMNS = ("session_id", "event_time", "event_type", "price", "quantity", "created_at")
 
 IDLE_LIMIT = timedelta(minutes=30)
 
 # The day on which a session first arrived, and the last batch that changed it.
-BOOKKEEPING_COLUMNS = ("first_arrival", "last_batch")
+BOOKKEEPING_COLUMNS = ("first_arrival", LAST_BATCH)
 
 
 def visit_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -36,20 +38,18 @@ def track_visits(
     """Keep one row per visit, open ones included. The table is the only state; a late event may merge visits."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        pieces = _pieces(batch, idle_limit).withColumn("last_batch", F.lit(-1).cast("long"))
+        pieces = _pieces(batch, idle_limit).withColumn(LAST_BATCH, F.lit(-1).cast("long"))
         if table.exists():
             stored = table.read().join(batch.select("session_id").distinct(), "session_id", "left_semi")
             pieces = pieces.unionByName(stored)
         # A session's stored bookkeeping holds for its new pieces too.
         session = Window.partitionBy("session_id")
-        pieces = pieces.withColumns({name: F.max_by(name, "last_batch").over(session) for name in BOOKKEEPING_COLUMNS})
+        pieces = pieces.withColumns({name: F.max_by(name, LAST_BATCH).over(session) for name in BOOKKEEPING_COLUMNS})
         # After a restart, sessions that already include this batch must not take it in again.
-        pending = pieces.where(F.col("last_batch") < batch_id)
-        table.upsert(_merge(pending, idle_limit).withColumn("last_batch", F.lit(batch_id).cast("long")))
+        pending = pieces.where(F.col(LAST_BATCH) < batch_id)
+        table.upsert(_merge(pending, idle_limit).withColumn(LAST_BATCH, F.lit(batch_id).cast("long")))
 
-    timed = where_filled(events, "session_id", "event_time")
-    needed = timed.select("session_id", "event_time", "event_type", "price", "quantity", "created_at")
-    return runner.each_batch(needed, fold)
+    return runner.each_batch(where_filled(events, "session_id", "event_time").select(*INPUT_COLUMNS), fold)
 
 
 def _pieces(events: DataFrame, idle_limit: timedelta) -> DataFrame:

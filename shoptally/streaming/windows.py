@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptally.events.hourly import TRAFFIC_COLUMNS
 from shoptally.functions.measures import traffic_measures
-from shoptally.functions.numbers import money_sum
 from shoptally.functions.times import floor_time, utc_date
 from shoptally.operators.frames import where_filled
-from shoptally.sources.tables import LOAD_ID, AppendTable, KeyedTable, by_year
-from shoptally.streaming.runner import StreamRunner
+from shoptally.sources.tables import KeyedTable, by_year
+from shoptally.streaming.runner import LAST_BATCH, StreamRunner
+
+INPUT_COLUMNS = ("event_time", "event_type", "user_id", "price", "quantity")
 
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -24,29 +26,37 @@ def window_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_windows(events: DataFrame, length: timedelta, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
     """Keep the traffic of every window that has events, in a table whose key is the window's start.
 
-    Distinct users can't be added up across batches. Each batch therefore stores its totals per
-    window and user, and the windows that it touched are recounted from those of their days.
+    A stream can't count distinct values. The state therefore has a row for each window and one for each
+    of its users, and the users who are new to a window are added to its stored count. Both kinds are
+    combined before the shuffle, and no set of users is ever gathered in one place.
     """
     (window,) = table.keys
-    user_totals = AppendTable(table.spark, runner.state_path("user_totals"), "event_date")
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(floor_time("event_time", length).alias(window), "user_id").agg(*traffic_measures())
-        load = user_totals.append(totals.withColumn("event_date", utc_date(window)), batch_id)
-        stored = user_totals.read_days(load.days)
-        # At most one row per window of the days that the batch touched.
-        touched = F.broadcast(stored.where(F.col(LOAD_ID) == load.load_id).select(window).distinct())
-        table.upsert(
-            stored.join(touched, window, "left_semi")
-            .groupBy(window)
-            .agg(
-                F.sum("total_events").alias("total_events"),
-                F.count_distinct("user_id").alias("unique_users"),
-                F.sum("page_views").alias("page_views"),
-                F.sum("purchases").alias("purchases"),
-                money_sum("total_revenue").alias("total_revenue"),
-            )
-        )
-
-    timed = where_filled(events, "event_time").select("event_time", "event_type", "user_id", "price", "quantity")
-    return runner.each_batch(timed, fold)
+    timed = where_filled(events, "event_time").withColumns(
+        {window: floor_time("event_time", length), "batch_time": F.current_timestamp()}
+    )
+    totals = timed.groupingSets([[window], [window, "user_id"]], window, "user_id").agg(
+        *traffic_measures(),
+        (F.grouping("user_id") == 1).alias("is_total"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
+
+    def fold(changed: DataFrame, batch_id: int) -> None:
+        figures = {name: F.max(F.when(F.col("is_total"), F.col(name))) for name in TRAFFIC_COLUMNS}
+        figures["unique_users"] = F.count_if(F.col("is_new") & F.col("user_id").isNotNull())
+        windows = changed.groupBy(window).agg(*(figure.alias(name) for name, figure in figures.items()))
+        if table.exists():
+            windows = _with_earlier_users(windows, table.read(), window, batch_id)
+        table.upsert(windows.withColumn(LAST_BATCH, F.lit(batch_id).cast("long")))
+
+    return runner.each_update(totals, fold)
+
+
+def _with_earlier_users(windows: DataFrame, stored: DataFrame, window: str, batch_id: int) -> DataFrame:
+    """Add the stored counts of users. If the batch is being replayed, they may already include its own."""
+    earlier = stored.select(window, LAST_BATCH, F.col("unique_users").alias("stored_users"))
+    uncounted = F.when(F.col(LAST_BATCH) == batch_id, 0).otherwise(F.col("unique_users"))
+    return (
+        windows.join(earlier, window, "left")
+        .withColumn("unique_users", F.coalesce("stored_users", F.lit(0)) + uncounted)
+        .select(*windows.columns)
+    )

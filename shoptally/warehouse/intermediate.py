@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.config import DEFAULT_RULES, BusinessRules
-from shoptally.functions.numbers import band, money, money_sum, ratio, ratio_or_zero, zero_if_null
+from shoptally.functions.numbers import band, cents, cents_total, money, ratio, ratio_or_zero, zero_if_null
 from shoptally.functions.text import join_flagged
 from shoptally.operators.skew import join_skewed
 
@@ -80,26 +80,42 @@ def _order_history(orders: DataFrame, rules: BusinessRules) -> DataFrame:
     expanded, and it spreads the busiest customer over all tasks.
     """
     completed = F.col("is_completed")
-    paid_by = {method: f"paid_by_{index}" for index, method in enumerate(rules.payment_methods)}
+    method_bits = {method: 1 << index for index, method in enumerate(rules.payment_methods)}
+    own_bit = F.coalesce(*(F.when(F.col("payment_method") == method, bit) for method, bit in method_bits.items()))
     per_order = orders.groupBy("customer_id", "order_id").agg(
         *(F.bool_or(f"is_{status}").alias(f"is_{status}") for status in _COUNTED_STATUSES),
-        *(F.sum(F.when(completed, F.col(amount))).alias(total) for total, amount in _LIFETIME_SUMS.items()),
-        *(F.bool_or(F.col("payment_method") == method).alias(flag) for method, flag in paid_by.items()),
+        *(F.sum(cents(F.when(completed, F.col(amount)))).alias(total) for total, amount in _LIFETIME_SUMS.items()),
+        F.bit_or(own_bit).alias("methods"),
         F.count_if(completed).alias("completed_rows"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    used = {method: F.bit_or("methods").bitwiseAND(bit) != 0 for method, bit in method_bits.items()}
     return per_order.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
         *(F.count_if(f"is_{status}").alias(f"{status}_orders") for status in _COUNTED_STATUSES),
-        *(money_sum(total).alias(total) for total in _LIFETIME_SUMS),
-        ratio(F.sum("lifetime_value"), F.sum("completed_rows")).alias("avg_order_value"),
+        *(cents_total(total).alias(total) for total in _LIFETIME_SUMS),
+        ratio(cents_total("lifetime_value"), F.sum("completed_rows")).alias("avg_order_value"),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
-        join_flagged({method: F.bool_or(flag) for method, flag in paid_by.items()}, ", ").alias("payment_methods_used"),
+        join_flagged(used, ", ").alias("payment_methods_used"),
     )
 
 
+def current_orders(loaded_orders: DataFrame) -> DataFrame:
+    """Each order once, as it was last loaded, with the number of its ``deliveries`` and its first status.
+
+    The input is staged orders with their ``loaded_at``. Within one load, the row with the highest values counts.
+    """
+    values = [name for name in loaded_orders.columns if name not in ("order_id", "loaded_at")]
+    orders = loaded_orders.groupBy("order_id").agg(
+        F.max(F.struct("loaded_at", *values)).alias("latest"),
+        F.min(F.struct("loaded_at", "order_status"))["order_status"].alias("first_status"),
+        F.count("*").alias("deliveries"),
+    )
+    return orders.select("order_id", "latest.*", "first_status", "deliveries")
+
+
 def order_items(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One priced line for each completed order row and catalog row of its inferred product."""
     return _price_inferred_items(orders.where("is_completed"), products, "inner").select(

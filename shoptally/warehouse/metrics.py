@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.config import DEFAULT_RULES, BusinessRules
-from shoptally.functions.numbers import exact_mean, money, money_sum, ratio
+from shoptally.functions.numbers import exact_mean, money_sum, ratio
 
 # The values that have a revenue column of their own in the daily table.
 REVENUE_SPLITS = {
@@ -23,11 +24,11 @@ def if_completed(column: str) -> Column:
     return F.when(F.col("is_completed"), F.col(column))
 
 
-def revenue_split(attribute: str) -> list[Column]:
-    """Aggregates: completed revenue for each reported value of the attribute."""
+def revenue_split(attribute: str, values: Sequence[str] = ()) -> list[Column]:
+    """Aggregates: completed revenue for each of the attribute's ``values``; by default, those of the daily table."""
     return [
         money_sum(F.when(F.col(attribute) == value, if_completed("order_total"))).alias(f"revenue_{value.lower()}")
-        for value in REVENUE_SPLITS[attribute]
+        for value in values or REVENUE_SPLITS[attribute]
     ]
 
 
@@ -37,12 +38,21 @@ def daily_revenue(facts: DataFrame) -> DataFrame:
     return facts.groupBy(F.col("order_date").alias("date_day")).agg(
         F.count("*").alias("total_orders"),
         F.count_if("is_completed").alias("completed_orders"),
-        *(money(F.sum(if_completed(amount).otherwise(0))).alias(total) for total, amount in totals.items()),
+        *(_completed_total(amount).alias(total) for total, amount in totals.items()),
         exact_mean(if_completed("order_total")).alias("avg_order_value"),
         *(column for attribute in REVENUE_SPLITS for column in revenue_split(attribute)),
     )
 
 
+def payment_method_revenue(orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+    """Completed revenue per month, with a column for every payment method, so that the columns add up."""
+    return (
+        orders.where("is_completed")
+        .groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .agg(money_sum("order_total").alias("total_revenue"), *revenue_split("payment_method", rules.payment_methods))
+    )
+
+
 def customer_lifetime_value(facts: DataFrame, as_of: date, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Revenue, frequency, recency and a rule-based lifetime value for every customer with orders.
 
@@ -91,3 +101,8 @@ def revenue_trends(daily: DataFrame) -> DataFrame:
         growth_since(month_ago).alias("mom_growth_rate"),
         growth_since(year_ago).alias("yoy_growth_rate"),
     ).orderBy(F.desc("date_day"))
+
+
+def _completed_total(amount: str) -> Column:
+    """Aggregate: the amount of the completed orders. It is unknown if all orders are completed and lack it."""
+    return F.when(F.count(if_completed(amount).otherwise(0)) > 0, money_sum(if_completed(amount)))

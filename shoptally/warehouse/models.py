@@ -49,6 +49,10 @@ class Warehouse:
     def stg_orders(self) -> DataFrame:
         return staging.stage_orders(self.raw_orders, self.rules)
 
+    @cached_property
+    def loaded_orders(self) -> DataFrame:
+        return staging.stage_orders(self.raw_orders, self.rules, keep=["loaded_at"])
+
     @cached_property
     def stg_products(self) -> DataFrame:
         return staging.stage_products(read_table(self.spark, self.folder, "raw_products"))

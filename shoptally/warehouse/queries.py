@@ -13,7 +13,7 @@ from shoptally.sources.audit import AUDIT_COLUMNS, Run
 from shoptally.sources.publishing import Documentation, Target, publish, read_documentation
 from shoptally.sources.readers import read_table
 from shoptally.sources.scratch import scratch_folder
-from shoptally.warehouse import incremental, metrics, snapshot
+from shoptally.warehouse import incremental, intermediate, metrics, snapshot
 from shoptally.warehouse.documentation import DIM_CUSTOMERS, FCT_ORDERS
 from shoptally.warehouse.models import Warehouse
 
@@ -46,6 +46,11 @@ def int_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).int_order_items
 
 
+def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order once, in the state in which it was last sent."""
+    return intermediate.current_orders(Warehouse(spark, data_dir).loaded_orders)
+
+
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, published as a table and read back."""
     return _published(Warehouse(spark, data_dir).dim_customers, DIM_CUSTOMERS)
@@ -61,6 +66,11 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).daily_revenue
 
 
+def payment_method_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue for every payment method, those that the daily table leaves out included."""
+    return metrics.payment_method_revenue(Warehouse(spark, data_dir).stg_orders)
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, frequency, recency and a rule-based lifetime value per customer."""
     return Warehouse(spark, data_dir).customer_lifetime_value

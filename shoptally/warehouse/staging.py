@@ -5,22 +5,40 @@ Nothing here shuffles or removes repeats. Repeated keys are for the model tests
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.config import DEFAULT_RULES, UNKNOWN, BusinessRules
+from shoptally.functions.conditions import all_of
 from shoptally.functions.numbers import PRICE, band
 from shoptally.functions.text import map_codes, proper_name, tidy_lower, tidy_upper
-from shoptally.operators.frames import where_filled
+
+STAGED_TABLES = ("raw_customers", "raw_orders", "raw_products")
 
 # Lowest unit price of each price category.
 PRICE_CATEGORIES = ((500, "high_value"), (100, "medium_value"))
 
 
+def requirements(raw_table: str) -> dict[str, Column]:
+    """What each column of a raw row must meet for the row to be staged."""
+    filled = {
+        "raw_customers": ("signup_date",),
+        "raw_orders": ("order_id", "customer_id", "order_date"),
+        "raw_products": ("product_id", "product_name"),
+    }
+    usable = {
+        "raw_customers": {"email": F.col("email").contains("@")},
+        "raw_orders": {"order_total": F.col("order_total") >= 0},
+        "raw_products": {"unit_price": F.col("unit_price") > 0},
+    }
+    return {name: F.isnotnull(name) for name in filled[raw_table]} | usable[raw_table]
+
+
 def stage_customers(raw_customers: DataFrame) -> DataFrame:
     """Customers with tidy names and codes; those without a usable email or a signup date are dropped."""
-    usable = raw_customers.where(F.col("email").contains("@") & F.col("signup_date").isNotNull())
-    return usable.select(
+    return raw_customers.where(all_of(requirements("raw_customers").values())).select(
         "customer_id",
         proper_name("first_name").alias("first_name"),
         proper_name("last_name").alias("last_name"),
@@ -31,14 +49,13 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
     ).withColumn("full_name", F.concat("first_name", F.lit(" "), "last_name"))
 
 
-def stage_orders(raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Orders with standard statuses, payment names, a subtotal and status flags.
+def stage_orders(raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
+    """Orders with standard statuses, payment names, a subtotal, status flags and the raw columns to ``keep``.
 
     Orders without an id, a customer, a date or a total of at least 0 are dropped.
     """
-    usable = where_filled(raw_orders, "order_id", "customer_id", "order_date").where(F.col("order_total") >= 0)
     status = tidy_lower("order_status")
-    return usable.select(
+    return raw_orders.where(all_of(requirements("raw_orders").values())).select(
         "order_id",
         "customer_id",
         "order_date",
@@ -48,6 +65,7 @@ def stage_orders(raw_orders: DataFrame, rules: BusinessRules = DEFAULT_RULES) ->
         "shipping_cost",
         (F.col("order_total") - F.col("shipping_cost")).try_cast(PRICE).alias("order_subtotal"),
         *(status.eqNullSafe(name).alias(f"is_{name}") for name in ("completed", "cancelled", "returned")),
+        *keep,
     )
 
 
@@ -55,8 +73,7 @@ def stage_products(raw_products: DataFrame) -> DataFrame:
     """Products with margins and a price category; those without an id, a name or a price are dropped."""
     price = F.col("unit_price")
     margin = price - F.col("cost")
-    usable = where_filled(raw_products, "product_id", "product_name").where(price > 0)
-    return usable.select(
+    return raw_products.where(all_of(requirements("raw_products").values())).select(
         "product_id",
         F.trim("product_name").alias("product_name"),
         tidy_lower("category").alias("category"),

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from shoptally.session import build_session, scoped_settings
+from tests.odd_rows import odd_tables
+from tests.rows import write_lake
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -33,6 +38,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_lake(spark, tmp_path_factory) -> str:
+    """A lake folder with the rows of ``odd_tables``."""
+    return write_lake(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Make every input count as large, so that joins shuffle and hot keys are looked for and spread."""

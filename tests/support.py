@@ -1,8 +1,9 @@
-"""Building small inputs and comparing results."""
+"""Reading and comparing results."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -14,6 +15,16 @@ from shoptally.sources.schemas import RAW_SCHEMAS
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with times in UTC and nulls last."""
+    return _in_order(result.select(*columns or "*").collect(), lambda time: time.astimezone(timezone.utc))
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    """One column's values, sorted with nulls last."""
+    return [value for (value,) in rows_of(result, column)]
+
+
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each raw table of the folder."""
     connection = duckdb.connect()
@@ -32,15 +43,16 @@ def assert_equals_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
         relation = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(name).lower(), str(name).lower()) for name in relation.types]
         assert result.dtypes == list(zip(relation.columns, types))
-        expected = sorted(relation.fetchall(), key=_sort_key)
-    actual = sorted((tuple(map(_as_plain_utc, row)) for row in result.collect()), key=_sort_key)
+        expected = _in_order(relation.fetchall(), lambda time: time.replace(tzinfo=timezone.utc))
+    actual = rows_of(result)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} instead of {wanted}"
 
 
-def _as_plain_utc(value):
-    return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) else value
+def _in_order(rows: Iterable[tuple], to_utc) -> list[tuple]:
+    zoned = (tuple(to_utc(value) if isinstance(value, datetime) else value for value in row) for row in rows)
+    return sorted(zoned, key=_sort_key)
 
 
 def _sort_key(row):
