@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +70,10 @@ def run_event_path(
 
     events = tables.store.read().drop(LOAD_ID)
     of_touched_sessions = with_partner(events, ingestion.validated.where("is_valid"), "session_id")
-    touched_days = of_touched_sessions.agg(F.collect_set("event_date")).first()[0]
-    _rebuild(tables, of_touched_sessions, events, touched_days)
+    # Days are fetched as numbers, because a wrong clock can name one that Python's calendar lacks.
+    day = F.unix_date("event_date")
+    touched_days = of_touched_sessions.agg(F.collect_set(day)).first()[0]
+    _rebuild(tables, of_touched_sessions, events.where(day.isin(touched_days)))
     return EventPathResult(ingestion, _check(tables, events, run_time), daily_report(tables))
 
 
@@ -113,9 +114,7 @@ def daily_report(tables: EventTables) -> DataFrame:
     )
 
 
-def _rebuild(tables: EventTables, of_sessions: DataFrame, events: DataFrame, days: Sequence[date]) -> None:
-    of_days = events.where(F.col("event_date").isin(days))
-
+def _rebuild(tables: EventTables, of_sessions: DataFrame, of_days: DataFrame) -> None:
     def sessions_then_hours() -> None:
         tables.sessions.upsert(rollups.sessions(of_sessions, utc_date(F.min("created_at")).alias("first_stored")))
         all_hours = of_days.select("event_date").distinct().select(F.explode(hours_of_day("event_date")).alias("hour"))

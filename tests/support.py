@@ -1,13 +1,17 @@
-"""Reading and comparing results."""
+"""Reading and comparing results, and making jobs crash."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from shoptally.sources.schemas import RAW_SCHEMAS
@@ -25,6 +29,22 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+@contextmanager
+def crashing(owner: object, method: str, on_call: int = 1, afterwards: bool = False) -> Iterator[None]:
+    """Expect the block to die in the given call of a method: before that call does its work, or ``afterwards``."""
+    real, calls = getattr(owner, method), count(1)
+
+    def faulty(*arguments, **options):
+        if next(calls) < on_call:
+            return real(*arguments, **options)
+        if afterwards:
+            real(*arguments, **options)
+        raise OSError("simulated crash")
+
+    with patch.object(owner, method, faulty), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each raw table of the folder."""
     connection = duckdb.connect()
