@@ -89,7 +89,8 @@ def status_transitions(
         return F.when(day < F.col("signup_date"), "not_signed_up").otherwise(customer_status(last_order, day, rules))
 
     final = number_of(F.lit(last_month))
-    signups = where_filled(customers, "customer_id").groupBy("customer_id").agg(F.min("signup_date").alias("signup_date"))
+    identified = where_filled(customers, "customer_id")
+    signups = identified.groupBy("customer_id").agg(F.min("signup_date").alias("signup_date"))
     order_months = (
         orders.where(F.col("order_date") <= end_of(final))
         .groupBy("customer_id", F.greatest(number_of(F.col("order_date")), F.lit(0)).alias("since"))

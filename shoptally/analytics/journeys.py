@@ -69,23 +69,22 @@ def abandoned_carts(events: DataFrame, recovery_window: timedelta = RECOVERY_WIN
             F.max(F.when(is_purchase(), F.col("event_time"))).alias("last_purchase"),
         )
         .where(F.col("last_purchase").isNull() | (F.col("last_purchase") < F.col("cart.event_time")))
-        .select("session_id", "product_id", "cart.*")
+        .select("session_id", "product_id", "cart.*", F.lit(True).alias("is_cart"))
     )
-    carts = materialize(abandoned, "carts").withColumn("is_cart", F.lit(True))
 
     # Any later purchase is in another session, or the cart wouldn't be abandoned. One at the
     # same instant sorts before the cart, and so doesn't count.
     purchases = where_filled(activity.where(is_purchase()), "user_id").select(
         "user_id", "product_id", "event_time", "ingest_id", F.lit(False).alias("is_cart")
     )
-    timeline = where_filled(carts, "user_id").unionByName(
-        purchases.withColumn("bought_at", F.col("event_time")), allowMissingColumns=True
-    )
+    purchases = purchases.withColumn("bought_at", F.col("event_time"))
+    timeline = materialize(abandoned.unionByName(purchases, allowMissingColumns=True), "timeline")
+    signed_in, anonymous = where_filled(timeline, "user_id"), timeline.where(F.col("user_id").isNull())
     order = ["event_time", "is_cart", "ingest_id"]
-    followed = with_next(timeline, ["user_id", "product_id"], order, "bought_at", "next_purchase").where("is_cart")
+    followed = with_next(signed_in, ["user_id", "product_id"], order, "bought_at", "next_purchase").where("is_cart")
 
     in_time = F.col("next_purchase") <= shift_time("event_time", recovery_window)
-    return followed.unionByName(carts.where(F.col("user_id").isNull()), allowMissingColumns=True).select(
+    return followed.unionByName(anonymous, allowMissingColumns=True).select(
         "session_id",
         "product_id",
         "user_id",
@@ -122,7 +121,8 @@ def page_moves(events: DataFrame) -> DataFrame:
 
 def identity_groups(events: DataFrame) -> DataFrame:
     """Every user with the group of all users that shared sessions link them to, directly or through others."""
-    named = events.where(F.col("user_id") != "").select("user_id", F.nullif("session_id", F.lit("")).alias("session_id"))
+    session = F.nullif("session_id", F.lit("")).alias("session_id")
+    named = events.where(F.col("user_id") != "").select("user_id", session)
     appearances = materialize(named.distinct(), "appearances")
 
     # Linking each user of a session to its lowest user connects them all without pairing them up.

@@ -40,7 +40,8 @@ def order_margins(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
 
 def most_profitable(orders: DataFrame, lines: DataFrame, products: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` products of each category that earned the most profit in completed orders."""
-    sold = _completed(where_filled(lines, "quantity"), orders).groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    sold_lines = _completed(where_filled(lines, "quantity"), orders)
+    sold = sold_lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     catalog = (
         where_filled(products, "cost_per_unit")
         .groupBy("category", "product_id")

@@ -47,7 +47,9 @@ def by_segment_at_order_time(orders: DataFrame, history: DataFrame) -> DataFrame
         .agg(F.count("*").alias("order_rows"), money_sum("order_total").alias("revenue"))
     )
     segment = F.coalesce(F.nullif(tidy_lower("customer_segment"), F.lit("")), F.lit(UNKNOWN))
-    versions = history.select("customer_id", utc_date("valid_from").alias("day"), "valid_from", segment.alias("segment"))
+    versions = history.select(
+        "customer_id", utc_date("valid_from").alias("day"), "valid_from", segment.alias("segment")
+    )
 
     timeline = Window.partitionBy("customer_id").orderBy("day", F.asc_nulls_last("valid_from"))
     frames = {

@@ -4,7 +4,8 @@ WITH contents AS (
     FROM (
         SELECT DISTINCT order_id, product_id
         FROM raw_order_items
-        WHERE quantity >= 1 AND product_id IS NOT NULL AND order_id IN (SELECT order_id FROM stg_orders WHERE is_completed)
+        WHERE quantity >= 1 AND product_id IS NOT NULL
+            AND order_id IN (SELECT order_id FROM stg_orders WHERE is_completed)
     )
 )
 SELECT

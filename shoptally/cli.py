@@ -177,12 +177,17 @@ def stream(
     run(source, output_path, runner).show(SHOWN_ROWS)
 
 
+def queries() -> None:
+    """List the ready-made queries."""
+    for name, function in ready_made_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 def query(spark: SparkSession, name: str, lake_folder: str, output_path: str = "") -> None:
     """Show a ready-made query, or store it as a table of that name under --output-path."""
-    queries = ready_made_queries()
-    if name not in queries:
-        raise SystemExit(f"There is no query {name!r}. Choose from: {', '.join(sorted(queries))}")
-    result = queries[name](spark, lake_folder)
+    if name not in ready_made_queries():
+        raise SystemExit(f"There is no query {name!r}; 'shoptally queries' lists them.")
+    result = ready_made_queries()[name](spark, lake_folder)
     if output_path:
         replace_table(result, output_path, name)
     else:
@@ -205,6 +210,7 @@ COMMANDS = (
     check_events,
     check_suite,
     stream,
+    queries,
     query,
 )
 
@@ -217,8 +223,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         name = command.__name__.replace("_", "-")
         _add_options(subcommands.add_parser(name, help=command.__doc__, description=command.__doc__), command)
     options = vars(parser.parse_args(arguments))
+    command = options.pop("command")
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = spark or build_session()
     try:
-        options.pop("command")(spark or build_session(), **options)
+        command(**options)
     except DataQualityError as error:
         logger.error("%s", error)
         return 1
@@ -227,9 +236,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
     parser.set_defaults(command=command)
-    _, *parameters = inspect.signature(command).parameters.values()
-    for parameter in parameters:
+    for parameter in inspect.signature(command).parameters.values():
         flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+        if kind is SparkSession:
+            continue
         if kind is bool:
             parser.add_argument(flag, action="store_true")
         elif get_origin(kind) is Literal:

@@ -79,7 +79,8 @@ def _advance(equations: DataFrame, links: DataFrame, before: DataFrame | None, h
 
     earlier = before.select("state", F.col("value").alias("earlier_value"), F.col("gain").alias("earlier_gain"))
     change = F.col("value") - F.col("earlier_value")
-    return current.join(earlier, "state").withColumn("gain", F.when(change > F.col("value") * _NOISE, change).otherwise(0.0))
+    gain = F.when(change > F.col("value") * _NOISE, change).otherwise(0.0)
+    return current.join(earlier, "state").withColumn("gain", gain)
 
 
 def _remainder_factor(values: DataFrame, tolerance: float) -> float | None:

@@ -33,6 +33,14 @@ def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(all_filled(*columns))
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that must be computed only once per row, such as a parse.
+
+    The optimizer copies an ordinary column's expression into every filter that uses it, but not a generator's.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in column ``rank``.
 

@@ -19,8 +19,8 @@ HotKeys = Mapping[int, int]
 
 # Bounds on the search for hot keys. They affect the balance of tasks, never a result.
 MAX_HOT_KEYS = 1_000
-SAMPLE_BYTES = 64 << 20
 LANES_PER_PARTITION = 4
+SAMPLE_BYTES_PER_LANE = 16 << 10
 
 _KEY_HASH, _LANES, _LANE = "_key_hash", "_lanes", "_lane"
 
@@ -46,13 +46,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     if is_small(rows):
         return {}
-    fraction = min(1.0, SAMPLE_BYTES / (input_bytes(rows) or SAMPLE_BYTES))
+    all_lanes = LANES_PER_PARTITION * _shuffle_partitions(rows)
+    fraction = min(1.0, all_lanes * SAMPLE_BYTES_PER_LANE / (input_bytes(rows) or 1))
     hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias(_KEY_HASH))
     counts = hashes.rollup(_KEY_HASH).count().orderBy(F.desc("count"), F.asc_nulls_first(_KEY_HASH))
     commonest = dict(counts.limit(MAX_HOT_KEYS + 1).collect())
     sampled = commonest.pop(None, 0)
 
-    all_lanes = LANES_PER_PARTITION * _shuffle_partitions(rows)
     lanes = {key_hash: math.ceil(all_lanes * count / sampled) for key_hash, count in commonest.items() if count > 1}
     return {key_hash: count for key_hash, count in lanes.items() if count > 1}
 

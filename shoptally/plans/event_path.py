@@ -126,7 +126,7 @@ def _rebuild(tables: EventTables, of_sessions: DataFrame, of_days: DataFrame) ->
         lambda: tables.enriched.replace_days(enrich(of_days)),
         lambda: tables.products.upsert(rollups.product_days(of_days)),
     ]
-    run_together(events.sparkSession, steps)
+    run_together(of_days.sparkSession, steps)
 
 
 def _check(tables: EventTables, events: DataFrame, run_time: datetime) -> QualityReport:

@@ -10,7 +10,8 @@ WITH store AS (
 ),
 starts AS (SELECT min(event_date) AS start_date FROM store GROUP BY session_id),
 sales AS (
-    SELECT event_date AS sale_date, product_id, sum(earned) AS revenue FROM store WHERE event_type = 'purchase' GROUP BY 1, 2
+    SELECT event_date AS sale_date, product_id, sum(earned) AS revenue
+        FROM store WHERE event_type = 'purchase' GROUP BY 1, 2
 )
 SELECT
     event_date,
@@ -21,6 +22,7 @@ SELECT
     (SELECT count(*) FROM starts WHERE start_date = event_date) AS sessions_started,
     count(*) FILTER (event_type = 'purchase') AS purchases,
     sum(earned)::DECIMAL(18, 2) AS total_revenue,
-    (SELECT first(product_id ORDER BY revenue DESC, product_id) FROM sales WHERE sale_date = event_date) AS top_product_id
+    (SELECT first(product_id ORDER BY revenue DESC, product_id) FROM sales WHERE sale_date = event_date)
+        AS top_product_id
 FROM store
 GROUP BY event_date

@@ -10,4 +10,5 @@ WITH decided AS (
         END AS outcome
     FROM judged_payloads
 )
-SELECT receipt_id, outcome, event_id, if(outcome = 'inserted', event_time::DATE, NULL) AS event_date, errors FROM decided
+SELECT receipt_id, outcome, event_id, if(outcome = 'inserted', event_time::DATE, NULL) AS event_date, errors
+    FROM decided

@@ -6,7 +6,8 @@ WITH models (model, layer, row_count, amount) AS (
     UNION ALL SELECT 'dim_customers', 'marts', count(*), ifnull(sum(lifetime_value), 0) FROM dim_customers
     UNION ALL SELECT 'fct_orders', 'marts', count(*), ifnull(sum(order_total), 0) FROM fct_orders
     UNION ALL SELECT 'daily_revenue', 'metrics', count(*), ifnull(sum(total_revenue), 0) FROM daily_revenue
-    UNION ALL SELECT 'customer_lifetime_value', 'metrics', count(*), ifnull(sum(total_revenue), 0) FROM customer_lifetime_value
+    UNION ALL SELECT 'customer_lifetime_value', 'metrics', count(*), ifnull(sum(total_revenue), 0)
+        FROM customer_lifetime_value
 )
 SELECT
     model, layer, row_count,

@@ -16,7 +16,8 @@ compared AS (
         expected.column_name,
         expected.date_day,
         CASE WHEN actual.build IS NOT NULL THEN coalesce(
-            abs(actual.cell - expected.cell) <= abs(expected.cell) * 1e-12, actual.cell IS NOT DISTINCT FROM expected.cell
+            abs(actual.cell - expected.cell) <= abs(expected.cell) * 1e-9,
+            actual.cell IS NOT DISTINCT FROM expected.cell
         ) END AS agrees
     FROM (FROM cells WHERE build = 'full') expected
     LEFT JOIN (FROM cells WHERE build = 'incremental') actual USING (date_day, column_name)

@@ -12,7 +12,8 @@ WITH counts (check_name, failing) AS (
     UNION ALL SELECT 'unknown_types', count(*) FROM unknown_event_types
     UNION ALL SELECT 'duplicate_ids', count(*) FROM duplicate_event_ids
     UNION ALL SELECT 'mixed_sessions', count(*) FROM session_user_conflicts
-    UNION ALL SELECT 'stale', (count(*) = 0)::BIGINT FROM stored_events WHERE created_at >= TIMESTAMP '2024-06-30 02:00:00'
+    UNION ALL SELECT 'stale', (count(*) = 0)::BIGINT
+        FROM stored_events WHERE created_at >= TIMESTAMP '2024-06-30 02:00:00'
 )
 SELECT
     *,

@@ -22,7 +22,8 @@ counts AS (
 SELECT
     *,
     CASE
-        WHEN failing = 0 OR (check_name = 'completeness' AND 10 * failing < (SELECT count(*) FROM busy_span)) THEN 'pass'
+        WHEN failing = 0 OR (check_name = 'completeness' AND 10 * failing < (SELECT count(*) FROM busy_span))
+            THEN 'pass'
         WHEN check_name = 'revenue_not_high' THEN 'warn'
         ELSE 'fail'
     END AS status

@@ -27,7 +27,8 @@ FROM (VALUES
     ('fct_orders', 'order_total', 'positive_when_completed',
         (SELECT count(*) FROM fct_orders WHERE is_completed AND order_total <= 0)),
     ('customer_lifetime_value', 'customer_id', 'unique',
-        (SELECT count(customer_id) FROM (SELECT customer_id FROM customer_lifetime_value GROUP BY 1 HAVING count(*) > 1))),
+        (SELECT count(customer_id)
+            FROM (SELECT customer_id FROM customer_lifetime_value GROUP BY 1 HAVING count(*) > 1))),
     ('customer_lifetime_value', 'customer_id', 'not_null',
         (SELECT count(*) - count(customer_id) FROM customer_lifetime_value)),
     ('customer_lifetime_value', 'total_revenue', 'not_null',

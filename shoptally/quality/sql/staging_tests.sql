@@ -20,7 +20,8 @@ FROM (VALUES
     ('stg_orders', 'customer_id', 'relationships',
         (SELECT count(customer_id) FROM stg_orders ANTI JOIN stg_customers USING (customer_id))),
     ('stg_orders', 'order_total', 'not_null', (SELECT count(*) - count(order_total) FROM stg_orders)),
-    ('stg_orders', 'order_total', 'between', (SELECT count(*) FROM stg_orders WHERE order_total NOT BETWEEN 0 AND 1000000)),
+    ('stg_orders', 'order_total', 'between',
+        (SELECT count(*) FROM stg_orders WHERE order_total NOT BETWEEN 0 AND 1000000)),
     ('stg_orders', 'order_status', 'accepted_values', (
         SELECT count(*) FROM stg_orders
         WHERE order_status NOT IN ('completed', 'cancelled', 'shipped', 'returned', 'pending'))),

@@ -1,28 +1,29 @@
 """Loading delivered order files strictly: a line is either fully readable or set aside.
 
 Spark's CSV reader forgives stray quotes, padded numbers and extra decimals. Orders are money,
-so the form of each line and field is checked here instead.
+so a line reaches it only after the form of all its fields has been checked.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from shoptally.functions.conditions import all_of
 from shoptally.functions.numbers import PRICE
-from shoptally.functions.text import matches_whole, parse_if
+from shoptally.functions.text import matches_whole
+from shoptally.operators.frames import with_costly_column
 from shoptally.session import run_together
 from shoptally.sources.schemas import ORDER_FIELDS
 from shoptally.sources.tables import replace_table
 
-# A quoted or a bare field. The possessive quantifiers keep very long fields off the matcher's stack.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# Quoted or bare text. The possessive quantifiers keep very long fields off the matcher's stack.
+_TEXT = r'"(?:[^"]++|"")*+"|[^",]*+'
 
-# How a value of each type must be written; text has no form.
+# How a value of each other type must be written.
 _FORMS = {"bigint": r"-?\d+", "date": r"\d{4}-\d{2}-\d{2}", PRICE: r"-?\d{1,8}(?:\.\d{1,2})?"}
 
 
@@ -37,22 +38,17 @@ class OrderLoad:
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """The lines after each file's header, empty ones aside, with ``is_malformed`` and the order's fields."""
     schema = StructType.fromDDL(ORDER_FIELDS)
-    terminated = F.concat("line_text", F.lit(","))
-    has_all_fields = matches_whole(terminated, f"(?:(?:{_FIELD}),){{{len(schema)}}}")
-    fields = F.when(has_all_fields, F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
-    # Passing the split through a generator keeps later filters from each splitting the line again.
+    has_form = matches_whole("line_text", ",".join(_field_pattern(field.dataType) for field in schema))
+    split = F.from_csv("line_text", ", ".join(f"{name} string" for name in schema.names), {"escape": '"'})
     records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    records = records.withColumn("_fields", F.explode_outer(F.array(fields)))
+    records = with_costly_column(records, "_texts", F.when(has_form, split))
 
-    values, conditions = {}, [F.col("_fields").isNotNull()]
-    for index, column in enumerate(schema):
-        text, data_type = _unquoted(F.get("_fields", index)), column.dataType.simpleString()
-        values[column.name] = parse_if(text, _FORMS[data_type], data_type) if data_type in _FORMS else text
-        conditions.append(text.isNull() | F.col(column.name).isNotNull())
-
-    judged = records.withColumns(values).withColumn("is_malformed", ~all_of(conditions))
-    readable = (F.when(~F.col("is_malformed"), F.col(name)).alias(name) for name in schema.names)
-    return judged.select(*lines.columns, "is_malformed", *readable)
+    # An id can have the right form and still be too large, and a date can name a day that doesn't exist.
+    texts, values = F.col("_texts"), F.col("_values")
+    all_fit = all_of(texts[name].isNull() | values[name].isNotNull() for name in schema.names)
+    records = records.withColumn("_values", texts.try_cast(schema))
+    records = with_costly_column(records, "_order", F.when(all_fit, values))
+    return records.select(*lines.columns, F.isnull("_order").alias("is_malformed"), "_order.*")
 
 
 def load_order_lines(lines: DataFrame, output_folder: str) -> OrderLoad:
@@ -67,7 +63,7 @@ def load_order_lines(lines: DataFrame, output_folder: str) -> OrderLoad:
     return OrderLoad(*run_together(lines.sparkSession, writes))
 
 
-def _unquoted(field: Column) -> Column:
-    """A field's text without its quoting; null if that is empty."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+def _field_pattern(data_type: DataType) -> str:
+    """A field of the type, which may be quoted and may be empty."""
+    form = _FORMS.get(data_type.simpleString())
+    return f"(?:{_TEXT})" if form is None else f'(?:{form}|"(?:{form})?"|)'

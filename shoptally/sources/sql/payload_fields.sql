@@ -14,7 +14,8 @@ SELECT
     doc IS NULL AS is_malformed,
     doc ->> 'event_id' AS event_id,
     doc ->> 'event_type' AS event_type,
-    CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?') THEN
+    CASE WHEN regexp_full_match(time_text,
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?') THEN
         TRY_CAST(if(regexp_matches(time_text, '(Z|[+-]\d\d:\d\d)$'), time_text, time_text || 'Z') AS TIMESTAMPTZ)
         AT TIME ZONE 'UTC'
     END AS event_time,
@@ -26,7 +27,8 @@ SELECT
     doc ->> 'ip_address' AS ip_address,
     doc ->> 'product_id' AS product_id,
     doc ->> 'category' AS category,
-    CASE WHEN json_type(doc, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR regexp_full_match(price_text, '-?\d+(\.\d+)?')
+    CASE WHEN json_type(doc, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        OR regexp_full_match(price_text, '-?\d+(\.\d+)?')
         THEN TRY_CAST(price_text AS DECIMAL(10, 2))
     END AS price,
     CASE WHEN regexp_full_match(quantity_text, '-?\d+') THEN TRY_CAST(quantity_text AS INT) END AS quantity,

@@ -1,6 +1,7 @@
 -- uses: stored_events
 WITH pauses AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY session_id ORDER BY event_time) + INTERVAL 30 MINUTE AS paused
+    SELECT *,
+        event_time > lag(event_time) OVER (PARTITION BY session_id ORDER BY event_time) + INTERVAL 30 MINUTE AS paused
     FROM stored_events
     WHERE session_id IS NOT NULL AND event_time IS NOT NULL
 )

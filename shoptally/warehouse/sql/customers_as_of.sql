@@ -27,7 +27,8 @@ SELECT
     ['low_value', 'medium_value', 'high_value'][1 + (lifetime_value >= 1000)::INT + (lifetime_value >= 10000)::INT]
         AS value_segment,
     ifnull(
-        ['active', 'declining', 'at_risk'][1 + (as_of - last_order_date > 30)::INT + (as_of - last_order_date > 90)::INT],
+        ['active', 'declining', 'at_risk']
+            [1 + (as_of - last_order_date > 30)::INT + (as_of - last_order_date > 90)::INT],
         'never_ordered'
     ) AS customer_status,
     ifnull(returned_orders / nullif(completed_orders, 0), 0) AS return_rate

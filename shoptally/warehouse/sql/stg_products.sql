@@ -16,5 +16,6 @@ SELECT
         (sign(margin_cents) * ((abs(margin_cents) * 20000 + price_cents) // (2 * price_cents)))::BIGINT * 0.01
         AS DECIMAL(5, 2)
     ) AS profit_margin_percentage,
-    ['low_value', 'medium_value', 'high_value'][1 + (unit_price >= 100)::INT + (unit_price >= 500)::INT] AS price_category
+    ['low_value', 'medium_value', 'high_value'][1 + (unit_price >= 100)::INT + (unit_price >= 500)::INT]
+        AS price_category
 FROM cents

@@ -123,7 +123,8 @@ def _csv_lines(random: Random) -> list[dict]:
     for number in range(150):
         fields = [random.choice(odd) if random.random() < 0.15 else field for field in tidy]
         text = ",".join(fields[: random.choice([0, 6, *[7] * 10])])
-        rows.append({"line_id": number, "file_name": f"{number // 50}.csv", "line_no": number % 50 + 1, "line_text": text})
+        file, place = divmod(number, 50)
+        rows.append({"line_id": number, "file_name": f"{file}.csv", "line_no": place + 1, "line_text": text})
     return rows
 
 
@@ -164,7 +165,8 @@ def _payloads(random: Random) -> list[dict]:
         "event_type": [None, "", "Click", "purchase", "purchase", "add_to_cart"],
         "timestamp": [
             *(None, "", 1718020800, "2024-06-10", "2024-02-30T00:00:00Z", "2024-06-10T13:00:00Z"),
-            *("2024-06-10T13:00:00.000001Z", "2024-06-10T01:30:00+02:00", "2024-06-08T23:59:59.5", "1970-01-01T00:00:00Z"),
+            *("2024-06-10T13:00:00.000001Z", "2024-06-10T01:30:00+02:00", "2024-06-08T23:59:59.5"),
+            "1970-01-01T00:00:00Z",
         ],
         "user_id": [None, "", 2, "user_2", 'say "é"'],
         "session_id": [None, "", "s2", "s3"],

@@ -37,7 +37,8 @@ def test_seeds_become_a_stored_report(spark, shoptally, tmp_path):
 
 def test_ingested_json_lines_pass_the_checks_of_the_store(spark, shoptally, tmp_path, capsys):
     (tmp_path / "events.jsonl").write_text("\n".join([payload(1)["body"], payload(1)["body"], "made-up rubbish"]))
-    assert shoptally("ingest --json-lines --input-path @/events.jsonl --store-path @/store --quarantine-path @/bad") == 0
+    paths = "--input-path @/events.jsonl --store-path @/store --quarantine-path @/quarantine"
+    assert shoptally(f"ingest --json-lines {paths}") == 0
     assert "3 payloads: 2 valid, 1 invalid, 1 inserted" in capsys.readouterr().out
     assert shoptally("check-events --input-path @/store --run-time 2024-06-10T12:00") == 0
 
@@ -60,6 +61,12 @@ def test_a_stream_is_chosen_by_name(spark, shoptally, tmp_path):
     assert values_of(spark.read.parquet(str(tmp_path / "out" / "live_daily_revenue")), "total_revenue") == [100]
 
 
+def test_every_query_is_listed_with_a_description(capsys):
+    assert cli.main(["queries"]) == 0
+    descriptions = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert "daily_revenue" in descriptions and all(text.endswith(".") for text in descriptions.values())
+
+
 @pytest.mark.parametrize("line", ["", "query --lake-folder @", "query --name nothing --lake-folder @"])
 def test_wrong_usage_ends_with_an_error(shoptally, line):
     with pytest.raises(SystemExit) as ending:

@@ -96,7 +96,8 @@ def test_summaries_of_many_users_stay_small_and_merge_accurately(spark):
     # Each of three days has 40,000 users, half of whom came the day before.
     day = F.floor(F.col("id") / 40_000)
     events = spark.range(120_000).select(
-        (F.col("id") - day * 20_000).cast("string").alias("user_id"), F.timestamp_seconds(day * 86_400).alias("event_time")
+        (F.col("id") - day * 20_000).cast("string").alias("user_id"),
+        F.timestamp_seconds(day * 86_400).alias("event_time"),
     )
     summaries = sketches.daily_user_summaries(events)
     assert summaries.agg(F.max(F.length("users"))).first()[0] < 20_000
@@ -117,8 +118,8 @@ def test_heavy_hitters_match_brute_force_on_odd_rows(spark, odd_lake):
     expected = []
     for column in ("ip_address", "page_url", "product_id", "user_id"):
         counts = Counter(row[column] for row in odd_tables()["raw_events"] if row[column] is not None)
-        total = counts.total()
-        expected += [(column, value, count, total) for value, count in sorted(counts.items()) if count >= 0.0045 * total]
+        common = sorted(value for value, count in counts.items() if count >= 0.0045 * counts.total())
+        expected += [(column, value, counts[value], counts.total()) for value in common]
     assert rows_of(queries.approx_heavy_hitters(spark, odd_lake)) == expected
 
 

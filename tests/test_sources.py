@@ -2,13 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 
 from shoptally.config import utc
 from shoptally.session import scoped_settings
 from shoptally.sources import publishing, text_files
-from shoptally.sources.order_csv import load_order_lines
+from shoptally.sources.order_csv import load_order_lines, parse_order_lines
 from shoptally.sources.payloads import parse_payloads
 from shoptally.sources.readers import read_seed
 from tests.rows import frame, receipt
@@ -33,7 +34,8 @@ def test_only_one_complete_object_is_well_formed(spark):
 @pytest.mark.parametrize(
     ("field", "column", "cases"),
     [
-        ("user_id", "user_id", {'" a\\u00e9"': " aé", "12": "12", "true": "true", "[1]": "[1]", '1, "user_id": 2': "2"}),
+        ("user_id", "user_id", {'" a\\u00e9"': " aé", "12": "12", "true": "true", "[1]": "[1]"}),
+        ("category", "category", {'"first", "category": "last"': "last", '"first", "category": null': None}),
         ("quantity", "quantity", {"3": 3, '"-3"': -3, "3.0": None, '" 3"': None, "2147483648": None, "null": None}),
         (
             "price",
@@ -83,6 +85,15 @@ def test_an_order_load_sets_unreadable_lines_aside_and_replaces_the_last_load(sp
     assert rows_of(load.rejected_lines, "line_no", "line_text") == list(enumerate(bad, start=5))
 
 
+def test_any_text_survives_the_round_trip_through_a_csv_field(spark):
+    random = Random(6)
+    texts = ["".join(random.choices('a ,"\\#\t\r\'é', k=random.randrange(1, 7))) for _ in range(500)] + ['x"' * 50_000]
+    fields = ['"' + text.replace('"', '""') + '"' if {",", '"'} & set(text) else text for text in texts]
+    rows = [(number, "day.csv", 2, f",,,{field},{field},,") for number, field in enumerate(fields)]
+    orders = parse_order_lines(frame(spark, rows, "order_csv_lines"))
+    assert rows_of(orders, "line_id", "order_status", "payment_method") == list(zip(range(len(texts)), texts, texts))
+
+
 def test_lines_keep_their_numbers_and_ids_when_a_file_is_read_in_splits(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n".join(str(number) for number in range(1, 301)))
     whole = rows_of(text_files.read_order_files(spark, str(tmp_path)))

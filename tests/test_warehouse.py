@@ -108,7 +108,8 @@ def test_lifetime_values_are_recalculated_from_the_whole_history(spark, tmp_path
 
 def test_a_snapshot_closes_superseded_versions_and_ignores_outdated_records(spark, tmp_path):
     def extract(month: int, *records: tuple[int, int, int]):
-        rows = [(serial, date(2024, month, 1), key, None, None, None, utc(2024, 1, day)) for serial, key, day in records]
+        taken = date(2024, month, 1)
+        rows = [(serial, taken, key, None, None, None, utc(2024, 1, day)) for serial, key, day in records]
         return frame(spark, rows, "customer_extracts")
 
     history = snapshot.history_table(spark, str(tmp_path))
@@ -125,7 +126,8 @@ def test_a_snapshot_closes_superseded_versions_and_ignores_outdated_records(spar
 def test_both_marts_are_published_with_documentation_for_both_targets(spark, tmp_path):
     lake = write_lake(tmp_path, raw_customers=[customer(1), customer(1)], raw_orders=[order(1), order(2, 99)])
     listing = queries.publish_documented_marts(spark, lake)
-    customer_columns, fact_columns = "customer_id,customer_key,lifetime_value", "customer_key,order_id,order_key,order_total"
+    customer_columns = "customer_id,customer_key,lifetime_value"
+    fact_columns = "customer_key,order_id,order_key,order_total"
     assert rows_of(listing.drop("description")) == [
         ("dev", "dim_customers", "analytics_marts", "analytics_team", True, customer_columns, 2),
         ("dev", "fct_orders", "analytics", "analytics_team", False, fact_columns, 3),
