@@ -24,7 +24,7 @@ from shoptally.quality.report import DataQualityError
 from shoptally.registry import ready_made_queries
 from shoptally.session import build_session
 from shoptally.sources import order_csv, publishing, readers, text_files
-from shoptally.sources.filesystem import join_path
+from shoptally.sources.filesystem import exists, join_path
 from shoptally.sources.tables import replace_table
 from shoptally.streaming import jobs
 from shoptally.streaming.runner import StreamRunner
@@ -38,8 +38,11 @@ SHOWN_ROWS = 50
 StreamName = Literal["validate", "dedupe", "windows", "late", "visits", "categories", "revenue", "carts", "alerts"]
 
 
-def load_seeds(spark: SparkSession, seed_folder: str, lake_folder: str) -> None:
-    """Load raw_customers.csv, raw_orders.csv and raw_products.csv as the raw tables of a lake folder."""
+def load_seeds(spark: SparkSession, seed_folder: str, lake_folder: str, replace: bool = False) -> None:
+    """Load raw_customers.csv, raw_orders.csv and raw_products.csv into a lake folder; --replace reloads them."""
+    present = [table for table in staging.STAGED_TABLES if exists(spark, readers.table_path(lake_folder, table))]
+    if present and not replace:
+        raise SystemExit(f"The lake folder already has {', '.join(present)}; pass --replace to load over them.")
     for table in staging.STAGED_TABLES:
         seed = readers.read_seed(spark, join_path(seed_folder, f"{table}.csv"), table)
         print(f"{table}: {replace_table(seed, lake_folder, f'{table}.parquet').count()} rows")

@@ -12,6 +12,7 @@ from shoptally.functions.measures import traffic_measures
 from shoptally.functions.numbers import money_sum, ratio, zero_if_null
 from shoptally.functions.text import matches_whole, tidy_upper
 from shoptally.functions.times import HOUR, hour_of_day, utc_hour
+from shoptally.sources.scratch import materialize
 
 ALL = "all"
 
@@ -20,18 +21,22 @@ SCORE_LIMIT = 4.0
 
 _SEGMENT = ("country", "device")
 
+# This share of normally distributed values lies within this many standard deviations.
+_USUAL_SHARE, _USUAL_DEVIATIONS = 0.9, 1.645
+
 
 def score_hours(events: DataFrame, start: datetime, end: datetime, limit: float = SCORE_LIMIT) -> DataFrame:
     """Every hour of the range for each country and device, and for the whole site (``all``), with its scores.
 
-    Normal is the segment's median at that hour of the day, which outages and sales don't shift. A score
-    is the distance from normal in units of the segment's usual distance, measured on square roots
-    so that busy and quiet times weigh alike. Negative scores are drops.
+    Normal is the segment's median at that hour of the day. A score is the distance from normal in units of
+    the segment's usual distance, measured on square roots so that busy and quiet times weigh alike; negative
+    scores are drops. Both are learned from ranks, so one absurd hour doesn't hide the others.
     """
     segment = Window.partitionBy(*_SEGMENT)
-    one_purchase = ratio(F.sum(F.abs("total_revenue")).over(segment), F.sum("purchases").over(segment))
+    one_session = F.median(ratio(F.col("total_events"), F.col("sessions"))).over(segment)
+    one_purchase = F.percentile(ratio(F.abs("total_revenue"), F.col("purchases")), _USUAL_SHARE).over(segment)
     hours = _segment_hours(events, start, end)
-    hours = _with_score(hours, "total_events", "expected_events", "traffic_score", least_change=F.lit(1))
+    hours = _with_score(hours, "total_events", "expected_events", "traffic_score", least_change=one_session)
     hours = _with_score(hours, "total_revenue", "expected_revenue", "revenue_score", least_change=one_purchase)
     return hours.select(
         "hour",
@@ -50,6 +55,7 @@ def _segment_hours(events: DataFrame, start: datetime, end: datetime) -> DataFra
     """Totals for every segment and hour, silent hours included.
 
     Unreadable countries and devices are pooled as ``other``, which bounds the number of segments.
+    The range of hours bounds each segment's rows, and with them every window.
     """
     country = tidy_upper("country")
     counted = (
@@ -59,27 +65,27 @@ def _segment_hours(events: DataFrame, start: datetime, end: datetime) -> DataFra
             F.when(matches_whole(country, "[A-Z]{2}"), country).otherwise("other").alias("country"),
             device_category(F.col("device_type")).alias("device"),
         )
-        .agg(*traffic_measures())
+        .agg(*traffic_measures(), F.count_distinct("session_id").alias("sessions"))
         .groupingSets([["hour", *_SEGMENT], ["hour"]], "hour", *_SEGMENT)
         .agg(
-            F.sum("total_events").alias("total_events"),
-            F.sum("purchases").alias("purchases"),
+            *(F.sum(name).alias(name) for name in ("total_events", "sessions", "purchases")),
             money_sum("total_revenue").alias("total_revenue"),
         )
-        .fillna(ALL, list(_SEGMENT))
     )
+    counted = materialize(counted.fillna(ALL, list(_SEGMENT)), "segment_hours")
     every_hour = F.explode(F.sequence(F.lit(start), F.lit(end - HOUR), F.expr("INTERVAL 1 HOUR")))
     grid = counted.select(*_SEGMENT).distinct().withColumn("hour", every_hour)
     return grid.join(counted, grid.columns, "left").select(
-        *grid.columns, *zero_if_null("total_events", "purchases", "total_revenue")
+        *grid.columns, *zero_if_null("total_events", "sessions", "purchases", "total_revenue")
     )
 
 
 def _with_score(hours: DataFrame, measure: str, expected: str, score: str, least_change: Column) -> DataFrame:
-    """``least_change`` sets a floor under the usual distance: in a quiet segment one event is no surprise."""
+    """``least_change`` sets a floor under the usual distance: in a quiet segment one visitor is no surprise."""
     normal = F.median(measure).over(Window.partitionBy(*_SEGMENT, hour_of_day("hour")))
     distance = _signed_root(F.col(measure)) - _signed_root(F.col(expected))
-    usual = F.sqrt(F.greatest(F.avg(distance**2).over(Window.partitionBy(*_SEGMENT)), least_change, F.lit(1)))
+    deviation = F.percentile(F.abs(distance), _USUAL_SHARE).over(Window.partitionBy(*_SEGMENT)) / _USUAL_DEVIATIONS
+    usual = F.greatest(deviation, F.sqrt(least_change / 2), F.lit(1))
     return hours.withColumn(expected, normal).withColumn(score, distance / usual)
 
 

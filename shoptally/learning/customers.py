@@ -46,11 +46,12 @@ def predict_revenue(orders: DataFrame, cutoff: date, horizon_days: int) -> DataF
     examples, present = _histories(orders.where("is_completed"), cutoff, horizon_days)
     usual_purchase = present.agg(ratio(F.sum("revenue"), F.sum("order_days"))).scalar()
     purchase = (F.col("revenue") + usual_purchase * AVERAGE_PURCHASES) / (F.col("order_days") + AVERAGE_PURCHASES)
+    buying_days = F.least(learn_amount(examples, _rhythm(), F.col("later_days")), F.lit(horizon_days))
     return present.select(
         "customer_id",
         F.col("revenue").alias("past_revenue"),
         F.col("later_revenue").alias("actual_revenue"),
-        (learn_amount(examples, _rhythm(), F.col("later_days")) * purchase).alias("predicted_revenue"),
+        (buying_days * purchase).alias("predicted_revenue"),
     )
 
 

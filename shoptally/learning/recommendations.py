@@ -12,8 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptally.functions.numbers import ratio_or_zero
 from shoptally.operators.frames import top_per_group
-from shoptally.operators.skew import join_skewed
+from shoptally.operators.ordered import with_rank
+from shoptally.operators.skew import hot_keys, join_skewed
 from shoptally.sources.scratch import materialize
 
 # Limits on the weight of the shop's mix, in purchases, for histories too thin to tell.
@@ -28,56 +30,61 @@ def recommend_products(
     owned = materialize(_purchases(orders.where(F.col("order_date") < cutoff), lines, catalog), "purchases")
     charts = materialize(_charts(owned, catalog), "charts")
     tastes = owned.groupBy("customer_id", "category").agg(F.count("*").alias("bought_in_category"))
-    totals = owned.groupBy("customer_id").agg(F.count("*").alias("bought"))
-
-    prior = _prior_weight(tastes, charts)
-    own_choice = F.coalesce("bought_in_category", F.lit(0)) * F.col("category_share")
-    scored = (
-        _candidates(tastes, totals, charts, limit)
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .join(tastes, ["customer_id", "category"], "left")
-        .join(totals, "customer_id")
-        .withColumn("score", (own_choice + prior * F.col("shop_share")) / (F.col("bought") + prior))
+    candidates = _candidates(tastes, charts, _prior_weight(tastes, charts), limit)
+
+    # Owned products come without a score. The catalog bounds a customer's rows, so one shuffle serves both steps.
+    unowned = (
+        candidates.unionByName(owned.drop("category"), allowMissingColumns=True)
+        .repartition("customer_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], limit, "item_rank")
+    best = top_per_group(unowned, ["customer_id"], [F.desc("score"), F.asc("product_id")], limit, "item_rank")
     return best.select("customer_id", "item_rank", "product_id", "score")
 
 
 def _purchases(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row for each customer and catalog product that they bought."""
+    """One row for each customer and catalog product that they bought. Repeats are dropped before they multiply."""
     buyers = orders.where("is_completed").select("order_id", "customer_id").distinct()
-    bought = join_skewed(lines, buyers, ["order_id"]).select("customer_id", "product_id").distinct()
-    return join_skewed(bought, catalog, ["product_id"])
+    contents = lines.select("order_id", "product_id").distinct()
+    bought = join_skewed(buyers, contents, ["order_id"], hot=hot_keys(orders, ["order_id"]))
+    return join_skewed(bought.select("customer_id", "product_id").distinct(), catalog, ["product_id"])
 
 
 def _charts(owned: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each product's place and share by distinct buyers, in its category and in the shop.
-
-    The windows run over one row per product, so the catalog bounds them, not the sales.
-    """
-    buyers = F.coalesce("count", F.lit(0))
-    charts = catalog.join(owned.groupBy("product_id").count(), "product_id", "left")
-    for scope, products in (("category", Window.partitionBy("category")), ("shop", Window.partitionBy())):
-        place = F.row_number().over(products.orderBy(buyers.desc(), "product_id"))
-        share = buyers / F.greatest(F.sum(buyers).over(products), F.lit(1))
-        charts = charts.withColumns({f"{scope}_place": place.cast("long"), f"{scope}_share": share})
-    return charts.drop("count")
+    """Each product's place and share by distinct buyers, in its category and in the shop."""
+    sales = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products = materialize(catalog.join(sales, "product_id", "left").fillna({"buyers": 0}), "products")
+    categories = products.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
+    best_first = F.desc("buyers"), F.asc("product_id")
+    ranked = with_rank(with_rank(products, [], best_first, "shop_place"), ["category"], best_first, "category_place")
+    return join_skewed(ranked, categories, ["category"]).withColumns(
+        {
+            "category_share": ratio_or_zero(F.col("buyers"), F.col("category_buyers")),
+            "shop_share": ratio_or_zero(F.col("buyers"), products.agg(F.sum("buyers")).scalar()),
+        }
+    )
 
 
-def _candidates(tastes: DataFrame, totals: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
-    """All products that can be among a customer's best, without pairing customers with the catalog.
+def _candidates(tastes: DataFrame, charts: DataFrame, prior: float, limit: int) -> DataFrame:
+    """All products that can be among a customer's best, scored, without pairing customers with the catalog.
 
-    Within a chart the score falls with the place, so it is enough to go ``limit`` places further
-    than the number of its products that the customer already has.
+    Within a chart the score falls with the place, so it is enough to go ``limit`` places further than the
+    number of its products that the customer already has. The shop's chart stands for the categories that
+    they never bought from; a product of another category gets its full score from that category's chart.
     """
+    own_choice = F.col("bought_in_category") * F.col("category_share")
+    score = (own_choice + prior * F.col("shop_share")) / (F.col("bought") + prior)
 
     def leaders(customers: DataFrame, bought: str, place: str, keys: list[str]) -> DataFrame:
         places = customers.withColumn(place, F.explode(F.sequence(F.lit(1), F.col(bought) + limit)))
-        listed = join_skewed(places, charts, [*keys, place])
-        return listed.select("customer_id", "product_id", "category", "category_share", "shop_share")
+        return join_skewed(places, charts, [*keys, place]).select("customer_id", "product_id", score.alias("score"))
 
+    tastes = tastes.withColumn("bought", F.sum("bought_in_category").over(Window.partitionBy("customer_id")))
+    totals = tastes.select("customer_id", "bought", F.lit(0).alias("bought_in_category")).distinct()
     in_own_categories = leaders(tastes, "bought_in_category", "category_place", ["category"])
-    return in_own_categories.unionByName(leaders(totals, "bought", "shop_place", [])).distinct()
+    return in_own_categories.unionByName(leaders(totals, "bought", "shop_place", []))
 
 
 def _prior_weight(tastes: DataFrame, charts: DataFrame) -> float:

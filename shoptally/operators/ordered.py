@@ -1,4 +1,4 @@
-"""Looking ahead within ordered groups of any size."""
+"""Ranking and looking ahead within ordered groups of any size."""
 
 from __future__ import annotations
 
@@ -7,10 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptally.operators.skew import hot_keys
+from shoptally.operators.skew import hot_keys, is_small
+from shoptally.session import shuffle_partitions
 from shoptally.sources.scratch import materialize
 
-_SLICE, _OPENING, _BEYOND = "_slice", "_opening", "_beyond"
+_SLICE, _OPENING, _BEYOND, _AHEAD = "_slice", "_opening", "_beyond", "_ahead"
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add column ``name``: each row's place in its group, from 1. Without keys, all rows are one group.
+
+    The keys must not be null, and ``order`` must have no ties.
+    """
+    if is_small(rows):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    sliced, slice_keys = _cut(rows, [*keys, *order], shuffle_partitions(rows.sparkSession)), [*keys, _SLICE]
+    ahead = F.sum("count").over(Window.partitionBy(*keys).orderBy(_SLICE)) - F.col("count")
+    # At most one row for each slice: that of the group which runs into it from the slice before.
+    offsets = sliced.groupBy(*slice_keys).count().select(*slice_keys, ahead.alias(_AHEAD)).where(F.col(_AHEAD) > 0)
+    place_in_slice = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
+    return (
+        sliced.join(F.broadcast(offsets), slice_keys, "left")
+        .withColumn(name, F.coalesce(_AHEAD, F.lit(0)) + place_in_slice)
+        .select(*rows.columns, name)
+    )
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -31,10 +51,7 @@ def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, slices: int
 ) -> DataFrame:
     """Cut huge groups into consecutive slices; a row that finds nothing in its own looks to the next ones."""
-    # Range bounds come from a sample, so the slices are stored before two branches rely on them.
-    ranged = rows.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
-    slice_keys = [*keys, _SLICE]
+    sliced, slice_keys = _cut(rows, [*keys, *order], slices), [*keys, _SLICE]
     beyond = (
         sliced.groupBy(*slice_keys)
         .agg(F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias(_OPENING))
@@ -48,6 +65,11 @@ def _in_slices(
     )
 
 
+def _cut(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
+    """Number consecutive slices of the rows. Their bounds come from a sample, so they are stored before use."""
+    return materialize(rows.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id()), "slices")
+
+
 def _next_value(value: str, keys: Sequence[str], order: Sequence[str]) -> Column:
     # Walking backwards keeps the frame growing, which is linear; a shrinking frame is quadratic.
     backwards = Window.partitionBy(*keys).orderBy(*map(F.desc, order))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.frames import literal_rows
+from shoptally.session import shuffle_partitions
+from shoptally.sources.scratch import materialize
 
 # Hashes of hot keys, each with the number of lanes that its rows are spread over.
 HotKeys = Mapping[int, int]
@@ -46,7 +48,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     if is_small(rows):
         return {}
-    all_lanes = LANES_PER_PARTITION * _shuffle_partitions(rows)
+    all_lanes = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, all_lanes * SAMPLE_BYTES_PER_LANE / (input_bytes(rows) or 1))
     hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias(_KEY_HASH))
     counts = hashes.rollup(_KEY_HASH).count().orderBy(F.desc("count"), F.asc_nulls_first(_KEY_HASH))
@@ -88,12 +90,12 @@ def join_skewed(
 
 def with_partner(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may have hot keys."""
-    return join_skewed(rows, others.select(key).distinct(), [key], "left_semi")
+    return join_skewed(rows, _distinct_keys(others, key), [key], "left_semi")
 
 
 def without_partner(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or doesn't occur in ``others``. Either side may have hot keys."""
-    return join_skewed(rows, others.select(key).distinct(), [key], "left_anti")
+    return join_skewed(rows, _distinct_keys(others, key), [key], "left_anti")
 
 
 def join_spread(stream: DataFrame, lookup: DataFrame, key: str, row_id: str, lanes: int = 64) -> DataFrame:
@@ -106,8 +108,11 @@ def join_spread(stream: DataFrame, lookup: DataFrame, key: str, row_id: str, lan
     dealt = stream.withColumn(_LANE, F.pmod(F.hash(row_id), F.lit(lanes)))
     copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     # A stream's own number of partitions is chosen for its state, which may be tiny.
-    return dealt.repartition(_shuffle_partitions(stream), key, _LANE).join(copied, [key, _LANE], "left").drop(_LANE)
+    spread = dealt.repartition(shuffle_partitions(stream.sparkSession), key, _LANE)
+    return spread.join(copied, [key, _LANE], "left").drop(_LANE)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """A large input may have few keys. Storing them shows their real size before the join is planned."""
+    keys = rows.select(key).distinct()
+    return keys if is_small(keys) else materialize(keys, "keys")

@@ -78,8 +78,9 @@ def ingest_payloads(
     validated = materialize(validate_payloads(payloads, strict).observe(counts, *measures), "validated")
 
     known_events = _contents(store) + ([] if archive is None else [archive])
-    events = _unseen(first_per_key(accepted_events(validated), "event_id", "ingest_id"), known_events, "event_id")
-    refused = _unseen(refused_payloads(validated), _contents(quarantine), "receipt_id")
+    events = first_per_key(accepted_events(validated), "event_id", "ingest_id")
+    events = _unseen(events, "event_id", known_events, validated)
+    refused = _unseen(refused_payloads(validated), "receipt_id", _contents(quarantine), validated)
     inserted, _ = run_together(store.spark, [lambda: store.append(events), lambda: quarantine.append(refused)])
 
     total, valid = counts.get["total"], counts.get["valid"]
@@ -91,8 +92,8 @@ def _contents(table: AppendTable) -> list[DataFrame]:
     return [table.read()] if table.exists() else []
 
 
-def _unseen(rows: DataFrame, stored: Sequence[DataFrame], key: str) -> DataFrame:
-    """The rows, whose keys are unique, that no stored table has yet.
+def _unseen(rows: DataFrame, key: str, stored: Sequence[DataFrame], delivery: DataFrame) -> DataFrame:
+    """Those rows of a delivery, with unique keys, that no stored table has yet.
 
     For a small delivery the stored keys are first narrowed to the offered ones, so that the store
     is scanned but never shuffled.
@@ -100,6 +101,6 @@ def _unseen(rows: DataFrame, stored: Sequence[DataFrame], key: str) -> DataFrame
     if not stored:
         return rows
     known = union_all(table.select(key) for table in stored)
-    if is_small(rows):
-        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
+    if is_small(delivery):
+        known = known.join(F.broadcast(delivery.select(key)), key, "left_semi")
     return rows.join(known.distinct(), key, "left_anti")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.config import DEFAULT_RULES, BusinessRules
@@ -74,7 +74,7 @@ def run_nightly_build(
     reconciliation = monitors.reconcile_revenue(warehouse.stg_orders, customers, facts, daily, lifetime)
     if stop_on_failure:
         reconciliation.raise_if_failed()
-    return NightlyResult(literal_rows(spark, map(astuple, build.summaries.values()), SUMMARY_SCHEMA), reconciliation)
+    return NightlyResult(literal_rows(spark, build.summaries, SUMMARY_SCHEMA), reconciliation)
 
 
 def audit_log(spark: SparkSession, target: Target) -> AppendTable:
@@ -82,18 +82,8 @@ def audit_log(spark: SparkSession, target: Target) -> AppendTable:
     return AppendTable(spark, target.table_path("model_runs", "audit"))
 
 
-@dataclass
-class _ModelSummary:
-    model: str
-    layer: str
-    row_count: int
-    failed_tests: int = 0
-    failures: int = 0
-    amount: Decimal | None = None
-
-
 class _Build:
-    """One run through the layers, gathering a summary of each model."""
+    """One run through the layers, gathering a row of ``SUMMARY_SCHEMA`` for each model."""
 
     def __init__(self, warehouse: Warehouse, target: Target, stop_on_failure: bool) -> None:
         self.spark = warehouse.spark
@@ -101,7 +91,7 @@ class _Build:
         self.target = target
         self.stop_on_failure = stop_on_failure
         self.run = Run()
-        self.summaries: dict[str, _ModelSummary] = {}
+        self.summaries: list[tuple] = []
 
     def staging(self) -> None:
         views = {
@@ -109,17 +99,15 @@ class _Build:
             "stg_orders": self.warehouse.stg_orders,
             "stg_products": self.warehouse.stg_products,
         }
-        built = self._build_layer("staging", {name: partial(self._view, rows, name) for name, rows in views.items()})
-        self._test_layer("staging", model_checks.staging_layer(*built, self.warehouse.as_of))
+        steps = {name: partial(self._view, rows, name) for name, rows in views.items()}
+        self._layer("staging", steps, partial(model_checks.staging_layer, as_of=self.warehouse.as_of))
 
     def marts(self) -> list[DataFrame]:
         steps = {
             "dim_customers": lambda: self._replace(self.warehouse.dim_customers, documentation.DIM_CUSTOMERS),
             "fct_orders": lambda: self._replace(self.warehouse.fct_orders, documentation.FCT_ORDERS),
         }
-        built = self._build_layer("marts", steps)
-        self._test_layer("marts", model_checks.mart_layer(*built))
-        return built
+        return self._layer("marts", steps, model_checks.mart_layer)
 
     def metrics(self, facts: DataFrame) -> list[DataFrame]:
         # A changed customer moves revenue between the columns of old days, so all keys are offered.
@@ -131,9 +119,7 @@ class _Build:
                 lifetime, incremental.lifetime_value_table, documentation.CUSTOMER_LIFETIME_VALUE
             ),
         }
-        built = self._build_layer("metrics", steps)
-        self._test_layer("metrics", model_checks.metric_layer(*built))
-        return built
+        return self._layer("metrics", steps, model_checks.metric_layer)
 
     def _view(self, rows: DataFrame, name: str) -> DataFrame:
         stamped = self.run.stamp(rows)
@@ -151,27 +137,31 @@ class _Build:
         store_documentation(self.spark, table.path, described)
         return table.read()
 
-    def _build_layer(self, layer: str, steps: Mapping[str, Callable[[], DataFrame]]) -> list[DataFrame]:
-        """Build a layer's models side by side. The audit log is written even if one of them fails."""
+    def _layer(
+        self, layer: str, steps: Mapping[str, Callable[[], DataFrame]], tests: Callable[..., Sequence[CheckedModel]]
+    ) -> list[DataFrame]:
+        """Build a layer's models side by side, then measure and test them. The audit log is written come what may."""
         try:
-            return run_together(self.spark, [partial(self._build_model, layer, *step) for step in steps.items()])
+            built = run_together(self.spark, [partial(self.run.build, name, step) for name, step in steps.items()])
+            measurements = [partial(self._measure, name, rows) for name, rows in zip(steps, built, strict=True)]
+            failed, *totals = run_together(self.spark, [partial(self._failed, layer, tests(*built)), *measurements])
         finally:
             self.run.save(audit_log(self.spark, self.target))
 
-    def _build_model(self, layer: str, name: str, step: Callable[[], DataFrame]) -> DataFrame:
-        with self.run.building(name) as record:
-            rows = step()
-            control_total = money_sum(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(None)
-            record.rows_affected, amount = rows.agg(F.count("*"), control_total).first()
-        self.summaries[name] = _ModelSummary(name, layer, record.rows_affected, amount=amount)
-        return rows
-
-    def _test_layer(self, layer: str, models: Sequence[CheckedModel]) -> None:
-        results = model_checks.check_models(models, self.target.schema_folder("test_failures"), layer)
-        failed = results.where(~F.col("passed")).collect()
-        for test in failed:
-            self.summaries[test.model].failed_tests += 1
-            self.summaries[test.model].failures += test.failures
+        for name, (row_count, amount) in zip(steps, totals, strict=True):
+            failures = [test.failures for test in failed if test.model == name]
+            self.summaries.append((name, layer, row_count, len(failures), sum(failures), amount))
         if failed and self.stop_on_failure:
             names = sorted(f"{test.model}.{test.column_name} {test.test_name}" for test in failed)
             raise DataQualityError(f"The {layer} layer failed its tests: {', '.join(names)}")
+        return built
+
+    def _measure(self, name: str, rows: DataFrame) -> tuple[int, Decimal | None]:
+        control_total = money_sum(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(None)
+        row_count, amount = rows.agg(F.count("*"), control_total).first()
+        self.run.model_runs[name].rows_affected = row_count
+        return row_count, amount
+
+    def _failed(self, layer: str, models: Sequence[CheckedModel]) -> list[Row]:
+        results = model_checks.check_models(models, self.target.schema_folder("test_failures"), layer)
+        return results.where(~F.col("passed")).collect()

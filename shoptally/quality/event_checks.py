@@ -15,7 +15,7 @@ from shoptally.functions.numbers import ratio
 from shoptally.functions.text import tidy_lower
 from shoptally.functions.times import HOUR, micros, micros_between
 from shoptally.operators.frames import top_per_group, where_filled
-from shoptally.operators.skew import join_skewed
+from shoptally.operators.skew import with_partner
 from shoptally.quality.checks import (
     Check,
     between,
@@ -31,7 +31,6 @@ from shoptally.quality.checks import (
 from shoptally.quality.monitors import FRESHNESS_LIMIT
 from shoptally.quality.report import QualityReport
 from shoptally.sources.payloads import EVENT_COLUMNS
-from shoptally.sources.scratch import materialize
 
 # What is put up with: old events warn, and the other three pass as long as they stay under their limit.
 MAX_EVENT_AGE = timedelta(days=365)
@@ -112,9 +111,9 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """The event ids that are stored more than once. One variant means plain retries; more mean conflicts."""
     # Suspects are found from hashes of the ids alone, so that only their rows are shuffled in full.
     identified = where_filled(events, "event_id").withColumn("id_hash", F.xxhash64("event_id"))
-    suspects = materialize(identified.groupBy("id_hash").count().where(F.col("count") > 1).drop("count"), "suspects")
+    suspects = identified.groupBy("id_hash").count().where(F.col("count") > 1)
     return (
-        join_skewed(identified, suspects, ["id_hash"], "left_semi")
+        with_partner(identified, suspects, "id_hash")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),

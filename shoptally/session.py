@@ -46,6 +46,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session splits a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark steps at the same time and return their results in order.
 

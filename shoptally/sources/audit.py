@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 
@@ -41,27 +40,26 @@ class Run:
     def __init__(self) -> None:
         self.run_id = str(uuid.uuid4())
         self.started_at = utc_now()
-        self.model_runs: list[ModelRun] = []
+        self.model_runs: dict[str, ModelRun] = {}
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """The rows with the load time and the id of this run."""
         return rows.withColumns(dict(zip(AUDIT_COLUMNS, (F.lit(self.started_at), F.lit(self.run_id)), strict=True)))
 
-    @contextmanager
-    def building(self, model_name: str) -> Iterator[ModelRun]:
-        """Time the building of a model and note whether it worked; the caller fills in the row count."""
-        record = ModelRun(self.run_id, model_name, utc_now())
-        self.model_runs.append(record)
+    def build(self, model_name: str, step: Callable[[], DataFrame]) -> DataFrame:
+        """Build a model, noting how long that took and whether it worked. The caller fills in the row count."""
+        record = self.model_runs[model_name] = ModelRun(self.run_id, model_name, utc_now())
         try:
-            yield record
-            record.status = "completed"
+            rows = step()
         except Exception:
             record.status = "failed"
             raise
         finally:
             record.run_completed_at = utc_now()
+        record.status = "completed"
+        return rows
 
     def save(self, audit_log: AppendTable) -> None:
         """Append this run's records to the log, creating it if absent. Saving again updates them."""
-        records = literal_rows(audit_log.spark, map(astuple, self.model_runs), RAW_SCHEMAS["model_runs"])
+        records = literal_rows(audit_log.spark, map(astuple, self.model_runs.values()), RAW_SCHEMAS["model_runs"])
         audit_log.append(records, self.run_id)

@@ -1,7 +1,7 @@
 """Loading delivered order files strictly: a line is either fully readable or set aside.
 
-Spark's CSV reader forgives stray quotes, padded numbers and extra decimals. Orders are money,
-so a line reaches it only after the form of all its fields has been checked.
+Spark's CSV reader forgives stray quotes, padded numbers and extra decimals, and drops some control
+characters. Orders are money, so lines are checked and split by patterns instead.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from shoptally.sources.tables import replace_table
 # Quoted or bare text. The possessive quantifiers keep very long fields off the matcher's stack.
 _TEXT = r'"(?:[^"]++|"")*+"|[^",]*+'
 
+# In a line that is known to be well formed: what a field holds between its quotes, if any, and the comma after it.
+_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
+
 # How a value of each other type must be written.
 _FORMS = {"bigint": r"-?\d+", "date": r"\d{4}-\d{2}-\d{2}", PRICE: r"-?\d{1,8}(?:\.\d{1,2})?"}
 
@@ -39,9 +42,14 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     """The lines after each file's header, empty ones aside, with ``is_malformed`` and the order's fields."""
     schema = StructType.fromDDL(ORDER_FIELDS)
     has_form = matches_whole("line_text", ",".join(_field_pattern(field.dataType) for field in schema))
-    split = F.from_csv("line_text", ", ".join(f"{name} string" for name in schema.names), {"escape": '"'})
+    split = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_CONTENT))
+    unescaped = (
+        F.nullif(F.replace(F.get("_fields", index), F.lit('""'), F.lit('"')), F.lit("")).alias(name)
+        for index, name in enumerate(schema.names)
+    )
     records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    records = with_costly_column(records, "_texts", F.when(has_form, split))
+    records = with_costly_column(records, "_fields", F.when(has_form, split))
+    records = records.withColumn("_texts", F.when(F.isnotnull("_fields"), F.struct(*unescaped)))
 
     # An id can have the right form and still be too large, and a date can name a day that doesn't exist.
     texts, values = F.col("_texts"), F.col("_values")

@@ -12,6 +12,9 @@ from shoptally.sources.filesystem import join_path
 from shoptally.sources.readers import read_raw, stream_raw, table_path
 from shoptally.sources.scratch import scratch_folder
 
+# Copies are cut into files of at most this many rows, so that a large batch is read by many tasks.
+MAX_FILE_ROWS = 100_000
+
 
 def replay_table(
     spark: SparkSession, folder: str, table: str, columns: Sequence[str] = ("*",), batches: int = 3
@@ -34,7 +37,7 @@ def replay_table(
 def deliver(rows: DataFrame, inbox: str, batches: int) -> int:
     """Add the rows to the input folder of a stopped stream; returns how many files make one of ``batches``."""
     path = join_path(inbox, uuid.uuid4().hex)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    rows.write.option("maxRecordsPerFile", min(math.ceil(rows.count() / batches), MAX_FILE_ROWS)).parquet(path)
     return _files_per_batch(rows.sparkSession.read.schema(rows.schema).parquet(path), batches)
 
 

@@ -167,7 +167,8 @@ class KeyedTable(_Table):
 
     An upsert rewrites only the partitions that its keys fall in. Their new content is first
     staged beside the table, so a writer that stops while they are being swapped has lost
-    nothing: the next use of the table finishes the swap.
+    nothing: the next use of the table finishes the swap. This class is therefore for the writing
+    job alone; others read the folder as plain Parquet.
     """
 
     _STAGED = "staged"

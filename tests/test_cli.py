@@ -30,6 +30,8 @@ def test_seeds_become_a_stored_report(spark, shoptally, tmp_path):
     for table, text in SEEDS.items():
         (tmp_path / f"{table}.csv").write_text(text)
     assert shoptally("load-seeds --seed-folder @ --lake-folder @/lake") == 0
+    with pytest.raises(SystemExit, match="--replace"):
+        shoptally("load-seeds --seed-folder @ --lake-folder @/lake")
     assert shoptally("query --name daily_revenue --lake-folder @/lake --output-path @/out") == 0
     report = spark.read.parquet(str(tmp_path / "out" / "daily_revenue"))
     assert rows_of(report, "total_revenue", "revenue_paypal", "revenue_uk", "revenue_usa") == [(80, 80, 80, 0)]

@@ -112,7 +112,11 @@ def test_an_outage_and_a_rush_stand_out_from_the_daily_rhythm(spark):
     random, start, outage, rush = Random(5), utc(2024, 6, 1), 24 * 3 + 14, 24 * 9 + 2
     sizes = [(120 if 8 <= hour % 24 < 20 else 10) + random.randrange(-3, 4) for hour in range(24 * 14)]
     sizes[outage], sizes[rush] = 0, 120
-    rows = [event(0, event_time=start + timedelta(hours=hour)) for hour, size in enumerate(sizes) for _ in range(size)]
+    rows = [
+        event(0, event_time=start + timedelta(hours=hour), session_id=f"{hour}-{number // 4}")
+        for hour, size in enumerate(sizes)
+        for number in range(size)
+    ]
     scored = anomalies.score_hours(
         frame(spark, [*rows, event(1, event_time=None, country=None)], "raw_events"), start, utc(2024, 6, 15)
     )

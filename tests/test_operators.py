@@ -6,13 +6,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptally.config import utc
 from shoptally.operators.absorption import ConvergenceError, success_probabilities
 from shoptally.operators.components import connected_components
 from shoptally.operators.frames import hour_spine
-from shoptally.operators.ordered import with_next
+from shoptally.operators.ordered import with_next, with_rank
 from shoptally.operators.pairs import recurring_pairs
 from shoptally.operators.quantiles import with_quantile_scores
 from shoptally.operators.skew import hot_keys, join_skewed
@@ -54,6 +55,13 @@ def test_joins_that_would_return_copied_rows_are_refused(spark):
         join_skewed(spark.range(1), spark.range(1), ["id"], "full")
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_ranks_run_on_across_slices(spark, nothing_is_small, keys):
+    rows, order = lopsided(spark, 300).dropna(), [(F.col("id") % 7).desc(), F.col("id")]
+    in_one_window = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    assert rows_of(with_rank(rows, keys, order, "rank")) == rows_of(in_one_window)
+
+
 def test_the_next_value_is_found_across_the_slices_of_a_hot_group(spark, nothing_is_small):
     random = Random(1)
     rows = [

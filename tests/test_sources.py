@@ -87,7 +87,8 @@ def test_an_order_load_sets_unreadable_lines_aside_and_replaces_the_last_load(sp
 
 def test_any_text_survives_the_round_trip_through_a_csv_field(spark):
     random = Random(6)
-    texts = ["".join(random.choices('a ,"\\#\t\r\'é', k=random.randrange(1, 7))) for _ in range(500)] + ['x"' * 50_000]
+    alphabet = 'a ,"\\#\t\r\'é\0\uffff\ufeff'
+    texts = ["".join(random.choices(alphabet, k=random.randrange(1, 7))) for _ in range(500)] + ['x"' * 50_000]
     fields = ['"' + text.replace('"', '""') + '"' if {",", '"'} & set(text) else text for text in texts]
     rows = [(number, "day.csv", 2, f",,,{field},{field},,") for number, field in enumerate(fields)]
     orders = parse_order_lines(frame(spark, rows, "order_csv_lines"))
