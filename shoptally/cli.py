@@ -19,7 +19,7 @@ from shoptally.events import hourly
 from shoptally.events.store import event_store, quarantine_table
 from shoptally.plans import ingestion, lake, nightly
 from shoptally.plans.event_path import run_event_path
-from shoptally.quality import event_checks, suites
+from shoptally.quality import event_checks, rules, suites
 from shoptally.quality.report import DataQualityError
 from shoptally.registry import ready_made_queries
 from shoptally.session import build_session
@@ -82,6 +82,15 @@ def refresh_metrics(spark: SparkSession, lake_folder: str, output_path: str, run
     print(f"{days} days and {incremental.refresh_lifetime_values(lifetime, warehouse)} customers refreshed")
 
 
+def extend_revenue(
+    spark: SparkSession, lake_folder: str, output_path: str, run_number: int, lookback_days: int = 0
+) -> None:
+    """Add the days beyond a daily revenue table's latest one, and redo the last --lookback-days before them."""
+    table = incremental.daily_revenue_table(spark, output_path)
+    days = incremental.extend_daily_revenue(table, Warehouse(spark, lake_folder), run_number, lookback_days)
+    print(f"{days} days written")
+
+
 def snapshot_customers(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Merge customer extracts into the history of versions."""
     extracts = readers.read_raw(spark, input_path, "customer_extracts")
@@ -153,6 +162,14 @@ def check_suite(spark: SparkSession, input_path: str, suite_file: str) -> None:
     report.raise_if_failed()
 
 
+def check_rules(spark: SparkSession, lake_folder: str) -> None:
+    """Run the rules of the lake's quality_rules table. One that can't be applied is shown but fails nothing."""
+    tables = {table: readers.read_table(spark, lake_folder, table) for table in rules.RULED_TABLES}
+    report = rules.run_all_rules(readers.read_table(spark, lake_folder, "quality_rules"), tables)
+    report.results.show(report.total, truncate=False)
+    report.raise_if_failed()
+
+
 def stream(
     spark: SparkSession,
     job: StreamName,
@@ -202,6 +219,7 @@ COMMANDS = (
     load_orders,
     build_warehouse,
     refresh_metrics,
+    extend_revenue,
     snapshot_customers,
     aggregate_customers,
     enrich_orders,
@@ -212,6 +230,7 @@ COMMANDS = (
     aggregate_hours,
     check_events,
     check_suite,
+    check_rules,
     stream,
     queries,
     query,
@@ -220,6 +239,8 @@ COMMANDS = (
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand and return the exit status."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shoptally").setLevel(logging.INFO)
     parser = argparse.ArgumentParser(prog="shoptally", description="Commerce analytics jobs on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.measures import traffic_measures
 from shoptally.functions.numbers import zero_if_null
-from shoptally.functions.times import HOUR, micros, seconds_between, shift_time, utc_date, utc_hour
+from shoptally.functions.times import HOUR, in_period, micros, seconds_between, shift_time, utc_date, utc_hour
 from shoptally.operators.frames import hour_spine, where_filled
 from shoptally.sources.tables import KeyedTable, by_year
 
@@ -40,7 +40,7 @@ def with_session_duration(hourly: DataFrame, sessions: DataFrame) -> DataFrame:
 def hourly_traffic(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The traffic of every hour from ``start`` up to but excluding ``end``."""
     hours = hour_spine(events.sparkSession, start, end)
-    return traffic_of_hours(events.where(_in_range("event_time", start, end)), hours)
+    return traffic_of_hours(events.where(in_period("event_time", start, end)), hours)
 
 
 def hourly_metrics(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -49,7 +49,7 @@ def hourly_metrics(events: DataFrame, start: datetime, end: datetime) -> DataFra
         where_filled(events, "session_id", "event_time")
         .groupBy("session_id")
         .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"))
-        .where(_in_range("session_start", start, end))
+        .where(in_period("session_start", start, end))
     )
     return with_session_duration(hourly_traffic(events, start, end), sessions)
 
@@ -61,7 +61,7 @@ def upsert_hours(table: KeyedTable, events: DataFrame, start: datetime, end: dat
 
 def hourly_gaps(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each unbroken stretch of hours in the range that has no event."""
-    busy = events.where(_in_range("event_time", start, end)).select(utc_hour("event_time").alias("hour")).distinct()
+    busy = events.where(in_period("event_time", start, end)).select(utc_hour("event_time").alias("hour")).distinct()
     empty = hour_spine(events.sparkSession, start, end).join(busy, "hour", "left_anti")
     # Neighbouring empty hours are equally far from their rank. The range bounds the unpartitioned window.
     stretch = F.unix_micros("hour") - F.row_number().over(Window.orderBy("hour")) * micros(HOUR)
@@ -75,7 +75,3 @@ def hourly_gaps(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
         )
         .drop("stretch")
     )
-
-
-def _in_range(column: str, start: datetime, end: datetime) -> Column:
-    return (F.col(column) >= start) & (F.col(column) < end)

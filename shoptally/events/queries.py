@@ -64,6 +64,11 @@ def product_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.product_days(_events(spark, data_dir))
 
 
+def product_period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, cart adds, purchases, revenue and conversion per product over the report month."""
+    return rollups.product_period(_events(spark, data_dir), REPORT_MONTH_START, REPORT_MONTH_END)
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with its user, length, size and revenue."""
     return rollups.sessions(_events(spark, data_dir))

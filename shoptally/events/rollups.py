@@ -6,6 +6,8 @@ product costs no more than any other.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shoptally.functions.measures import (
     session_measures,
 )
 from shoptally.functions.numbers import ratio_or_zero
-from shoptally.functions.times import seconds_between, utc_date
+from shoptally.functions.times import in_period, seconds_between, utc_date
 from shoptally.operators.frames import where_filled
 
 
@@ -41,12 +43,12 @@ def sessions(events: DataFrame, *extra: Column) -> DataFrame:
 
 def product_days(events: DataFrame) -> DataFrame:
     """Views, cart adds, purchases, revenue and purchases per view, for each product and day."""
-    return (
-        where_filled(events, "product_id", "event_time")
-        .groupBy("product_id", utc_date("event_time").alias("event_date"))
-        .agg(first_filled("category", event_position()), *product_measures(), purchase_revenue().alias("revenue"))
-        .withColumn("conversion_rate", ratio_or_zero(F.col("purchases"), F.col("views")))
-    )
+    return _product_totals(events, utc_date("event_time").alias("event_date"))
+
+
+def product_period(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The same figures for each product over the whole period from ``start`` up to but excluding ``end``."""
+    return _product_totals(events.where(in_period("event_time", start, end)))
 
 
 def product_interactions(events: DataFrame) -> DataFrame:
@@ -97,3 +99,12 @@ def latest_events(events: DataFrame, limit: int = 10) -> DataFrame:
         "session_id",
         "page_url",
     )
+
+
+def _product_totals(events: DataFrame, *keys: Column) -> DataFrame:
+    return (
+        where_filled(events, "product_id", "event_time")
+        .groupBy("product_id", *keys)
+        .agg(first_filled("category", event_position()), *product_measures(), purchase_revenue().alias("revenue"))
+        .withColumn("conversion_rate", ratio_or_zero(F.col("purchases"), F.col("views")))
+    )

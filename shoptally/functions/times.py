@@ -6,7 +6,7 @@ no zone rules are looked up per row.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def shift_time(instant: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
+def in_period(instant: str, start: datetime, end: datetime) -> Column:
+    """Whether the instant lies from ``start`` up to but excluding ``end``."""
+    return (F.col(instant) >= start) & (F.col(instant) < end)
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The start of the instant's hour."""
     return floor_time(instant, HOUR)

@@ -11,7 +11,7 @@ from shoptally.events.enrichment import device_category
 from shoptally.functions.measures import traffic_measures
 from shoptally.functions.numbers import money_sum, ratio, zero_if_null
 from shoptally.functions.text import matches_whole, tidy_upper
-from shoptally.functions.times import HOUR, hour_of_day, utc_hour
+from shoptally.functions.times import HOUR, hour_of_day, in_period, utc_hour
 from shoptally.sources.scratch import materialize
 
 ALL = "all"
@@ -59,7 +59,7 @@ def _segment_hours(events: DataFrame, start: datetime, end: datetime) -> DataFra
     """
     country = tidy_upper("country")
     counted = (
-        events.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+        events.where(in_period("event_time", start, end))
         .groupBy(
             utc_hour("event_time").alias("hour"),
             F.when(matches_whole(country, "[A-Z]{2}"), country).otherwise("other").alias("country"),

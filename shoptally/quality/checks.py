@@ -37,13 +37,18 @@ class Check:
     """
 
     name: str
-    column: str | None
+    columns: Sequence[str]
     failing: Column
     evaluated: Column
     basis: Basis | None = None
     tolerance: Tolerance | None = None
     severity: str = FAIL
 
+    @property
+    def column_name(self) -> str | None:
+        """The checked columns as results name them; ``None`` for a check of the whole table."""
+        return ",".join(map(str, self.columns)) or None
+
     def named(self, name: str) -> Check:
         """The same check under another name."""
         return replace(self, name=name)
@@ -65,7 +70,7 @@ def holds(name: str, columns: Sequence[str], condition: Column, where: Column |
     """The condition is true on the rows that ``where`` selects; by default, those with all columns filled."""
     if where is None:
         where = all_filled(*columns)
-    return Check(name, ",".join(columns), failing=_one_if(where & ~condition), evaluated=_one_if(where))
+    return Check(name, columns, failing=_one_if(where & ~condition), evaluated=_one_if(where))
 
 
 def not_null(column: str) -> Check:
@@ -108,14 +113,14 @@ def exceeds(column: str, other: str, or_equal: bool = False) -> Check:
 def unique_combination(*columns: str) -> Check:
     """No combination of values occurs twice, null being a value. Counts the combinations that do."""
     repeated = _one_if(F.col("occurrences") > 1)
-    return Check("unique_combination", ",".join(columns), repeated, F.lit(1), lambda table: _tally(table, columns))
+    return Check("unique_combination", columns, repeated, F.lit(1), lambda table: _tally(table, columns))
 
 
 def unique(column: str, count_rows: bool = False) -> Check:
     """No value occurs twice. Counts the values that do or, with ``count_rows``, all their rows."""
     weight = F.col("occurrences") if count_rows else F.lit(1)
     repeated = F.when(F.col("occurrences") > 1, weight).otherwise(0)
-    return Check("unique", column, repeated, weight, lambda table: _tally(where_filled(table, column), [column]))
+    return Check("unique", [column], repeated, weight, lambda table: _tally(where_filled(table, column), [column]))
 
 
 def refers_to(column: str, parent: DataFrame, parent_column: str | None = None, where: Column | None = None) -> Check:
@@ -134,7 +139,7 @@ def refers_to(column: str, parent: DataFrame, parent_column: str | None = None,
         return own.unionByName(known).groupBy(column).agg(*found)
 
     occurrences = F.col("occurrences")
-    return Check("relationships", column, F.when(F.col("has_parent"), 0).otherwise(occurrences), occurrences, values)
+    return Check("relationships", [column], F.when(F.col("has_parent"), 0).otherwise(occurrences), occurrences, values)
 
 
 def columns_exist(*columns: str) -> Check:
@@ -144,20 +149,20 @@ def columns_exist(*columns: str) -> Check:
         found = [(column, column in table.columns) for column in columns]
         return literal_rows(table.sparkSession, found, "name string, is_present boolean")
 
-    return Check("exists", ",".join(map(str, columns)), _one_if(~F.col("is_present")), F.lit(1), presence)
+    return Check("exists", columns, _one_if(~F.col("is_present")), F.lit(1), presence)
 
 
 def row_count_between(fewest: float | None = None, most: float | None = None) -> Check:
     """The number of rows, which is reported as evaluated, lies within inclusive bounds."""
     size = F.col("occurrences")
-    return Check("row_count", None, _one_if(~within(size, fewest, most)), size, lambda table: _tally(table, []))
+    return Check("row_count", [], _one_if(~within(size, fewest, most)), size, lambda table: _tally(table, []))
 
 
 def fresh(column: str, now: datetime, limit: timedelta) -> Check:
     """Some row has a time no longer than ``limit`` before ``now``."""
     is_recent = F.col(column) >= now - limit
     none_recent = _one_if(F.col("occurrences") == 0)
-    return Check("fresh", column, none_recent, F.lit(1), lambda table: _tally(table.where(is_recent), []))
+    return Check("fresh", [column], none_recent, F.lit(1), lambda table: _tally(table.where(is_recent), []))
 
 
 def run_checks(table: DataFrame, checks: Iterable[Check]) -> DataFrame:
@@ -197,7 +202,7 @@ def _outcome(check: Check) -> Column:
 
 
 def _labels(check: Check) -> list[Column]:
-    return [F.lit(check.column).cast("string").alias("column_name"), F.lit(check.name).alias("check_name")]
+    return [F.lit(check.column_name).cast("string").alias("column_name"), F.lit(check.name).alias("check_name")]
 
 
 def _tally(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -63,8 +63,8 @@ def store_checks(now: datetime) -> list[Check]:
         between("event_time", now - MAX_EVENT_AGE).named("old_time").warning_only(),
         fresh("created_at", now, FRESHNESS_LIMIT).named("stale").warning_only(),
         unique("event_id").named("duplicate_ids"),
-        Check("unknown_types", "event_type", each_one, each_one, basis=unknown_event_types),
-        Check("mixed_sessions", "session_id", each_one, each_one, basis=session_user_conflicts).tolerating(
+        Check("unknown_types", ["event_type"], each_one, each_one, basis=unknown_event_types),
+        Check("mixed_sessions", ["session_id"], each_one, each_one, basis=session_user_conflicts).tolerating(
             lambda failing, _: failing < MIXED_SESSIONS
         ),
     ]
@@ -84,7 +84,7 @@ def hourly_checks() -> list[Check]:
         exceeds("total_events", "unique_users", or_equal=True).named("users_within_events"),
         between("total_revenue", 0).named("revenue_not_negative"),
         between("total_revenue", highest=1_000_000).named("revenue_not_high").warning_only(),
-        Check("completeness", "hour", span - busy, span, basis=_busy_span).tolerating(
+        Check("completeness", ["hour"], span - busy, span, basis=_busy_span).tolerating(
             lambda empty, hours: ratio(empty, hours) < EMPTY_HOUR_SHARE
         ),
     ]

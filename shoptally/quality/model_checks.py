@@ -123,7 +123,7 @@ def check_models(models: Sequence[CheckedModel], failures_folder: str, layer: st
     stored = replace_table(offenders, failures_folder, layer)
     declared = literal_rows(
         stored.sparkSession,
-        [(model.name, check.column, check.name, 0) for model in models for check in model.checks],
+        [(model.name, check.column_name, check.name, 0) for model in models for check in model.checks],
         "model string, column_name string, check_name string, failing bigint",
     )
     return (

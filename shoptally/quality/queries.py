@@ -21,9 +21,6 @@ from shoptally.warehouse import metrics, staging
 from shoptally.warehouse.models import Warehouse
 from shoptally.warehouse.queries import daily_revenue_incremental
 
-# The tables that a declared rule may name.
-RULED_TABLES = ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "raw_events")
-
 # When the outdated fact table of ``high_value_without_orders`` was last built.
 OUTDATED_BUILD = utc(2023, 1, 1)
 
@@ -188,7 +185,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ruled_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {table: read_table(spark, data_dir, table) for table in RULED_TABLES}
+    return {table: read_table(spark, data_dir, table) for table in rules.RULED_TABLES}
 
 
 def _failures_folder(spark: SparkSession) -> str:

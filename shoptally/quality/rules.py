@@ -17,16 +17,20 @@ from shoptally.functions.text import anchored
 from shoptally.operators.frames import literal_rows, union_all
 from shoptally.quality import checks
 from shoptally.quality.checks import Check
+from shoptally.quality.report import QualityReport
 
 logger = logging.getLogger(__name__)
 
+# The raw tables that a declared rule may name.
+RULED_TABLES = ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "raw_events")
+
 ROW_RULE_TYPES = ("not_null", "in_set", "matches", "length", "between", "even", "at_least", "greater")
 TABLE_RULE_TYPES = ("exists", "row_count", "unique", "refers")
 
 # Rules become expressions of a query plan. A larger rule table is refused as a mistake.
 MAX_RULES = 10_000
 
-_RESULT_SCHEMA = "rule_id bigint, rule_type string, evaluated bigint, failing bigint, status string"
+_RESULT_SCHEMA = "rule_id bigint, evaluated bigint, failing bigint, status string"
 
 Tables = Mapping[str, DataFrame]
 
@@ -37,34 +41,44 @@ class RuleError(ValueError):
 
 def run_row_rules(rules: DataFrame, tables: Tables) -> DataFrame:
     """For each rule on single rows, how many it ``evaluated`` and found ``failing``. Each table is scanned once."""
-    return _run(rules, ROW_RULE_TYPES, tables, _row_check).drop("rule_type")
+    return _run(rules.sparkSession, _declared(rules, ROW_RULE_TYPES), tables, _row_check)
 
 
 def run_table_rules(rules: DataFrame, tables: Tables) -> DataFrame:
     """For each rule on a whole table, what it ``observed``: the row count, or else the number of offences."""
-    observed = F.when(F.col("rule_type") == "row_count", F.col("evaluated")).otherwise(F.col("failing"))
-    return _run(rules, TABLE_RULE_TYPES, tables, _table_check).select("rule_id", observed.alias("observed"), "status")
+    declared = _declared(rules, TABLE_RULE_TYPES)
+    counts_rows = F.col("rule_id").isin([rule.rule_id for rule in declared if rule.rule_type == "row_count"])
+    observed = F.when(counts_rows, F.col("evaluated")).otherwise(F.col("failing")).alias("observed")
+    return _run(rules.sparkSession, declared, tables, _table_check).select("rule_id", observed, "status")
+
 
+def run_all_rules(rules: DataFrame, tables: Tables) -> QualityReport:
+    """The verdict on the rules of both kinds, each named by its id."""
+    results = run_row_rules(rules, tables).unionByName(run_table_rules(rules, tables), allowMissingColumns=True)
+    return QualityReport.of(results.orderBy("rule_id").withColumn("check_name", F.format_string("rule %d", "rule_id")))
 
-def _run(rules: DataFrame, types: Sequence[str], tables: Tables, as_check: Callable[[Row, Tables], Check]) -> DataFrame:
+
+def _declared(rules: DataFrame, types: Sequence[str]) -> list[Row]:
     declared = rules.where(F.col("rule_type").isin(*types)).take(MAX_RULES + 1)
     if len(declared) > MAX_RULES:
         raise ValueError(f"The rule table has more than {MAX_RULES} rules; run it in parts.")
+    return declared
+
 
+def _run(spark: SparkSession, rules: list[Row], tables: Tables, as_check: Callable[[Row, Tables], Check]) -> DataFrame:
     usable: dict[str, list[Check]] = {}
     unusable = []
-    for rule in declared:
+    for rule in rules:
         try:
-            check = as_check(rule, tables).named(f"{rule.rule_id} {rule.rule_type}")
+            check = as_check(rule, tables).named(str(rule.rule_id))
             usable.setdefault(rule.table_name, []).append(check)
         except RuleError as error:
             logger.warning("Rule %s can't be applied: %s", rule.rule_id, error)
-            unusable.append((rule.rule_id, rule.rule_type, None, None, "error"))
+            unusable.append((rule.rule_id, None, None, "error"))
 
-    name = F.split("check_name", " ")
-    columns = name[0].cast("long").alias("rule_id"), name[1].alias("rule_type"), "evaluated", "failing", "status"
+    columns = F.col("check_name").cast("long").alias("rule_id"), "evaluated", "failing", "status"
     results = [checks.run_checks(tables[table], group).select(*columns) for table, group in usable.items()]
-    return union_all([literal_rows(rules.sparkSession, unusable, _RESULT_SCHEMA), *results])
+    return union_all([literal_rows(spark, unusable, _RESULT_SCHEMA), *results])
 
 
 def _row_check(rule: Row, tables: Tables) -> Check:

@@ -65,5 +65,4 @@ def _as_check(expectation: Mapping) -> Check:
 
 
 def _fitted(check: Check, table: DataFrame) -> Check:
-    needed = check.column.split(",") if check.column else []
-    return check if set(needed) <= set(table.columns) else checks.columns_exist(*needed).named(check.name)
+    return check if set(check.columns) <= set(table.columns) else checks.columns_exist(*check.columns).named(check.name)

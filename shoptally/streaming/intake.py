@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptally.events.validation import accepted_events, refused_payloads, validate_payloads
 from shoptally.operators.frames import where_filled
 from shoptally.sources.tables import AppendTable
-from shoptally.streaming.runner import StreamRunner
+from shoptally.streaming.runner import StreamRunner, append_batch
 
 # The copies of one event id are first thinned out in this many separate groups.
 DEDUPLICATION_LANES = 1024
@@ -23,8 +23,8 @@ def route_payloads(
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            store.append(accepted_events(batch), batch_id)
-            quarantine.append(refused_payloads(batch), batch_id)
+            append_batch(store, accepted_events(batch), batch_id)
+            append_batch(quarantine, refused_payloads(batch), batch_id)
         finally:
             batch.unpersist()
 

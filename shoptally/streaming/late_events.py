@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from shoptally.functions.numbers import money, zero_if_null
 from shoptally.functions.times import HOUR, shift_time, utc_hour
 from shoptally.operators.frames import where_filled
 from shoptally.sources.tables import AppendTable, KeyedTable
-from shoptally.streaming.runner import StreamRunner
+from shoptally.streaming.runner import StreamRunner, append_batch
 
 # How long after its end an hour still takes events.
 GRACE_PERIOD = timedelta(hours=2)
@@ -27,6 +28,7 @@ def close_hours(
     Each row is judged by its own two times, so neither the order of reading nor another row's
     wrong clock can make it late.
     """
+    runner.part("late").require_progress_for(late_events)
     timed = where_filled(events, "event_time").withColumn("hour", utc_hour("event_time"))
     is_late = F.col("created_at") >= shift_time("hour", HOUR + GRACE_PERIOD)
     on_time = (
@@ -40,7 +42,7 @@ def close_hours(
         )
     )
     return (
-        runner.part("late").each_batch(timed.where(is_late), late_events.append),
+        runner.part("late").each_batch(timed.where(is_late), partial(append_batch, late_events)),
         runner.part("on_time").upsert_totals(on_time, hours),
     )
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptally.session import scoped_settings
-from shoptally.sources.filesystem import join_path
-from shoptally.sources.tables import KeyedTable
+from shoptally.sources.filesystem import exists, join_path
+from shoptally.sources.tables import AppendTable, KeyedTable
 
 # The column in which a table that adds batches up notes the last one that a row includes.
 LAST_BATCH = "last_batch"
@@ -33,13 +33,16 @@ _LARGE_STATE = {
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """A job would start from the beginning of its input although its output already includes part of it."""
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Where a streaming job keeps its progress, and how often it runs.
 
     Without ``trigger_seconds`` a query handles the input that it hasn't seen and then ends. With
-    it, the query keeps running. A checkpoint and the tables written under it belong together:
-    batches are numbered per checkpoint, and those numbers make replays harmless.
+    it, the query keeps running.
     """
 
     checkpoint: str
@@ -50,6 +53,11 @@ class StreamRunner:
         """The runner for one of several queries of a job."""
         return replace(self, checkpoint=join_path(self.checkpoint, name), label=self.label and f"{self.label}-{name}")
 
+    def require_progress_for(self, table: KeyedTable | AppendTable) -> None:
+        """Raise ``LostCheckpointError`` if a table that adds batches up exists but the checkpoint is new."""
+        if table.exists() and not exists(table.spark, join_path(self.checkpoint, "offsets")):
+            raise LostCheckpointError(f"{table.path} wasn't written under {self.checkpoint}; choose a new output.")
+
     def each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Pass every micro-batch and its number to ``handle``, which must cope with seeing the last one again."""
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handle), {})
@@ -80,6 +88,12 @@ class StreamRunner:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+def append_batch(table: AppendTable, rows: DataFrame, batch_id: int) -> int:
+    """Append rows from within a batch handler, as a load that only a replay of the same batch replaces."""
+    query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return table.append(rows, f"{query_id}-{batch_id}")
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

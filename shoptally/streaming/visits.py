@@ -36,6 +36,7 @@ def track_visits(
     events: DataFrame, table: KeyedTable, runner: StreamRunner, idle_limit: timedelta = IDLE_LIMIT
 ) -> StreamingQuery:
     """Keep one row per visit, open ones included. The table is the only state; a late event may merge visits."""
+    runner.require_progress_for(table)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         pieces = _pieces(batch, idle_limit).withColumn(LAST_BATCH, F.lit(-1).cast("long"))

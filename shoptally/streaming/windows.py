@@ -30,6 +30,7 @@ def track_windows(events: DataFrame, length: timedelta, table: KeyedTable, runne
     of its users, and the users who are new to a window are added to its stored count. Both kinds are
     combined before the shuffle, and no set of users is ever gathered in one place.
     """
+    runner.require_progress_for(table)
     (window,) = table.keys
     timed = where_filled(events, "event_time").withColumns(
         {window: floor_time("event_time", length), "batch_time": F.current_timestamp()}

@@ -13,6 +13,18 @@ from shoptally.config import DEFAULT_RULES, REPORT_DATE, BusinessRules
 from shoptally.sources.readers import read_table
 from shoptally.warehouse import intermediate, marts, metrics, staging
 
+MODEL_NAMES = (
+    "stg_customers",
+    "stg_orders",
+    "stg_products",
+    "int_customer_orders",
+    "int_order_items",
+    "dim_customers",
+    "fct_orders",
+    "daily_revenue",
+    "customer_lifetime_value",
+)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -28,6 +40,11 @@ class Warehouse:
     rules: BusinessRules = DEFAULT_RULES
     loaded_before: datetime | None = None
 
+    def create_views(self) -> None:
+        """Make every model a temporary view of its name, for ``spark.sql``."""
+        for name in MODEL_NAMES:
+            getattr(self, name).createOrReplaceTempView(name)
+
     @cached_property
     def raw_customers(self) -> DataFrame:
         return read_table(self.spark, self.folder, "raw_customers")

@@ -6,7 +6,7 @@ import pytest
 
 from shoptally import cli
 from shoptally.quality.suites import STORED_EVENT_SUITE
-from tests.rows import add_file, event, order, payload
+from tests.rows import add_file, customer, event, order, payload, write_lake
 from tests.support import rows_of, values_of
 
 # Seed files about a customer who is made up for the test.
@@ -57,6 +57,24 @@ def test_times_without_a_zone_are_utc(spark, shoptally, tmp_path):
     assert values_of(spark.read.parquet(str(tmp_path / "hours")), "total_events") == [1]
 
 
+@pytest.mark.parametrize(
+    ("line", "status", "printed"),
+    [
+        ("extend-revenue --lake-folder @ --output-path @/out --run-number 1 --lookback-days 3", 0, "1 days written"),
+        ("refresh-metrics --lake-folder @ --output-path @/out --run-date 2024-07-01 --run-number 1", 0, "2 customers"),
+        ("snapshot-customers --input-path @/customer_extracts.parquet --output-path @/out", 0, "0 versions"),
+        ("build-warehouse --lake-folder @ --output-path @/out --run-time 2024-08-01T02:00", 1, ""),
+        ("check-rules --lake-folder @", 1, "rule 7"),
+    ],
+    ids=lambda value: str(value).partition(" ")[0],
+)
+def test_jobs_report_what_they_did(shoptally, tmp_path, capsys, line, status, printed):
+    rule = {"rule_id": 7, "table_name": "raw_orders", "rule_type": "even", "column_names": ["order_id"]}
+    write_lake(tmp_path, raw_customers=[customer(1)], raw_orders=[order(1), order(2, 2)], quality_rules=[rule])
+    assert shoptally(line) == status
+    assert printed in capsys.readouterr().out
+
+
 def test_a_stream_is_chosen_by_name(spark, shoptally, tmp_path):
     add_file(tmp_path, "raw_orders", [order(1)])
     assert shoptally("stream --job revenue --lake-folder @ --checkpoint-path @/progress --output-path @/out") == 0

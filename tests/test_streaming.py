@@ -10,7 +10,7 @@ from shoptally.sources.readers import stream_raw
 from shoptally.sources.replay import replay_table
 from shoptally.sources.tables import AppendTable, KeyedTable
 from shoptally.streaming import jobs
-from shoptally.streaming.runner import StreamRunner, await_all
+from shoptally.streaming.runner import LostCheckpointError, StreamRunner, await_all
 from tests.rows import NOON, add_file, event, event_id, minutes, order, payload, purchase
 from tests.support import crashing, rows_of, values_of
 
@@ -19,11 +19,11 @@ from tests.support import crashing, rows_of, values_of
 def run(spark, tmp_path):
     """Deliver some more batches and run a job from its checkpoint."""
 
-    def deliver_and_run(job, table, batches, *arguments):
+    def deliver_and_run(job, table, batches, *arguments, checkpoint="checkpoint"):
         for batch in batches:
             add_file(tmp_path, table, batch)
         stream = stream_raw(spark, str(tmp_path / f"{table}.parquet"), table, files_per_batch=1)
-        return job(stream, str(tmp_path / "out"), StreamRunner(str(tmp_path / "checkpoint")), *arguments)
+        return job(stream, str(tmp_path / "out"), StreamRunner(str(tmp_path / checkpoint)), *arguments)
 
     return deliver_and_run
 
@@ -83,6 +83,18 @@ def test_a_crash_between_the_two_sinks_leaves_every_payload_in_exactly_one(run):
     ]
 
 
+def test_streams_that_share_a_store_keep_each_others_batches(run):
+    run(jobs.validate, "event_payloads", [[payload(1)]], PRODUCTION)
+    stored = run(jobs.validate, "event_payloads", [], PRODUCTION, checkpoint="other")
+    assert rows_of(stored, "sink", "payloads") == [("store", 2)]
+
+
+def test_a_lost_checkpoint_is_refused_instead_of_counting_everything_again(run):
+    run(jobs.session_visits, "raw_events", [[event(1)]])
+    with pytest.raises(LostCheckpointError):
+        run(jobs.session_visits, "raw_events", [], checkpoint="new")
+
+
 def test_a_replayed_batch_of_orders_is_not_added_twice(run):
     with crashing(KeyedTable, "upsert", on_call=2, afterwards=True):
         run(jobs.daily_revenue, "raw_orders", [[order(1)], [order(2, order_total=50)]])

@@ -64,6 +64,12 @@ def test_a_repeated_order_counts_once_but_adds_its_money_twice(warehouse_of):
     assert rows_of(summary, *columns) == [(2, 240, 80.0, 0.5, "bitcoin, credit_card")]
 
 
+def test_the_models_can_be_queried_in_sql(spark, warehouse_of):
+    warehouse_of(raw_customers=[customer(1)], raw_orders=[order(1), order(2)]).create_views()
+    statement = "SELECT full_name, sum(order_total) FROM fct_orders JOIN dim_customers USING (customer_key) GROUP BY 1"
+    assert rows_of(spark.sql(statement)) == [("Ada Moss", 200)]
+
+
 def june(day: int, loaded: int, customer_id: int = 1) -> dict:
     return order(day * 100 + loaded, customer_id, order_date=date(2024, 6, day), loaded_at=utc(2024, 6, loaded))
 
