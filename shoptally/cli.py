@@ -66,7 +66,7 @@ def build_warehouse(
     """Build and test the warehouse. --keep-going only reports failing tests; --register catalogs the marts."""
     destination = publishing.Target(target, output_path)
     result = nightly.run_nightly_build(spark, lake_folder, destination, run_time, stop_on_failure=not keep_going)
-    result.models.show()
+    result.models.show(truncate=False)
     result.reconciliation.results.show(truncate=False)
     if register:
         for mart in (documentation.DIM_CUSTOMERS, documentation.FCT_ORDERS):
@@ -192,6 +192,9 @@ def stream(
         "carts": ("raw_events", jobs.cart_conversions),
         "alerts": ("event_payloads", jobs.quality_alerts),
     }[job]
+    if not continuous and not readers.read_table(spark, lake_folder, table).inputFiles():
+        print(f"{table} has no files yet")
+        return
     source = readers.stream_raw(spark, readers.table_path(lake_folder, table), table, environment.files_per_batch)
     runner = StreamRunner(checkpoint_path, environment.trigger_seconds if continuous else None, label=job)
     run(source, output_path, runner).show(SHOWN_ROWS)

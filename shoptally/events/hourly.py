@@ -21,12 +21,17 @@ def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["hour"], by_year(utc_date("hour")))
 
 
-def traffic_of_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
-    """Events, users, views, purchases and revenue for each row of ``hours``, with zeros for empty ones."""
+def traffic_per_hour(events: DataFrame) -> DataFrame:
+    """Events, users, views, purchases and revenue of each hour that has events."""
     counted = events.groupBy(utc_hour("event_time").alias("hour")).agg(
         *traffic_measures(), F.count_distinct("user_id").alias("unique_users")
     )
-    return hours.join(counted, "hour", "left").select("hour", *zero_if_null(*TRAFFIC_COLUMNS))
+    return counted.select("hour", *TRAFFIC_COLUMNS)
+
+
+def traffic_of_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
+    """The traffic for each row of ``hours``, with zeros for empty ones."""
+    return hours.join(traffic_per_hour(events), "hour", "left").select("hour", *zero_if_null(*TRAFFIC_COLUMNS))
 
 
 def with_session_duration(hourly: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.operators.frames import literal_rows
+from shoptally.operators.frames import literal_rows, where_filled
 from shoptally.session import shuffle_partitions
 from shoptally.sources.scratch import materialize
 
@@ -88,6 +88,21 @@ def join_skewed(
     return dealt.drop(_KEY_HASH, _LANES).join(copied.drop(_KEY_HASH, _LANES), [*keys, _LANE], how).drop(_LANE)
 
 
+def join_many(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left ``join_skewed`` on a ``bigint`` key that may dominate ``others`` as well.
+
+    A key that crowds ``others`` certainly has partners there, so for it the two sides can change places.
+    """
+    others = where_filled(others, key)
+    crowded = hot_keys(others, [key])
+    if not crowded:
+        return join_skewed(rows, others, [key], how)
+    # No two bigints have the same hash, so this picks out exactly the crowded keys.
+    is_crowded = F.isnotnull(key) & F.xxhash64(key).isin(list(crowded))
+    ordinary = join_skewed(rows.where(~is_crowded), others.where(~is_crowded), [key], how)
+    return ordinary.unionByName(join_skewed(others.where(is_crowded), rows.where(is_crowded), [key], hot=crowded))
+
+
 def with_partner(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may have hot keys."""
     return join_skewed(rows, _distinct_keys(others, key), [key], "left_semi")

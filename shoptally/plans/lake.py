@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.config import DEFAULT_RULES, BusinessRules
-from shoptally.events.hourly import hourly_table
+from shoptally.events.hourly import hourly_table, traffic_per_hour
 from shoptally.functions.times import HOUR
 from shoptally.plans.supervision import Job, Retries, run_measured
 from shoptally.sources.filesystem import join_path
@@ -68,6 +68,9 @@ def process_new_events(
     hours = hourly_table(spark, output_path)
     runner = StreamRunner(checkpoint_path, label=f"hourly-events-{run_date}")
     await_all(track_windows(stream_raw(spark, input_path, "raw_events", files_per_batch), HOUR, hours, runner))
+    if not hours.exists():
+        # No file has arrived yet.
+        return traffic_per_hour(read_raw(spark, input_path, "raw_events").limit(0))
     return hours.read().drop(LAST_BATCH)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.sources.filesystem import join_path
+from shoptally.sources.filesystem import exists, join_path
 from shoptally.sources.schemas import ORDER_FIELDS, RAW_SCHEMAS
 
 
@@ -26,6 +26,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def stream_raw(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream with the named table's schema."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no input at {path}.")
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -158,9 +158,9 @@ def enriched_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
 def _price_inferred_items(orders: DataFrame, products: DataFrame, how: str) -> DataFrame:
     subtotal = F.col("order_subtotal")
     product_id = band(subtotal, PRODUCT_BY_SUBTOTAL, SMALL_ORDER_PRODUCT).cast("long")
-    quantity = F.when(subtotal >= SINGLE_ITEM_SUBTOTAL, 1).otherwise(
-        F.bround(subtotal / SUBTOTAL_PER_ITEM).cast("int") + 1
-    )
+    # Halves go to the even number. They are exact as doubles, which divide much faster than decimals.
+    steps = F.rint(subtotal.cast("double") / SUBTOTAL_PER_ITEM).cast("int")
+    quantity = F.when(subtotal >= SINGLE_ITEM_SUBTOTAL, 1).otherwise(steps + 1)
     items = orders.withColumns({"product_id": F.when(F.col("is_completed"), product_id), "quantity": quantity})
 
     inferable = [SMALL_ORDER_PRODUCT, *(product for _, product in PRODUCT_BY_SUBTOTAL)]

@@ -9,7 +9,7 @@ from shoptally.config import DEFAULT_RULES, BusinessRules
 from shoptally.functions.numbers import money_sum, ratio_or_zero, zero_if_null
 from shoptally.functions.text import surrogate_key
 from shoptally.functions.times import day_of_week
-from shoptally.operators.skew import hot_keys, join_skewed
+from shoptally.operators.skew import hot_keys, join_many, join_skewed
 from shoptally.warehouse.intermediate import LINE_AMOUNTS
 
 
@@ -51,7 +51,7 @@ def attributed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     attributes = customers.select(
         "customer_id", surrogate_key("customer_id").alias("customer_key"), "customer_segment", "country_code"
     )
-    return join_skewed(orders, attributes, ["customer_id"], "left")
+    return join_many(orders, attributes, "customer_id", "left")
 
 
 def order_facts(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:

@@ -75,6 +75,21 @@ def test_a_lake_job_replaces_only_its_own_date(spark, tidy_lake, tmp_path):
     assert rows_of(stored, "run_date", "total_orders") == [(earlier, 10), (later, 11)]
 
 
+def test_the_event_processor_waits_for_input_and_then_handles_each_file_once(spark, tmp_path):
+    inbox = tmp_path / "raw_events.parquet"
+
+    def run() -> list[tuple]:
+        paths = str(inbox), str(tmp_path / "checkpoint"), str(tmp_path / "hours")
+        return rows_of(lake.process_new_events(spark, *paths, NOON.date()), "hour", "total_events", "unique_users")
+
+    with pytest.raises(FileNotFoundError, match="no input"):
+        run()
+    inbox.mkdir()
+    assert run() == []
+    add_file(tmp_path, "raw_events", [event(1), event(2)])
+    assert run() == run() == [(NOON, 2, 1)]
+
+
 def flaky_job(spark, name: str, failures: int) -> Job:
     outages = iter(range(failures))
 

@@ -16,7 +16,7 @@ from shoptally.operators.frames import hour_spine
 from shoptally.operators.ordered import with_next, with_rank
 from shoptally.operators.pairs import recurring_pairs
 from shoptally.operators.quantiles import with_quantile_scores
-from shoptally.operators.skew import hot_keys, join_skewed
+from shoptally.operators.skew import hot_keys, join_many, join_skewed
 from shoptally.session import scoped_settings
 from tests.rows import frame
 from tests.support import rows_of, values_of
@@ -37,6 +37,14 @@ def test_a_skewed_join_equals_the_plain_one(spark, nothing_is_small, how):
     assert rows_of(join_skewed(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_with_hot_keys_on_both_sides_equals_the_plain_one(spark, nothing_is_small, how):
+    rows = lopsided(spark, 100)
+    keys = [0, 3, 999, None] * 20 + list(range(5, 50))
+    others = frame(spark, [(key, number) for number, key in enumerate(keys)], "key bigint, number int")
+    assert rows_of(join_many(rows, others, "key", how)) == rows_of(rows.join(others, "key", how))
+
+
 def test_a_skewed_join_spreads_the_hot_key(spark, nothing_is_small):
     rows = lopsided(spark, 8000)
     lookup = rows.groupBy("key").count()
