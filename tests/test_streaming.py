@@ -9,8 +9,9 @@ from shoptally.config import PRODUCTION
 from shoptally.sources.readers import stream_raw
 from shoptally.sources.replay import replay_table
 from shoptally.sources.tables import AppendTable, KeyedTable
-from shoptally.streaming import jobs
+from shoptally.streaming import jobs, queries
 from shoptally.streaming.runner import LostCheckpointError, StreamRunner, await_all
+from tests.odd_rows import odd_tables
 from tests.rows import NOON, add_file, event, event_id, minutes, order, payload, purchase
 from tests.support import crashing, rows_of, values_of
 
@@ -66,6 +67,13 @@ def test_seen_ids_are_remembered_across_restarts(run):
     ]
 
 
+def test_one_unchanged_copy_of_every_id_survives_among_odd_rows(spark, odd_lake):
+    result = queries.stream_dedupe_events(spark, odd_lake)
+    copies = {tuple(row[name] for name in result.columns) for row in odd_tables()["raw_events"]}
+    assert set(rows_of(result)) <= copies
+    assert values_of(result, "event_id") == sorted({copy[0] for copy in copies} - {None})
+
+
 def test_a_purchase_is_paired_with_a_cart_add_that_arrives_after_a_restart(run):
     purchases = [purchase(number, event_time=minutes(offset)) for number, offset in enumerate([9, 10, 40, 40.01])]
     assert run(jobs.cart_conversions, "raw_events", [purchases]).count() == 0
