@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptally.session import scoped_settings
+from shoptally.session import is_local, scoped_settings, shuffle_partitions
 from shoptally.sources.filesystem import exists, join_path
 from shoptally.sources.tables import AppendTable, KeyedTable
 
@@ -65,7 +65,7 @@ class StreamRunner:
     def each_update(self, totals: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Like ``each_batch``, for the changed rows of a streaming aggregate with any number of keys."""
         writer = totals.writeStream.outputMode("update").foreachBatch(handle)
-        return self._start(totals.sparkSession, writer, _LARGE_STATE)
+        return self._start(totals.sparkSession, writer, _large_state(totals.sparkSession))
 
     def upsert_totals(self, totals: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep a streaming aggregate by day or hour in a table, writing only the rows that a batch changed."""
@@ -74,7 +74,8 @@ class StreamRunner:
 
     def append_files(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Append a stream, which may have large state, to a Parquet folder exactly once."""
-        return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), _LARGE_STATE)
+        writer = stream.writeStream.format("parquet").option("path", path)
+        return self._start(stream.sparkSession, writer, _large_state(stream.sparkSession))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
         if self.trigger_seconds is None:
@@ -103,3 +104,11 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _large_state(spark: SparkSession) -> dict[str, str]:
+    """Every batch commits a store per partition, so a single machine gets no more of them than it has cores."""
+    partitions = shuffle_partitions(spark)
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    return {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}
