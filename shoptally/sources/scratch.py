@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.session import is_local
-from shoptally.sources.filesystem import join_path, make_temporary_folder
+from shoptally.session import is_local, scoped_settings
+from shoptally.sources.filesystem import join_path, make_temporary_folder, temporary_folder
+
+# Computes a frame once and returns a frame that reads the stored rows.
+Store = Callable[[DataFrame], DataFrame]
+
+# Shuffle files are of no use once their result is stored, but would stay until a garbage collection.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -21,18 +29,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, outlives any executor, and tells the optimizer the real size.
     Later passes read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = join_path(scratch_folder(spark, label), "rows")
+    return _stored(rows, join_path(scratch_folder(rows.sparkSession, label), "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Gives a function like ``materialize`` whose tables, and their shuffle files, don't outlast the block.
+
+    A result that is built from them must be materialized before the block ends.
+    """
+    with temporary_folder(spark, _shared_folder(spark), label) as folder, scoped_settings(spark, _DISCARD_SHUFFLES):
+        yield lambda rows: _stored(rows, join_path(folder, uuid.uuid4().hex))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptally-"))
-    return context.getCheckpointDir()
+    return f"file:{spark._jvm.System.getProperty('java.io.tmpdir')}"
