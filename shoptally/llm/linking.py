@@ -25,7 +25,11 @@ from shoptally.sources.scratch import Store
 # Given some rows, returns a function that tells which pairs of their positions are linked.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# So many links take 16 MB.
+LINKS_PER_TASK = 1 << 20
+
 _PAIRS_AT_ONCE = 1 << 13
+_LINK = "node long, component long"
 
 
 def link_within_groups(members: DataFrame, test: PairTest, lane_size: int, store: Store) -> DataFrame:
@@ -38,18 +42,40 @@ def link_within_groups(members: DataFrame, test: PairTest, lane_size: int, store
     dealt = members.withColumn("deal", each_below(F.least(lanes, F.lit(2))))
     lane = F.col("deal") * lanes + F.pmod(F.xxhash64("group", "node", "deal"), lanes)
     in_lanes = dealt.withColumns({"lane": lane, "other_lane": lane, "component": F.col("node")}).drop("deal")
-    found = connected_components(store(_spanning_links(in_lanes, test)), "high", "low")
+    found = components_of(store(_spanning_links(in_lanes, test)), store)
 
     large = join_skewed(members.where(F.col("size") > lane_size), found, ["node"], "left", hot={})
     large = store(large.withColumn("component", F.coalesce("component", "node")))
     divided = store(_divided_groups(large, lane_size))
     if divided.isEmpty():
         return found
-    merges = connected_components(store(_spanning_links(_in_tiles(large, divided), test)), "high", "low")
+    merges = components_of(store(_spanning_links(_in_tiles(large, divided), test)), store)
     renamed = join_skewed(found, merges.toDF("component", "merged"), ["component"], "left")
     return store(renamed.select("node", F.coalesce("merged", "component").alias("component")).unionByName(merges))
 
 
+def components_of(links: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` that the stored links connect with a lower one, with the lowest as its ``component``.
+
+    Star contraction copes with any number of links but takes many shuffles. If a count shows that
+    they fit in one task, a union-find there gives the same rows.
+    """
+    if links.count() > LINKS_PER_TASK:
+        return connected_components(links, *links.columns)
+    return store(links.coalesce(1).mapInArrow(_contract, _LINK))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *([end.to_numpy() for end in batch.columns] for batch in batches)])
+    names, codes = np.unique(ends, return_inverse=True)
+    yield _links_to_roots(names, lowest_connected(len(names), *codes.reshape(ends.shape)))
+
+
+def _links_to_roots(names: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    joined = roots != np.arange(len(names))
+    return pa.record_batch({"node": names[joined], "component": names[roots[joined]]})
+
+
 def _divided_groups(members: DataFrame, lane_size: int) -> DataFrame:
     """The groups with several components: the ``main`` one, and the lanes that its members and the others need."""
     groups = members.groupBy("group", "component").count().groupBy("group")
@@ -76,7 +102,7 @@ def _in_tiles(members: DataFrame, divided: DataFrame) -> DataFrame:
 def _spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
     tile = {"low_lane": F.least("lane", "other_lane"), "high_lane": F.greatest("lane", "other_lane")}
     tiles = members.withColumns(tile).drop("size", "other_lane")
-    return map_groups(tiles, ["group", *tile], partial(_link_tiles, test=test), "high long, low long")
+    return map_groups(tiles, ["group", *tile], partial(_link_tiles, test=test), _LINK)
 
 
 def _link_tiles(rows: pa.RecordBatch, tiles: np.ndarray, test: PairTest) -> Iterator[pa.RecordBatch]:
@@ -91,8 +117,7 @@ def _link_tiles(rows: pa.RecordBatch, tiles: np.ndarray, test: PairTest) -> Iter
         left, right = left[is_open], right[is_open]
         if (linked := are_linked(left, right)).any():
             roots = lowest_connected(len(names), roots[codes[left[linked]]], roots[codes[right[linked]]])[roots]
-    joined = roots != np.arange(len(names))
-    yield pa.record_batch({"high": names[joined], "low": names[roots[joined]]})
+    yield _links_to_roots(names, roots)
 
 
 def _lanes(members: Column, lane_size: int) -> Column:
