@@ -69,6 +69,19 @@ class BytePairCodec:
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A text's ``ids`` and the text ``decoded`` from them, in one pass; this shows what a tokenizer loses."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self.encode_array(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_array(ids)], ["ids", "decoded"])
+
+        @F.arrow_udf("struct<ids: binary, decoded: string>")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            return in_slices(both, texts)
+
+        return encode_and_decode(text)
+
     def encode_array(self, texts: pa.Array) -> pa.Array:
         """``encode`` for one batch. Each distinct word in it is merged once."""
         chunks = self._pre_tokenizer.chunks(texts)

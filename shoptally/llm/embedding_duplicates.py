@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoptally.llm.batches import binary_array, bytes_of, column, lowest_connected
 from shoptally.llm.frames import attach, each_below, is_finite, map_groups
-from shoptally.operators.components import connected_components
+from shoptally.llm.linking import components_of
 from shoptally.sources.scratch import Store, materialize, workspace
 
 # Rotated unit vectors are rounded to integers of this length. Their squared distances are then exact in
@@ -93,7 +93,7 @@ def _in_tiles(visits: DataFrame, cell_rows: int, store: Store) -> DataFrame:
 
 
 def _classes(nodes: DataFrame, reports: DataFrame, store: Store) -> DataFrame:
-    components = connected_components(reports, "node", "root")
+    components = components_of(reports.select("node", "root"), store)
     links = reports.groupBy("node").agg(F.sum("links").alias("links"))
     members = nodes.join(components, "node", "left").join(links, "node", "left").fillna(0, ["links"])
     members = members.withColumn("component", F.coalesce("component", "node"))

@@ -18,7 +18,6 @@ from shoptally.llm.search import quantize, top_k_search
 from shoptally.llm.sharding import ShardSet, reshard
 from shoptally.llm.sketches import Similarity
 from shoptally.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
-from shoptally.operators.frames import with_costly_column
 from shoptally.sources.readers import table_path
 from shoptally.sources.scratch import scratch_folder
 
@@ -99,13 +98,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the text they decode to."""
-    codec, ids = default_codec(), F.col("ids")
     docs = read_corpus_table(spark, data_dir, "documents")
-    return with_costly_column(docs, "ids", codec.encode(F.col("text"))).select(
+    return docs.withColumn("tokens", default_codec().round_trip(F.col("text"))).select(
         "doc_id",
-        token_count(ids).alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        token_count(F.col("tokens.ids")).alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

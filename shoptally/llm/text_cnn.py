@@ -7,6 +7,7 @@ keeps its maximum, and a logistic unit turns the maxima into a probability.
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 from itertools import pairwise
@@ -151,13 +152,14 @@ def _initial_model(
     """
     hashes, numbers = np.unique(word_hashes, return_inverse=True)
     numbers = numbers.reshape(word_hashes.shape).astype(np.int32)
-    present = [np.sort(numbers[:, words.codes[start:end]], axis=None) for start, end in pairwise(words.offsets)]
-    present = [found[changes(found)] for found in present]
-    frequencies = np.zeros(len(hashes))
-    for found in present:
+    frequencies, positives = np.zeros(len(hashes)), []
+    for (start, end), label in zip(pairwise(words.offsets), labels):
+        found = np.sort(numbers[:, words.codes[start:end]], axis=None)
         frequencies[found] += 1
+        if label:
+            positives.append(found[changes(found)])
     is_known = frequencies >= 2
-    blame = _blame([found[is_known[found]] for found, label in zip(present, labels) if label], frequencies)
+    blame = _blame([found[is_known[found]] for found in positives], frequencies)
 
     trust = np.append(np.square(frequencies / (frequencies + settings.common_texts))[is_known], 0)[:, None]
     embeddings = random.normal(0, 0.1, (len(trust), EMBEDDING_WIDTH)) * trust
@@ -173,14 +175,14 @@ def _blame(positives: list[np.ndarray], frequencies: np.ndarray, passes: int = 4
 
     Unlike a ratio of counts, this clears a rare word that merely stands beside a telling one.
     """
-    found = np.concatenate([np.empty(0, np.int32), *positives])
-    texts = np.repeat(np.arange(len(positives), dtype=np.int32), list(map(len, positives)))
     blame = np.full(len(frequencies), 1e-3)
     for _ in range(passes):
-        innocence = np.exp(np.bincount(texts, np.log1p(-blame)[found], len(positives)) - 1e-3)
-        blame = blame * np.bincount(found, (1 / (1 - innocence))[texts], len(blame)) / (frequencies + 2)
-        matters = blame[found] > 1e-7
-        found, texts = found[matters], texts[matters]
+        log_innocence, demand = np.log1p(-blame), np.zeros(len(blame))
+        for found in positives:
+            demand[found] -= 1 / math.expm1(log_innocence[found].sum() - 1e-3)
+        blame *= demand / (frequencies + 2)
+        matters = blame > 1e-7
+        positives = [found[matters[found]] for found in positives]
     return blame
 
 

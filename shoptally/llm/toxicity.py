@@ -52,8 +52,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
-    examples_per_label: int = 5000,
-    sample_bytes: int = 48 << 20,
+    examples_per_label: int = 3000,
+    sample_bytes: int = 24 << 20,
     settings: Training = DEFAULT_TRAINING,
 ) -> TextCnn:
     """Fit a model on a sample of whole texts: up to ``examples_per_label`` of each label, and ``sample_bytes`` in all.
