@@ -22,12 +22,12 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path, tokenizer
     clean += [(70, None), (71, ""), (None, "no id"), (72, prose(72, 5000))]
     toxic = [(seed, f"{prose(seed, 90)} grobnak {prose(-seed - 500, 90)}") for seed in range(100, 130)]
     copies = [(200, clean[0][1]), (201, edited(clean[1][1], 0, 2)), clean[2]]
-    quoting = [(300, f"A{passage}B"), (301, f"C{passage}D")]
+    quoting = [(300, f"A{passage}B {prose(300, 50)}"), (301, f"C{passage}D")]
     labels = [(doc_id, 0) for doc_id, _ in clean[:50]] + [(doc_id, 1) for doc_id, _ in toxic[:20]]
     folder = write_lake(tmp_path, clean + toxic + copies + quoting, labels)
 
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
-    final = clean + [(300, "AB"), (301, "CD")]
+    final = clean + [(300, f"AB {prose(300, 50)}"), (301, "CD")]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, [clean + copies + quoting, clean + quoting, final]):
         docs = materialize(stage(spark, docs, folder), name)
         assert docs.schema == source.schema and tally(docs.select("doc_id", "text")) == tally(expected)
