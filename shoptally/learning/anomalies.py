@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from shoptally.events.enrichment import device_category
 from shoptally.functions.measures import traffic_measures
 from shoptally.functions.numbers import money_sum, ratio, zero_if_null
 from shoptally.functions.text import matches_whole, tidy_upper
-from shoptally.functions.times import HOUR, hour_of_day, in_period, utc_hour
+from shoptally.functions.times import HOUR, hour_of_day, utc_date, utc_hour
+from shoptally.operators.frames import where_filled, with_short_gaps_filled
 from shoptally.sources.scratch import materialize
 
 ALL = "all"
@@ -19,14 +20,17 @@ ALL = "all"
 # An hour is unusual from this many of its segment's typical deviations.
 SCORE_LIMIT = 4.0
 
+# A silence up to this long is an outage. A longer one separates stretches of activity, or stray clock readings.
+LONGEST_OUTAGE = timedelta(days=2)
+
 _SEGMENT = ("country", "device")
 
 # This share of normally distributed values lies within this many standard deviations.
 _USUAL_SHARE, _USUAL_DEVIATIONS = 0.9, 1.645
 
 
-def score_hours(events: DataFrame, start: datetime, end: datetime, limit: float = SCORE_LIMIT) -> DataFrame:
-    """Every hour of the range for each country and device, and for the whole site (``all``), with its scores.
+def score_hours(events: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame:
+    """Every hour with events or in an outage, scored per country and device and for the whole site (``all``).
 
     Normal is the segment's median at that hour of the day. A score is the distance from normal in units of
     the segment's usual distance, measured on square roots so that busy and quiet times weigh alike; negative
@@ -35,7 +39,7 @@ def score_hours(events: DataFrame, start: datetime, end: datetime, limit: float
     segment = Window.partitionBy(*_SEGMENT)
     one_session = F.median(ratio(F.col("total_events"), F.col("sessions"))).over(segment)
     one_purchase = F.percentile(ratio(F.abs("total_revenue"), F.col("purchases")), _USUAL_SHARE).over(segment)
-    hours = _segment_hours(events, start, end)
+    hours = _segment_hours(events)
     hours = _with_score(hours, "total_events", "expected_events", "traffic_score", least_change=one_session)
     hours = _with_score(hours, "total_revenue", "expected_revenue", "revenue_score", least_change=one_purchase)
     return hours.select(
@@ -51,15 +55,15 @@ def score_hours(events: DataFrame, start: datetime, end: datetime, limit: float
     )
 
 
-def _segment_hours(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Totals for every segment and hour, silent hours included.
+def _segment_hours(events: DataFrame) -> DataFrame:
+    """Totals for every segment and hour, with zeros for its silent hours in the months in which it has events.
 
     Unreadable countries and devices are pooled as ``other``, which bounds the number of segments.
-    The range of hours bounds each segment's rows, and with them every window.
+    The calendar bounds each segment's rows, and with them every window.
     """
     country = tidy_upper("country")
     counted = (
-        events.where(in_period("event_time", start, end))
+        where_filled(events, "event_time")
         .groupBy(
             utc_hour("event_time").alias("hour"),
             F.when(matches_whole(country, "[A-Z]{2}"), country).otherwise("other").alias("country"),
@@ -73,8 +77,11 @@ def _segment_hours(events: DataFrame, start: datetime, end: datetime) -> DataFra
         )
     )
     counted = materialize(counted.fillna(ALL, list(_SEGMENT)), "segment_hours")
-    every_hour = F.explode(F.sequence(F.lit(start), F.lit(end - HOUR), F.expr("INTERVAL 1 HOUR")))
-    grid = counted.select(*_SEGMENT).distinct().withColumn("hour", every_hour)
+    numbered = counted.select((F.unix_seconds("hour") / HOUR.seconds).cast("long").alias("number"))
+    watched = with_short_gaps_filled(numbered, "number", LONGEST_OUTAGE // HOUR)
+    watched = watched.select(F.timestamp_seconds(F.col("number") * HOUR.seconds).alias("hour"))
+    month = F.trunc(utc_date("hour"), "month").alias("month")
+    grid = counted.select(*_SEGMENT, month).distinct().join(watched.select("hour", month), "month").drop("month")
     return grid.join(counted, grid.columns, "left").select(
         *grid.columns, *zero_if_null("total_events", "sessions", "purchases", "total_revenue")
     )

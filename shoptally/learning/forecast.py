@@ -9,36 +9,36 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.numbers import money_sum, zero_if_null
 from shoptally.learning.regression import learn_amount
+from shoptally.operators.frames import with_short_gaps_filled
 from shoptally.sources.scratch import materialize
 
-# Three years show every season more than once and leave out orders with a default date.
-HISTORY_DAYS = 3 * 365
+# A longer time without orders means that the shop was shut, or that a date is a stray one, not that sales were nil.
+LONGEST_LULL = timedelta(days=60)
 
-# In learning, a day counts as at most this many typical days, so one mistyped total can't bend the curve.
-OUTLIER_LIMIT = 5.0
+# A day that earns more than this many typical days weighs less, so one mistyped total can't bend the curve.
+FULL_WEIGHT_LIMIT = 5.0
+
+# Beyond about this age the trend levels off. Older days still shape the level and the rhythm.
+TREND_YEARS = 5
 
 
 def forecast_revenue(orders: DataFrame, first_day: date, days: int = 28) -> DataFrame:
-    """The forecast for ``days`` days from ``first_day``, learned from earlier days, beside their actual revenue."""
+    """The forecast for ``days`` days from ``first_day``, learned from all earlier days, beside their actual revenue."""
     offset, revenue = F.col("offset"), F.col("actual_revenue")
-    calendar = orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1).select(
-        F.col("id").alias("offset"), F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_day")
-    )
-    earned = (
-        orders.where(F.col("is_completed") & (F.col("order_date") >= first_day - timedelta(days=HISTORY_DAYS)))
-        .groupBy(F.col("order_date").alias("date_day"))
-        .agg(money_sum("order_total").alias("actual_revenue"))
-    )
-    filled = calendar.join(earned, "date_day", "left").select("date_day", "offset", *zero_if_null("actual_revenue"))
-    daily = materialize(filled, "daily_revenue")
+    by_day = orders.where("is_completed").groupBy(F.date_diff("order_date", F.lit(first_day)).alias("offset"))
+    earned = materialize(by_day.agg(money_sum("order_total").alias("actual_revenue")), "daily_revenue")
 
-    opening, typical = daily.where((offset < 0) & (revenue > 0)).agg(F.min(offset), F.median(revenue)).first()
-    past = daily.where((offset >= F.lit(opening)) & (offset < 0))
+    open_days = with_short_gaps_filled(earned.where(offset < 0), "offset", LONGEST_LULL.days)
+    calendar = open_days.union(orders.sparkSession.range(days, numPartitions=1))
+    daily = calendar.join(earned, "offset", "left").select(
+        F.date_add(F.lit(first_day), offset.cast("int")).alias("date_day"), offset, *zero_if_null("actual_revenue")
+    )
     rhythm = [
-        offset / 365,
+        TREND_YEARS * F.tanh(offset / (365 * TREND_YEARS)),
         *(F.dayofweek("date_day") == weekday for weekday in range(1, 8)),
         *(F.month("date_day") == month for month in range(1, 13)),
     ]
-    unit = typical or 1.0
-    forecast = learn_amount(past, rhythm, F.least(revenue / unit, F.lit(OUTLIER_LIMIT))) * unit
+    unit = earned.where((offset < 0) & (revenue > 0)).agg(F.median(revenue)).first()[0] or 1.0
+    weight = F.pow(F.greatest(revenue / (unit * FULL_WEIGHT_LIMIT), F.lit(1.0)), -2)
+    forecast = learn_amount(daily.where(offset < 0), rhythm, revenue / unit, weight) * unit
     return daily.where(offset >= 0).select("date_day", "actual_revenue", forecast.alias("forecast_revenue"))

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.config import DEFAULT_RULES, REPORT_MONTH_END, REPORT_MONTH_START, utc
+from shoptally.config import DEFAULT_RULES, utc
 from shoptally.learning import anomalies, customers, forecast, recommendations, segments, sessions
 from shoptally.sources.readers import read_table
 from shoptally.warehouse.models import Warehouse
@@ -57,5 +57,5 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report month's hours per country and device, scored against normal traffic and revenue."""
-    return anomalies.score_hours(read_table(spark, data_dir, "raw_events"), REPORT_MONTH_START, REPORT_MONTH_END)
+    """All hours per country and device, scored against normal traffic and revenue."""
+    return anomalies.score_hours(read_table(spark, data_dir, "raw_events"))

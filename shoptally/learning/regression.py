@@ -24,24 +24,27 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], outcome:
     return F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))
 
 
-def learn_amount(examples: DataFrame, features: Sequence[Column], amount: Column) -> Column:
+def learn_amount(examples: DataFrame, features: Sequence[Column], amount: Column, weight: Column | int = 1) -> Column:
     """The expected value of a non-negative amount, by Poisson regression; 0 if there is nothing to learn from."""
-    log_amount = _linear_predictor(examples, features, amount, "poisson")
+    log_amount = _linear_predictor(examples, features, amount, "poisson", weight)
     return F.lit(0.0) if log_amount is None else F.exp(F.least(log_amount, F.lit(_MAX_EXPONENT)))
 
 
-def _linear_predictor(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column | None:
+def _linear_predictor(
+    examples: DataFrame, features: Sequence[Column], label: Column, family: str, importance: Column | int = 1
+) -> Column | None:
     """Fit by reweighted least squares, which needs only a handful of passes. Null features count as 0."""
     inputs = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    training = examples.select(array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label"))
-    training.persist()
+    training = examples.select(array_to_vector(F.array(*inputs)), label.cast("double"), F.lit(importance))
+    training = training.toDF("features", "label", "importance").persist()
     try:
         count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if count == 0:
             return None
         if lowest == highest:
             return _constant(lowest, family)
-        model = GeneralizedLinearRegression(family=family, regParam=PRIOR_EXAMPLES / count, tol=1e-4).fit(training)
+        solver = GeneralizedLinearRegression(family=family, regParam=PRIOR_EXAMPLES / count, tol=1e-4)
+        model = solver.setWeightCol("importance").fit(training)
     finally:
         training.unpersist()
     weights = (round(float(weight), _DECIMALS) for weight in model.coefficients)

@@ -6,6 +6,8 @@ join and one aggregate, so neither the moves nor the values have to fit on one m
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,19 @@ class ConvergenceError(RuntimeError):
     """The walk takes too long to end for its values to be established."""
 
 
-def success_probabilities(moves: DataFrame, tolerance: float = 1e-4, max_passes: int = 1_000) -> DataFrame:
+def success_probabilities(moves: DataFrame, tolerance: float = 1e-4, max_passes: int | None = None) -> DataFrame:
     """The ``probability`` of each ``state``, with a proven relative error of at most ``tolerance``.
 
     ``moves`` has a ``state``, the ``next_state`` (null where the walk ends), how often that ``moved``,
     and how many of those were ``successes``. A state that can't reach success gets exactly 0.
+    It goes on until the bound is met, unless the caller sets ``max_passes``.
     """
     equations = materialize(_equations(moves), "equations")
     links = equations.where(F.col("next_state").isNotNull()).select("state", "next_state", "share")
     hot = hot_keys(links, ["next_state"])
 
     values = None
-    for _ in range(max_passes):
+    for _ in islice(count(), max_passes):
         values = materialize(_advance(equations, links, values, hot), "values")
         remainder = _remainder_factor(values, tolerance)
         if remainder is not None:

@@ -55,6 +55,15 @@ def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return top_per_group(rows, [key], [F.col(order)], 1, "_position").drop("_position")
 
 
+def with_short_gaps_filled(rows: DataFrame, column: str, longest_gap: int) -> DataFrame:
+    """The distinct day or hour numbers of a column, and all between neighbours at most ``longest_gap`` apart."""
+    number = F.col(column)
+    # The calendar bounds the unpartitioned window.
+    following = rows.select(column).distinct().withColumn("following", F.lead(column).over(Window.orderBy(column)))
+    last = F.when(F.col("following") - number <= longest_gap, F.col("following") - 1).otherwise(number)
+    return following.select(F.explode(F.sequence(number, last)).alias(column))
+
+
 def hour_spine(spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
     """One row, ``hour``, for every hour from ``start`` up to but excluding ``end``."""
     if (start - _EPOCH) % HOUR or (end - _EPOCH) % HOUR:

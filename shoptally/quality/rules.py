@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +19,7 @@ from shoptally.operators.frames import literal_rows, union_all
 from shoptally.quality import checks
 from shoptally.quality.checks import Check
 from shoptally.quality.report import QualityReport
+from shoptally.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -27,10 +29,10 @@ RULED_TABLES = ("raw_customers", "raw_orders", "raw_order_items", "raw_products"
 ROW_RULE_TYPES = ("not_null", "in_set", "matches", "length", "between", "even", "at_least", "greater")
 TABLE_RULE_TYPES = ("exists", "row_count", "unique", "refers")
 
-# Rules become expressions of a query plan. A larger rule table is refused as a mistake.
-MAX_RULES = 10_000
+# Rules become expressions of a query plan, so a large rule table is run this many at a time.
+RULES_PER_PLAN = 500
 
-_RESULT_SCHEMA = "rule_id bigint, evaluated bigint, failing bigint, status string"
+_RESULT_SCHEMA = "rule_id bigint, evaluated bigint, failing bigint, status string, observed bigint"
 
 Tables = Mapping[str, DataFrame]
 
@@ -40,16 +42,13 @@ class RuleError(ValueError):
 
 
 def run_row_rules(rules: DataFrame, tables: Tables) -> DataFrame:
-    """For each rule on single rows, how many it ``evaluated`` and found ``failing``. Each table is scanned once."""
-    return _run(rules.sparkSession, _declared(rules, ROW_RULE_TYPES), tables, _row_check)
+    """For each rule on single rows, how many it ``evaluated`` and found ``failing``. A plan scans a table once."""
+    return _run_in_chunks(rules, ROW_RULE_TYPES, tables, _row_check).drop("observed")
 
 
 def run_table_rules(rules: DataFrame, tables: Tables) -> DataFrame:
     """For each rule on a whole table, what it ``observed``: the row count, or else the number of offences."""
-    declared = _declared(rules, TABLE_RULE_TYPES)
-    counts_rows = F.col("rule_id").isin([rule.rule_id for rule in declared if rule.rule_type == "row_count"])
-    observed = F.when(counts_rows, F.col("evaluated")).otherwise(F.col("failing")).alias("observed")
-    return _run(rules.sparkSession, declared, tables, _table_check).select("rule_id", observed, "status")
+    return _run_in_chunks(rules, TABLE_RULE_TYPES, tables, _table_check).select("rule_id", "observed", "status")
 
 
 def run_all_rules(rules: DataFrame, tables: Tables) -> QualityReport:
@@ -58,11 +57,15 @@ def run_all_rules(rules: DataFrame, tables: Tables) -> QualityReport:
     return QualityReport.of(results.orderBy("rule_id").withColumn("check_name", F.format_string("rule %d", "rule_id")))
 
 
-def _declared(rules: DataFrame, types: Sequence[str]) -> list[Row]:
-    declared = rules.where(F.col("rule_type").isin(*types)).take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise ValueError(f"The rule table has more than {MAX_RULES} rules; run it in parts.")
-    return declared
+def _run_in_chunks(
+    rules: DataFrame, types: Sequence[str], tables: Tables, as_check: Callable[[Row, Tables], Check]
+) -> DataFrame:
+    """Every chunk but the last is stored as soon as it is planned, so that only one is held at a time."""
+    spark, stored = rules.sparkSession, []
+    declared = rules.where(F.col("rule_type").isin(*types)).toLocalIterator()
+    while len(chunk := list(islice(declared, RULES_PER_PLAN))) == RULES_PER_PLAN:
+        stored.append(materialize(_run(spark, chunk, tables, as_check), "rule_results"))
+    return union_all([*stored, _run(spark, chunk, tables, as_check)])
 
 
 def _run(spark: SparkSession, rules: list[Row], tables: Tables, as_check: Callable[[Row, Tables], Check]) -> DataFrame:
@@ -74,9 +77,11 @@ def _run(spark: SparkSession, rules: list[Row], tables: Tables, as_check: Callab
             usable.setdefault(rule.table_name, []).append(check)
         except RuleError as error:
             logger.warning("Rule %s can't be applied: %s", rule.rule_id, error)
-            unusable.append((rule.rule_id, None, None, "error"))
+            unusable.append((rule.rule_id, None, None, "error", None))
 
-    columns = F.col("check_name").cast("long").alias("rule_id"), "evaluated", "failing", "status"
+    counts_rows = F.col("check_name").isin([str(rule.rule_id) for rule in rules if rule.rule_type == "row_count"])
+    observed = F.when(counts_rows, F.col("evaluated")).otherwise(F.col("failing")).alias("observed")
+    columns = F.col("check_name").cast("long").alias("rule_id"), "evaluated", "failing", "status", observed
     results = [checks.run_checks(tables[table], group).select(*columns) for table, group in usable.items()]
     return union_all([literal_rows(spark, unusable, _RESULT_SCHEMA), *results])
 

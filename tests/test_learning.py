@@ -117,11 +117,19 @@ def test_an_outage_and_a_rush_stand_out_from_the_daily_rhythm(spark):
         for hour, size in enumerate(sizes)
         for number in range(size)
     ]
-    scored = anomalies.score_hours(
-        frame(spark, [*rows, event(1, event_time=None, country=None)], "raw_events"), start, utc(2024, 6, 15)
-    )
+    scored = anomalies.score_hours(frame(spark, [*rows, event(1, event_time=None, country=None)], "raw_events"))
     flagged = rows_of(scored.where("is_anomaly AND country = 'US'"), "hour", "traffic_score")
     assert [(hour, score > 0) for hour, score in flagged] == [
         (start + timedelta(hours=outage), False),
         (start + timedelta(hours=rush), True),
     ]
+
+
+def test_orders_of_four_years_ago_change_the_forecast(spark, tmp_path):
+    def forecast(name: str, years: list[int]) -> list[float]:
+        days = [date(year, 5, day) for year in years for day in (1, 2)]
+        orders = [order(0, order_date=day, order_total=day.year % 7 * day.day * 20) for day in days]
+        folder = write_lake(tmp_path / name, raw_orders=orders)
+        return values_of(queries.revenue_forecast(spark, folder), "forecast_revenue")
+
+    assert forecast("old", [2020, 2024]) != pytest.approx(forecast("young", [2024]))

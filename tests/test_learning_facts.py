@@ -7,7 +7,7 @@ from statistics import mean
 
 import pytest
 
-from shoptally.config import REPORT_DATE, REPORT_MONTH_END, REPORT_MONTH_START
+from shoptally.config import REPORT_DATE
 from shoptally.learning import queries, recommendations
 from shoptally.warehouse.models import Warehouse
 from tests.odd_rows import odd_tables
@@ -79,10 +79,9 @@ def test_eligible_sessions(spark, odd_lake):
     assert rows_of(queries.session_purchase_propensity(spark, odd_lake).drop("purchase_probability")) == expected
 
 
-def test_scored_hours_account_for_every_event_of_the_month(spark, odd_lake):
+def test_scored_hours_account_for_every_timed_event(spark, odd_lake):
     times = (row["event_time"] for row in odd_tables()["raw_events"] if row["event_time"])
-    in_month = (time for time in times if REPORT_MONTH_START <= time < REPORT_MONTH_END)
-    expected = sorted(Counter(time.replace(minute=0, second=0, microsecond=0) for time in in_month).items())
+    expected = sorted(Counter(time.replace(minute=0, second=0, microsecond=0) for time in times).items())
     busy = queries.hourly_anomaly_detection(spark, odd_lake).where("total_events > 0")
     assert rows_of(busy.where("country = 'all'"), "hour", "total_events") == expected
     assert rows_of(busy.where("country != 'all'").groupBy("hour").sum("total_events")) == expected
