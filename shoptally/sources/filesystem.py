@@ -52,6 +52,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         filesystem.delete(draft, False)
 
 
+def rename(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file or folder to a path that is free."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, destination)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"{source} can't be moved to {destination}.")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if there is no such folder."""
+    filesystem, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location)] if exists(spark, folder) else []
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent``. It is removed when the application ends."""
     path = join_path(parent, f"{label}-{uuid.uuid4().hex}")

@@ -58,15 +58,23 @@ def publish(rows: DataFrame, documentation: Documentation, target: Target) -> Da
     """
     for column, description in documentation.columns.items():
         rows = rows.withMetadata(column, {"comment": description})
-    stored = replace_table(rows, target.schema_folder(documentation.custom_schema), documentation.table)
+    notes = {_DOCUMENTATION_FILE: _as_json(documentation)}
+    return replace_table(rows, target.schema_folder(documentation.custom_schema), documentation.table, notes)
+
+
+def publish_view(rows: DataFrame, documentation: Documentation, target: Target) -> DataFrame:
+    """Make the rows a view of the session, and store its documentation where the target would keep its table."""
+    for column, description in documentation.columns.items():
+        rows = rows.withMetadata(column, {"comment": description})
+    rows.createOrReplaceTempView(documentation.table)
     path = target.table_path(documentation.table, documentation.custom_schema)
     store_documentation(rows.sparkSession, path, documentation)
-    return stored
+    return rows
 
 
 def store_documentation(spark: SparkSession, table_path: str, documentation: Documentation) -> None:
     """Keep the documentation in the table's own folder, so that it goes wherever the table goes."""
-    write_text(spark, join_path(table_path, _DOCUMENTATION_FILE), json.dumps(asdict(documentation), indent=2))
+    write_text(spark, join_path(table_path, _DOCUMENTATION_FILE), _as_json(documentation))
 
 
 def read_documentation(spark: SparkSession, table_path: str) -> Documentation:
@@ -99,5 +107,9 @@ def register(spark: SparkSession, documentation: Documentation, target: Target)
     return name
 
 
+def _as_json(documentation: Documentation) -> str:
+    return json.dumps(asdict(documentation), indent=2)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

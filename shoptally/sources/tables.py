@@ -1,6 +1,6 @@
 """Parquet tables that jobs replace, append to or upsert into.
 
-All of them are ordinary partitioned folders, which ``spark.read.parquet`` can read. Every
+All but ``VersionedTable`` are ordinary partitioned folders, which ``spark.read.parquet`` can read. Every
 write can be repeated after a failure without losing or doubling a row.
 """
 
@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptally.sources.filesystem import create_text, exists, join_path, read_text, write_text
+from shoptally.sources.filesystem import create_text, exists, join_path, names_in, read_text, rename, write_text
 
 LOAD_ID = "load_id"
 
+# Hidden folders beside replaced tables: for the build that is not live, and for the moment of their exchange.
+_STANDBY, _EXCHANGE = "_standby", "_exchange"
+
 
 class SchemaDriftError(ValueError):
     """Rows were offered whose columns differ from those of the stored table."""
@@ -43,11 +46,36 @@ def require_same_columns(offered: StructType, stored: StructType) -> None:
             raise SchemaDriftError(name, "is missing from the offered rows")
 
 
-def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the rows as table ``name`` of the folder, in place of its last build, and read them back."""
-    path = join_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_table(rows: DataFrame, folder: str, name: str, notes: Mapping[str, str] | None = None) -> DataFrame:
+    """Write the rows as table ``name`` of the folder, in place of its last build, and read them back.
+
+    They are written to the table's standby folder, with the text files in ``notes``, and only then do the
+    two change places. A failed build thus leaves the table as it was, and a good one keeps its predecessor.
+    """
+    spark, standby = rows.sparkSession, join_path(folder, _STANDBY, name)
+    _finish_exchange(spark, folder, name)
+    rows.write.mode("overwrite").parquet(standby)
+    for file_name, text in (notes or {}).items():
+        write_text(spark, join_path(standby, file_name), text)
+    _exchange(spark, folder, name)
+    return spark.read.schema(rows.schema).parquet(join_path(folder, name))
+
+
+def _exchange(spark: SparkSession, folder: str, name: str) -> None:
+    live = join_path(folder, name)
+    if exists(spark, live):
+        rename(spark, live, join_path(folder, _EXCHANGE, name))
+        _finish_exchange(spark, folder, name)
+    else:
+        rename(spark, join_path(folder, _STANDBY, name), live)
+
+
+def _finish_exchange(spark: SparkSession, folder: str, name: str) -> None:
+    live, standby, outgoing = (join_path(folder, *hidden, name) for hidden in ([], [_STANDBY], [_EXCHANGE]))
+    if exists(spark, outgoing):
+        if not exists(spark, live):
+            rename(spark, standby, live)
+        rename(spark, outgoing, standby)
 
 
 def replace_run_date(rows: DataFrame, folder: str, run_date: date) -> DataFrame:
@@ -104,6 +132,17 @@ class _Table:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return StructType.fromJson(json.loads(stored))
 
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        raise NotImplementedError
+
+    def high_water_mark(self, column: str) -> date | datetime | int | None:
+        """The column's highest stored value; ``None`` for a missing or empty table."""
+        if not self.exists():
+            return None
+        highest = self.read().agg(F.max(column)).first()[0]
+        return highest.astimezone(timezone.utc) if isinstance(highest, datetime) else highest
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             create_text(self.spark, self._schema_path, rows.schema.json())
@@ -111,9 +150,9 @@ class _Table:
         require_same_columns(rows.schema, schema)
         return rows.select(*schema.names)
 
-    def _replace_partitions(self, rows: DataFrame, *partition_columns: str) -> None:
+    def _replace_partitions(self, rows: DataFrame, *partition_columns: str, path: str | None = None) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_columns).parquet(self.path)
+        writer.partitionBy(*partition_columns).parquet(path or self.path)
 
 
 class DailyTable(_Table):
@@ -186,13 +225,6 @@ class KeyedTable(_Table):
         self._finish_interrupted_upsert()
         return self._read(self.path).drop(self.partitioning.name)
 
-    def high_water_mark(self, column: str) -> date | datetime | int | None:
-        """The column's highest stored value; ``None`` for a missing or empty table."""
-        if not self.exists():
-            return None
-        highest = self.read().agg(F.max(column)).first()[0]
-        return highest.astimezone(timezone.utc) if isinstance(highest, datetime) else highest
-
     def upsert(self, rows: DataFrame) -> int:
         """Put the rows in place of all stored rows with the same keys, and return their number.
 
@@ -231,3 +263,57 @@ class KeyedTable(_Table):
     def _read(self, *folders: str) -> DataFrame:
         schema = self.schema().add(self.partitioning.name, "integer")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+
+class VersionedTable(_Table):
+    """Like ``KeyedTable``, for keys whose changes are scattered over the whole table, such as customers.
+
+    An upsert only adds its own rows, as a new version, so it costs what changed. A read gives each key's rows
+    from the newest version that has it. After ``MAX_VERSIONS`` they are merged into one. Read it through this class.
+    """
+
+    MAX_VERSIONS = 16
+
+    _ROWS = "rows"
+    _VERSION = "table_version"
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self._rows_path = join_path(path, self._ROWS)
+
+    def read(self) -> DataFrame:
+        """The rows as of the last upsert."""
+        schema, folders = self.schema(), self._version_folders()
+        oldest = self.spark.read.schema(schema).parquet(*folders[:1])
+        if len(folders) < 2:
+            return oldest
+        later = self.spark.read.schema(schema).option("basePath", self._rows_path).parquet(*folders[1:])
+        is_newest = F.col(self._VERSION) == F.max(self._VERSION).over(Window.partitionBy(*self.keys))
+        changed = later.withColumn(self._VERSION, is_newest).where(self._VERSION).drop(self._VERSION)
+        same_key = [oldest[key].eqNullSafe(later[key]) for key in self.keys]
+        return oldest.join(later, same_key, "left_anti").unionByName(changed)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Put the rows in place of all stored rows with the same keys, and return their number.
+
+        The version appears whole or not at all. Raises ``SchemaDriftError`` if the columns differ from the table's.
+        """
+        version, written = len(self._version_folders()), Observation()
+        changes = self._conform(rows).withColumn(self._VERSION, F.lit(version))
+        counted = changes.observe(written, F.count("*").alias("rows"))
+        self._replace_partitions(counted, self._VERSION, path=self._rows_path)
+        if written.get["rows"] and version >= self.MAX_VERSIONS:
+            self.compact()
+        return written.get["rows"]
+
+    def compact(self) -> None:
+        """Merge all versions into one."""
+        writer = self.read().withColumn(self._VERSION, F.lit(0)).write.mode("overwrite").partitionBy(self._VERSION)
+        writer.option("partitionOverwriteMode", "static").parquet(join_path(self.path, _STANDBY, self._ROWS))
+        _exchange(self.spark, self.path, self._ROWS)
+
+    def _version_folders(self) -> list[str]:
+        _finish_exchange(self.spark, self.path, self._ROWS)
+        count = sum(name.startswith(self._VERSION) for name in names_in(self.spark, self._rows_path))
+        return [join_path(self._rows_path, f"{self._VERSION}={version}") for version in range(count)]

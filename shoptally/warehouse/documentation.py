@@ -1,8 +1,34 @@
-"""Descriptions, owners and personal-data flags of the stored warehouse tables."""
+"""Descriptions, owners and personal-data flags of the warehouse views and tables."""
 
 from shoptally.sources.publishing import Documentation
 
 OWNER = "analytics_team"
+STAGING_OWNER = "data_engineering"
+
+STG_CUSTOMERS = Documentation(
+    table="stg_customers",
+    description="Customers with a usable email and a signup date, their text tidied.",
+    owner=STAGING_OWNER,
+    contains_pii=True,
+    custom_schema="staging",
+    columns={"customer_id": "The customer's number in the shop.", "email": "Their address, in lower case."},
+)
+
+STG_ORDERS = Documentation(
+    table="stg_orders",
+    description="Usable orders with standard statuses, payment names and a subtotal.",
+    owner=STAGING_OWNER,
+    custom_schema="staging",
+    columns={"order_id": "The order's number in the shop.", "order_total": "The amount charged, shipping included."},
+)
+
+STG_PRODUCTS = Documentation(
+    table="stg_products",
+    description="The tidied catalog with margins and price categories.",
+    owner=STAGING_OWNER,
+    custom_schema="staging",
+    columns={"product_id": "The product's number in the catalog.", "unit_price": "The price of one unit."},
+)
 
 DIM_CUSTOMERS = Documentation(
     table="dim_customers",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.operators.history import Versioning
-from shoptally.sources.tables import KeyedTable, by_hash
+from shoptally.sources.tables import VersionedTable
 
 CUSTOMER_VERSIONS = Versioning(
     key="customer_id",
@@ -16,12 +16,12 @@ CUSTOMER_VERSIONS = Versioning(
 )
 
 
-def history_table(spark: SparkSession, path: str, versioning: Versioning = CUSTOMER_VERSIONS) -> KeyedTable:
+def history_table(spark: SparkSession, path: str, versioning: Versioning = CUSTOMER_VERSIONS) -> VersionedTable:
     """The stored history. It is keyed by the record's id, so all its versions are replaced together."""
-    return KeyedTable(spark, path, [versioning.key], by_hash(versioning.key))
+    return VersionedTable(spark, path, [versioning.key])
 
 
-def apply_extracts(history: KeyedTable, extracts: DataFrame, versioning: Versioning = CUSTOMER_VERSIONS) -> int:
+def apply_extracts(history: VersionedTable, extracts: DataFrame, versioning: Versioning = CUSTOMER_VERSIONS) -> int:
     """Close the versions that the extracts supersede and add the new ones; returns the rows written.
 
     Applying an extract again writes nothing.

@@ -9,8 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally.session import run_together
+from shoptally.sources import publishing, tables
 from shoptally.sources.scratch import materialize, scratch_folder
-from shoptally.sources.tables import AppendTable, DailyTable, KeyedTable, SchemaDriftError, by_hash, by_year
+from shoptally.sources.tables import (
+    AppendTable,
+    DailyTable,
+    KeyedTable,
+    SchemaDriftError,
+    VersionedTable,
+    by_hash,
+    by_year,
+)
 from tests.rows import frame
 from tests.support import crashing, rows_of, values_of
 
@@ -85,6 +94,31 @@ def test_the_high_water_mark_of_a_missing_or_empty_table_is_none(spark, tmp_path
     assert table.high_water_mark("date_day") == NEW
 
 
+def test_a_versioned_upsert_leaves_all_earlier_files_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table.upsert(frame(spark, [(1, "a"), (1, "b"), (None, "c"), (2, "d")], "id int, label string"))
+    files = set(tmp_path.rglob("*.parquet"))
+    for rows in ([(1, "w"), (None, "y")], [], [(1, "x")]):
+        assert table.upsert(frame(spark, rows, "id int, label string")) == len(rows)
+    assert files < set(tmp_path.rglob("*.parquet"))
+    assert rows_of(table.read()) == [(1, "x"), (2, "d"), (None, "y")]
+
+    with crashing(tables, "rename", on_call=2):
+        table.compact()
+    assert rows_of(table.read()) == [(1, "x"), (2, "d"), (None, "y")]
+    assert len(list(tmp_path.glob("rows/table_version=*"))) == 1
+
+
+def test_a_failed_rebuild_leaves_the_last_rows_and_their_documentation(spark, tmp_path):
+    described, target = publishing.Documentation("numbers", "Numbers.", "team"), publishing.Target("dev", str(tmp_path))
+    for size in (5, 3, 2):
+        publishing.publish(spark.range(size), described, target)
+    with pytest.raises(Exception, match="broken row"):
+        publishing.publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('broken row')) id"), described, target)
+    assert values_of(spark.read.parquet(target.table_path("numbers")), "id") == [0, 1]
+    assert publishing.read_documentation(spark, target.table_path("numbers")) == described
+
+
 def test_a_repeated_load_replaces_itself(spark, tmp_path, days):
     log = AppendTable(spark, str(tmp_path), "date_day")
     assert [log.append(days((OLD, 1), (NEW, 2)), "first") for _ in range(2)] == [2, 2]
