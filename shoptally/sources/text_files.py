@@ -15,7 +15,7 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines in the shape of table ``event_payloads``: each file is a batch, received when it was written."""
     return _numbered_lines(spark, path).select(
         F.col("line_id").alias("receipt_id"),
-        F.xxhash64("file_name").alias("batch_id"),
+        F.col("delivery").alias("batch_id"),
         F.col("written_at").alias("received_at"),
         F.col("line_text").alias("body"),
     )
@@ -24,6 +24,7 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line with its number in its file, and an id that is the same whenever the file is read.
 
+    A later file of the same name is another delivery, told apart by its time and length, and gets other ids.
     Lines are numbered within each input split and shifted by the lines of the splits before it,
     so a huge file is never handled by one task.
     """
@@ -32,6 +33,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("written_at"),
+        F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "modification_time", "size"))).alias("delivery"),
         F.col("value").alias("line_text"),
     )
     earlier_splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -42,5 +44,5 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("place_in_split", F.row_number().over(Window.partitionBy(*split).orderBy("read_order")))
         .join(offsets, split)
         .withColumn("line_no", F.col("lines_before") + F.col("place_in_split"))
-        .withColumn("line_id", F.shiftrightunsigned(F.xxhash64("file_name"), 2) + F.col("line_no"))
+        .withColumn("line_id", F.shiftrightunsigned("delivery", 2) + F.col("line_no"))
     )

@@ -35,6 +35,10 @@ def test_only_one_complete_object_is_well_formed(spark):
     ("field", "column", "cases"),
     [
         ("user_id", "user_id", {'" a\\u00e9"': " aé", "12": "12", "true": "true", "[1]": "[1]"}),
+        ("user_id", "user_id", {text: text for text in ["1.50", "1e3", "-0", "12345678901234567890.123", "9" * 1100]}),
+        ("user_id", "user_id", {'{"a": [1.0, "},"] , "user_id": 2} ': '{"a": [1.0, "},"] , "user_id": 2}'}),
+        ("user_id", "user_id", {'1.50, "user_id": "x"': "x", '1.50, "user_id": null': None}),
+        ("price", "price", {"9" * 1100: None, "0.004" + "9" * 45: 0, "1." + "0" * 1100: 1}),
         ("category", "category", {'"first", "category": "last"': "last", '"first", "category": null': None}),
         ("quantity", "quantity", {"3": 3, '"-3"': -3, "3.0": None, '" 3"': None, "2147483648": None, "null": None}),
         (
