@@ -74,10 +74,12 @@ def event_stats(events: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     ]
-    per_type = events.groupBy(F.lit("type").alias("scope"), "event_type").agg(*measures)
-    # A rollup would give no total row for an empty table.
-    overall = events.agg(F.lit("all").alias("scope"), *measures)
-    return per_type.unionByName(overall, allowMissingColumns=True)
+    scope = F.when(F.grouping("event_type") == 1, "all").otherwise("type").alias("scope")
+    stats = events.rollup("event_type").agg(scope, *measures)
+    # A rollup of no events has no total row, so the total of nothing is merged in.
+    nothing = events.limit(0).agg(F.lit("all").alias("scope"), *measures)
+    both = stats.unionByName(nothing, allowMissingColumns=True)
+    return both.groupBy("scope", "event_type").agg(*(F.max(name).alias(name) for name in stats.columns[2:]))
 
 
 def count_events(events: DataFrame, event_type: str | None = None) -> int:

@@ -5,10 +5,9 @@ Each takes one pass, and what is shuffled doesn't grow with the number of events
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,6 +20,7 @@ HLL_PRECISION = 14
 
 # Counters of a frequent-items summary; estimates are off by less than 0.03% of the rows.
 TRACKED_ITEMS = 10_000
+MERGE_LANES = 256
 
 
 def user_summary_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -57,11 +57,15 @@ def heavy_hitters(events: DataFrame, columns: Sequence[str], min_share: float =
     With the default, every value from 0.5% is reported and none below 0.4%.
     """
     values = where_filled(events.unpivot([], list(columns), "column_name", "item_value"), "item_value")
-    commonest = F.call_function("approx_top_k", "item_value", F.lit(math.ceil(1 / min_share)), F.lit(TRACKED_ITEMS))
+    commonest = F.call_function("approx_top_k", "item_value", F.lit(TRACKED_ITEMS), F.lit(TRACKED_ITEMS))
+    # The tasks' summaries are merged in lanes first, so that no task has to merge them all.
+    lanes = values.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("column_name", "lane")
     return (
-        values.groupBy("column_name")
-        .agg(commonest.alias("commonest"), F.count("*").alias("total_rows"))
-        .select("column_name", F.inline("commonest").alias("item_value", "estimated_rows"), "total_rows")
+        lanes.agg(commonest.alias("commonest"), F.count("*").alias("rows"))
+        .withColumn("total_rows", F.sum("rows").over(Window.partitionBy("column_name")))
+        .select("column_name", F.inline("commonest").alias("item_value", "estimate"), "total_rows")
+        .groupBy("column_name", "item_value")
+        .agg(F.sum("estimate").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
         .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
     )
 

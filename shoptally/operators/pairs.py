@@ -1,8 +1,8 @@
 """Pairs of items that recur together in baskets of any size.
 
-Two measures keep large baskets affordable without changing the result. The very largest are
-never expanded into pairs, only asked whether they hold a pair that was found elsewhere. All
-others are cut into tiles of bounded size, which spread over the cluster.
+Three measures keep large baskets affordable without changing the result. Items that occur only once
+are set aside. The very largest baskets are never expanded into pairs, only asked whether they hold a
+pair that was found elsewhere. All others are cut into tiles of bounded size, which spread over the cluster.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.operators.skew import join_skewed
+from shoptally.operators.skew import hot_keys, join_skewed, with_partner
+from shoptally.sources.scratch import materialize
 
 # A tile pairs two blocks of about this many items.
 BLOCK_SIZE = 256
@@ -28,6 +29,8 @@ def recurring_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE, probed: i
     ``contents`` has one row for each integer ``basket`` and ``item``, and is read several times. The
     result has ``item_a`` below ``item_b``, ``pair_baskets``, and each item's ``baskets_a`` and ``baskets_b``.
     """
+    recurring = contents.groupBy("item").count().where(F.col("count") > 1)
+    contents = materialize(with_partner(contents, recurring, "item"), "baskets")
     oversized = contents.groupBy("basket").count().where(F.col("count") > block_size)
     largest = [row.basket for row in oversized.orderBy(F.desc("count"), "basket").take(probed)]
 
@@ -42,9 +45,11 @@ def recurring_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE, probed: i
         expanded = expanded.withColumn("blocks", F.lit(1))
 
     pairs = _count_in_tiles(expanded).where(F.col("shared") + len(largest) >= 2)
+    # An item's share of the baskets stands in for its share of the pairs, which would be costly to sample.
+    popular = hot_keys(contents, ["item"])
     for side in "ab":
         of_side = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        pairs = join_skewed(pairs, of_side, [f"item_{side}"], hot={})
+        pairs = join_skewed(pairs, of_side, [f"item_{side}"], hot=popular)
     pair_baskets = F.col("shared") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     counted = pairs.select("item_a", "item_b", pair_baskets.alias("pair_baskets"), "baskets_a", "baskets_b")
     return counted.where(F.col("pair_baskets") >= 2)

@@ -18,6 +18,7 @@ from shoptally.functions.conditions import all_filled
 from shoptally.functions.numbers import ratio, within
 from shoptally.functions.text import matches_whole
 from shoptally.operators.frames import literal_rows, union_all, where_filled
+from shoptally.operators.skew import without_partner
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
 
@@ -33,7 +34,8 @@ class Check:
     """One expectation about a table.
 
     ``failing`` and ``evaluated`` say how much each row of the basis adds to those two counts.
-    Without a basis, the check looks at the table's own rows.
+    Without a basis, the check looks at the table's own rows. If the basis only tallies them,
+    ``offenders`` may give the rows behind its failures.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Check:
     basis: Basis | None = None
     tolerance: Tolerance | None = None
     severity: str = FAIL
+    offenders: Basis | None = None
 
     @property
     def column_name(self) -> str | None:
@@ -126,20 +129,28 @@ def unique(column: str, count_rows: bool = False) -> Check:
 def refers_to(column: str, parent: DataFrame, parent_column: str | None = None, where: Column | None = None) -> Check:
     """Every value, or that of every row which ``where`` selects, occurs in a column of the parent table.
 
-    Counts rows, but lists each missing value once. Columns of different types are compared as text.
+    Counts and lists rows. Columns of different types are compared as text.
     """
     parent_key = parent.schema[parent_column or column]
 
-    def values(table: DataFrame) -> DataFrame:
+    def sides(table: DataFrame) -> tuple[DataFrame, DataFrame]:
         key_type = parent_key.dataType if table.schema[column].dataType == parent_key.dataType else "string"
         rows = where_filled(table if where is None else table.where(where), column)
-        own = rows.select(F.col(column).cast(key_type), F.lit(False).alias("is_parent"))
-        known = parent.select(F.col(parent_key.name).cast(key_type).alias(column), F.lit(True).alias("is_parent"))
+        known = parent.select(F.col(parent_key.name).cast(key_type).alias("_key"))
+        return rows.withColumn("_key", F.col(column).cast(key_type)), known
+
+    def orphans(table: DataFrame) -> DataFrame:
+        return without_partner(*sides(table), "_key").drop("_key")
+
+    def values(table: DataFrame) -> DataFrame:
+        rows, known = sides(table)
+        own, known = rows.select("_key", F.lit(False).alias("is_parent")), known.withColumn("is_parent", F.lit(True))
         found = F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("has_parent")
-        return own.unionByName(known).groupBy(column).agg(*found)
+        return own.unionByName(known).groupBy("_key").agg(*found)
 
     occurrences = F.col("occurrences")
-    return Check("relationships", [column], F.when(F.col("has_parent"), 0).otherwise(occurrences), occurrences, values)
+    failing = F.when(F.col("has_parent"), 0).otherwise(occurrences)
+    return Check("relationships", [column], failing, occurrences, values, offenders=orphans)
 
 
 def columns_exist(*columns: str) -> Check:
@@ -176,7 +187,8 @@ def run_checks(table: DataFrame, checks: Iterable[Check]) -> DataFrame:
 def failing_rows(table: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """One row per check and offender: ``column_name``, ``check_name``, ``failing`` and the ``offender`` as JSON."""
     listings = []
-    for basis, group in _by_basis(table, checks):
+    by_row = (replace(check, basis=check.offenders, failing=F.lit(1)) if check.offenders else check for check in checks)
+    for basis, group in _by_basis(table, by_row):
         offences = [F.struct(*_labels(check), check.failing.cast("long").alias("failing")) for check in group]
         offenders = basis.where(sum(check.failing for check in group) > 0)
         as_json = F.to_json(F.struct(*basis.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})

@@ -78,13 +78,9 @@ def high_value_without_orders(spark: SparkSession, data_dir: str, facts_built: d
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether revenue agrees between the staged orders and the tables built from them."""
     warehouse = Warehouse(spark, data_dir)
-    report = monitors.reconcile_revenue(
-        warehouse.stg_orders,
-        warehouse.dim_customers,
-        warehouse.fct_orders,
-        warehouse.daily_revenue,
-        warehouse.customer_lifetime_value,
-    )
+    facts = materialize(warehouse.fct_orders, "fct_orders")
+    daily, lifetime = metrics.daily_revenue(facts), metrics.customer_lifetime_value(facts, warehouse.as_of)
+    report = monitors.reconcile_revenue(warehouse.stg_orders, warehouse.dim_customers, facts, daily, lifetime)
     return report.results.drop("status").withColumn("pass_rate", F.lit(report.pass_rate))
 
 

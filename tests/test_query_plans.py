@@ -51,3 +51,11 @@ def test_large_tables_are_joined_by_key_and_lane(plan_of, nothing_is_small, name
     plan = plan_of(name)
     assert re.search(r"Left keys \[2\]: \[\w+#\d+L?, _lane", plan)
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps(plan))
+
+
+def test_event_statistics_take_one_scan(plan_of, nothing_is_small):
+    assert steps(plan_of("event_stats")).count("Scan") == 1
+
+
+def test_large_daily_revenue_shuffles_only_for_its_joins_and_totals(plan_of, nothing_is_small):
+    assert steps(plan_of("daily_revenue")).count("Exchange") <= 5
