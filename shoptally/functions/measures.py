@@ -30,9 +30,9 @@ def event_value() -> Column:
     return F.col("price") * F.col("quantity")
 
 
-def purchase_revenue() -> Column:
-    """Aggregate: the value of the purchases, 0 if there is none."""
-    return money_sum(F.when(is_purchase(), event_value()))
+def purchase_revenue(where: Column | bool = True) -> Column:
+    """Aggregate: the value of the purchases, or of those that ``where`` selects; 0 if there is none."""
+    return money_sum(F.when(is_purchase() & where, event_value()))
 
 
 def event_position() -> Column:

@@ -26,29 +26,26 @@ def close_hours(
     """Count the events that were stored before their hour closed, and keep the others aside.
 
     Each row is judged by its own two times, so neither the order of reading nor another row's
-    wrong clock can make it late.
+    wrong clock can make it late. The one writer of the hours corrects those that a batch touches,
+    so a stream that never ends is corrected too.
     """
     runner.part("late").require_progress_for(late_events)
     timed = where_filled(events, "event_time").withColumn("hour", utc_hour("event_time"))
     is_late = F.col("created_at") >= shift_time("hour", HOUR + GRACE_PERIOD)
-    on_time = (
-        timed.where(~is_late)
-        .groupBy("hour")
-        .agg(
-            F.count("*").alias("on_time_events"),
-            F.lit(0).cast("long").alias("late_events"),
-            purchase_revenue().alias("on_time_revenue"),
-            purchase_revenue().alias("corrected_revenue"),
-        )
+    totals = timed.groupBy("hour").agg(
+        F.count_if(~is_late).alias("on_time_events"),
+        F.count_if(is_late).alias("late_events"),
+        purchase_revenue(~is_late).alias("on_time_revenue"),
+        purchase_revenue().alias("corrected_revenue"),
     )
     return (
         runner.part("late").each_batch(timed.where(is_late), partial(append_batch, late_events)),
-        runner.part("on_time").upsert_totals(on_time, hours),
+        runner.part("on_time").upsert_totals(totals, hours),
     )
 
 
 def correct_hours(hours: KeyedTable, late_events: AppendTable) -> int:
-    """Bring all late events into their hours once the streams have ended; returns the hours corrected.
+    """Settle the hours against the stored late events once the streams have ended; returns the hours corrected.
 
     The figures that were published on time stay beside the corrected ones, so this can be repeated.
     """

@@ -6,10 +6,11 @@ from datetime import date, timedelta
 import pytest
 
 from shoptally.config import PRODUCTION
+from shoptally.events.hourly import hourly_table
 from shoptally.sources.readers import stream_raw
 from shoptally.sources.replay import replay_table
 from shoptally.sources.tables import AppendTable, KeyedTable
-from shoptally.streaming import jobs, queries
+from shoptally.streaming import jobs, late_events, queries
 from shoptally.streaming.runner import LostCheckpointError, StreamRunner, await_all
 from tests.odd_rows import odd_tables
 from tests.rows import NOON, add_file, event, event_id, minutes, order, payload, purchase
@@ -149,3 +150,13 @@ def test_a_stream_with_an_interval_picks_up_files_as_they_come(spark, tmp_path):
     assert query.isActive
     query.stop()
     assert seen == [1, 2]
+
+
+def test_a_running_stream_corrects_its_hours(spark, tmp_path):
+    path = add_file(tmp_path, "raw_events", [purchase(1), purchase(2, created_at=minutes(180))])
+    hours, late = hourly_table(spark, str(tmp_path / "hours")), AppendTable(spark, str(tmp_path / "late"))
+    runner = StreamRunner(str(tmp_path / "checkpoint"), trigger_seconds=1)
+    for query in late_events.close_hours(stream_raw(spark, path, "raw_events"), hours, late, runner):
+        query.processAllAvailable()
+        query.stop()
+    assert rows_of(hours.read()) == [(NOON, 1, 1, 20, 40)]
