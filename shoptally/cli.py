@@ -6,6 +6,7 @@ fails a check, so that a scheduler can hold back whatever depends on it.
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -14,7 +15,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from shoptally.config import ENVIRONMENTS, PRODUCTION, Environment
+from shoptally.config import DEFAULT_RULES, ENVIRONMENTS, PRODUCTION, BusinessRules, Environment
 from shoptally.events import hourly
 from shoptally.events.store import event_store, quarantine_table
 from shoptally.plans import ingestion, lake, nightly
@@ -62,10 +63,11 @@ def build_warehouse(
     target: str = "dev",
     keep_going: bool = False,
     register: bool = False,
+    business_rules: BusinessRules = DEFAULT_RULES,
 ) -> None:
     """Build and test the warehouse. --keep-going only reports failing tests; --register catalogs the marts."""
     destination = publishing.Target(target, output_path)
-    result = nightly.run_nightly_build(spark, lake_folder, destination, run_time, stop_on_failure=not keep_going)
+    result = nightly.run_nightly_build(spark, lake_folder, destination, run_time, not keep_going, business_rules)
     result.models.show(truncate=False)
     result.reconciliation.results.show(truncate=False)
     if register:
@@ -73,21 +75,32 @@ def build_warehouse(
             print(f"registered {publishing.register(spark, mart, destination)}")
 
 
-def refresh_metrics(spark: SparkSession, lake_folder: str, output_path: str, run_date: date, run_number: int) -> None:
-    """Update daily revenue and lifetime values for just the days and customers with new orders."""
-    warehouse = Warehouse(spark, lake_folder, run_date)
-    daily = incremental.daily_revenue_table(spark, join_path(output_path, "daily_revenue"))
-    lifetime = incremental.lifetime_value_table(spark, join_path(output_path, "customer_lifetime_value"))
-    days = incremental.refresh_daily_revenue(daily, warehouse, run_number)
-    print(f"{days} days and {incremental.refresh_lifetime_values(lifetime, warehouse)} customers refreshed")
+def refresh_metrics(
+    spark: SparkSession,
+    lake_folder: str,
+    output_path: str,
+    run_date: date,
+    target: str = "dev",
+    business_rules: BusinessRules = DEFAULT_RULES,
+) -> None:
+    """Update the metric tables of build-warehouse for just the days and customers with new orders."""
+    warehouse = Warehouse(spark, lake_folder, run_date, business_rules)
+    days, customers = nightly.refresh_metrics(warehouse, publishing.Target(target, output_path)).values()
+    print(f"{days} days and {customers} customers refreshed")
 
 
 def extend_revenue(
-    spark: SparkSession, lake_folder: str, output_path: str, run_number: int, lookback_days: int = 0
+    spark: SparkSession,
+    lake_folder: str,
+    output_path: str,
+    run_number: int,
+    lookback_days: int = 0,
+    business_rules: BusinessRules = DEFAULT_RULES,
 ) -> None:
     """Add the days beyond a daily revenue table's latest one, and redo the last --lookback-days before them."""
     table = incremental.daily_revenue_table(spark, output_path)
-    days = incremental.extend_daily_revenue(table, Warehouse(spark, lake_folder), run_number, lookback_days)
+    warehouse = Warehouse(spark, lake_folder, rules=business_rules)
+    days = incremental.extend_daily_revenue(table, warehouse, run_number, lookback_days)
     print(f"{days} days written")
 
 
@@ -97,14 +110,27 @@ def snapshot_customers(spark: SparkSession, input_path: str, output_path: str) -
     print(f"{snapshot.apply_extracts(snapshot.history_table(spark, output_path), extracts)} versions written")
 
 
-def aggregate_customers(spark: SparkSession, input_path: str, output_path: str, run_date: date) -> None:
+def aggregate_customers(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    run_date: date,
+    business_rules: BusinessRules = DEFAULT_RULES,
+) -> None:
     """Write each customer's order summary as of a date."""
-    lake.aggregate_customers(spark, input_path, output_path, run_date)
+    lake.aggregate_customers(spark, input_path, output_path, run_date, business_rules)
 
 
-def enrich_orders(spark: SparkSession, orders_path: str, products_path: str, output_path: str, run_date: date) -> None:
+def enrich_orders(
+    spark: SparkSession,
+    orders_path: str,
+    products_path: str,
+    output_path: str,
+    run_date: date,
+    business_rules: BusinessRules = DEFAULT_RULES,
+) -> None:
     """Write the orders up to a date with product, cost and profit."""
-    lake.enrich_orders(spark, orders_path, products_path, output_path, run_date)
+    lake.enrich_orders(spark, orders_path, products_path, output_path, run_date, business_rules)
 
 
 def process_events(
@@ -114,9 +140,15 @@ def process_events(
     lake.process_new_events(spark, input_path, checkpoint_path, output_path, run_date)
 
 
-def run_lake(spark: SparkSession, lake_folder: str, output_path: str, run_date: date) -> None:
+def run_lake(
+    spark: SparkSession,
+    lake_folder: str,
+    output_path: str,
+    run_date: date,
+    business_rules: BusinessRules = DEFAULT_RULES,
+) -> None:
     """Run the customer, order and event jobs with retries, and measure them."""
-    lake.run_lake_jobs(spark, lake_folder, output_path, run_date).show(truncate=False)
+    lake.run_lake_jobs(spark, lake_folder, output_path, run_date, rules=business_rules).show(truncate=False)
 
 
 def ingest(
@@ -272,7 +304,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None])
         elif get_origin(kind) is Literal:
             parser.add_argument(flag, choices=get_args(kind), required=True)
         else:
-            convert = {date: date.fromisoformat, datetime: _instant, Environment: _environment}.get(kind, kind)
+            parsers = {date: date.fromisoformat, datetime: _instant, Environment: _environment, BusinessRules: _rules}
+            convert = parsers.get(kind, kind)
             is_required = parameter.default is parameter.empty
             parser.add_argument(flag, type=convert, required=is_required, default=parameter.default)
 
@@ -283,6 +316,11 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def _rules(text: str) -> BusinessRules:
+    """A JSON object with the rules that differ from the defaults."""
+    return BusinessRules(**json.loads(text))
+
+
 def _environment(name: str) -> Environment:
     if name not in ENVIRONMENTS:
         raise argparse.ArgumentTypeError(f"choose from {', '.join(ENVIRONMENTS)}")

@@ -60,8 +60,8 @@ def hourly_metrics(events: DataFrame, start: datetime, end: datetime) -> DataFra
 
 
 def upsert_hours(table: KeyedTable, events: DataFrame, start: datetime, end: datetime, run_number: int) -> int:
-    """Replace the stored traffic of a range of hours, picking up late events; returns the hours processed."""
-    return table.upsert(hourly_traffic(events, start, end).withColumn("written_by_run", F.lit(run_number)))
+    """Replace the stored metrics of a range of hours, picking up late events; returns the hours processed."""
+    return table.upsert(hourly_metrics(events, start, end).withColumn("written_by_run", F.lit(run_number)))
 
 
 def hourly_gaps(events: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -45,10 +45,15 @@ def aggregate_customers(
 
 
 def enrich_orders(
-    spark: SparkSession, orders_path: str, products_path: str, output_path: str, run_date: date
+    spark: SparkSession,
+    orders_path: str,
+    products_path: str,
+    output_path: str,
+    run_date: date,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write the orders up to ``run_date`` with product, cost and profit, and return the output of all dates."""
-    orders = stage_orders(read_raw(spark, orders_path, "raw_orders")).where(F.col("order_date") <= run_date)
+    orders = stage_orders(read_raw(spark, orders_path, "raw_orders"), rules).where(F.col("order_date") <= run_date)
     products = stage_products(read_raw(spark, products_path, "raw_products"))
     return replace_run_date(enriched_orders(orders, products), output_path, run_date)
 
@@ -60,14 +65,17 @@ def process_new_events(
     output_path: str,
     run_date: date,
     files_per_batch: int | None = None,
+    file_pattern: str = "*",
 ) -> DataFrame:
     """Fold the event files that the checkpoint hasn't seen into hourly metrics, and return all hours.
 
     The date only labels the run: an event counts in its own hour, however late it is.
+    Files whose names don't match ``file_pattern`` are left for a later run.
     """
     hours = hourly_table(spark, output_path)
     runner = StreamRunner(checkpoint_path, label=f"hourly-events-{run_date}")
-    await_all(track_windows(stream_raw(spark, input_path, "raw_events", files_per_batch), HOUR, hours, runner))
+    events = stream_raw(spark, input_path, "raw_events", files_per_batch, file_pattern)
+    await_all(track_windows(events, HOUR, hours, runner))
     if not hours.exists():
         # No file has arrived yet.
         return traffic_per_hour(read_raw(spark, input_path, "raw_events").limit(0))
@@ -75,19 +83,24 @@ def process_new_events(
 
 
 def run_lake_jobs(
-    spark: SparkSession, lake_folder: str, output_folder: str, run_date: date, retries: Retries = LAKE_RETRIES
+    spark: SparkSession,
+    lake_folder: str,
+    output_folder: str,
+    run_date: date,
+    retries: Retries = LAKE_RETRIES,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the customer and order jobs side by side, then the event job; returns this run's metrics records."""
     raw, source = partial(read_table, spark, lake_folder), partial(table_path, lake_folder)
     output = partial(join_path, output_folder)
 
     def customers() -> DataFrame:
-        written = aggregate_customers(spark, lake_folder, output("customer_aggregations"), run_date)
+        written = aggregate_customers(spark, lake_folder, output("customer_aggregations"), run_date, rules)
         return written.where(F.col("run_date") == run_date)
 
     def orders() -> DataFrame:
         inputs = source("raw_orders"), source("raw_products")
-        written = enrich_orders(spark, *inputs, output("enriched_orders"), run_date)
+        written = enrich_orders(spark, *inputs, output("enriched_orders"), run_date, rules)
         return written.where(F.col("run_date") == run_date)
 
     def events() -> DataFrame:

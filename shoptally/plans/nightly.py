@@ -19,9 +19,9 @@ from shoptally.quality.model_checks import CheckedModel
 from shoptally.quality.report import DataQualityError, QualityReport
 from shoptally.session import run_together
 from shoptally.sources.audit import Run
-from shoptally.sources.publishing import Documentation, Target, publish, store_documentation
-from shoptally.sources.tables import AppendTable, KeyedTable
-from shoptally.warehouse import documentation, incremental, metrics
+from shoptally.sources.publishing import Documentation, Target, publish, publish_view, store_documentation
+from shoptally.sources.tables import AppendTable
+from shoptally.warehouse import documentation, incremental
 from shoptally.warehouse.models import Warehouse
 
 SUMMARY_SCHEMA = f"model string, layer string, row_count bigint, failed_tests bigint, failures bigint, amount {MONEY}"
@@ -58,6 +58,8 @@ def run_nightly_build(
 ) -> NightlyResult:
     """Build and test staging views, then mart tables, then metric tables, and reconcile their revenue.
 
+    The marts are replaced. The metric tables only gain new days and the customers with new orders.
+
     Raises ``StaleSourceError`` before writing anything if the orders aren't fresh. With
     ``stop_on_failure``, a layer with a failing test, or a failed reconciliation, raises
     ``DataQualityError``; without it failures are only stored and reported.
@@ -69,7 +71,7 @@ def run_nightly_build(
     build = _Build(warehouse, target, stop_on_failure)
     build.staging()
     customers, facts = build.marts()
-    daily, lifetime = build.metrics(facts)
+    daily, lifetime = build.metrics()
 
     reconciliation = monitors.reconcile_revenue(warehouse.stg_orders, customers, facts, daily, lifetime)
     if stop_on_failure:
@@ -77,11 +79,40 @@ def run_nightly_build(
     return NightlyResult(literal_rows(spark, build.summaries, SUMMARY_SCHEMA), reconciliation)
 
 
+def refresh_metrics(warehouse: Warehouse, target: Target) -> dict[str, int]:
+    """Between two builds, bring late orders into the target's metric tables; returns the rows written to each."""
+    run = Run()
+    steps = _metric_steps(warehouse, target, run, incremental.refresh_daily_revenue)
+    try:
+        run_together(warehouse.spark, [partial(run.build, name, step) for name, step in steps.items()])
+    finally:
+        run.save(audit_log(warehouse.spark, target))
+    return {name: run.model_runs[name].rows_affected for name in steps}
+
+
 def audit_log(spark: SparkSession, target: Target) -> AppendTable:
     """The target's log of model builds, one row per run and model."""
     return AppendTable(spark, target.table_path("model_runs", "audit"))
 
 
+def _metric_steps(
+    warehouse: Warehouse, target: Target, run: Run, update_days: Callable[..., int]
+) -> dict[str, Callable[[], DataFrame]]:
+    """For each metric table, a step that writes what is due and returns the whole table."""
+
+    def step(described: Documentation, open_table: Callable, update: Callable[..., int]) -> DataFrame:
+        table = open_table(warehouse.spark, target.table_path(described.table, described.custom_schema))
+        run.model_runs[described.table].rows_affected = update(table, warehouse, run=run)
+        store_documentation(warehouse.spark, table.path, described)
+        return table.read()
+
+    tables = [
+        (documentation.DAILY_REVENUE, incremental.daily_revenue_table, update_days),
+        (documentation.CUSTOMER_LIFETIME_VALUE, incremental.lifetime_value_table, incremental.refresh_lifetime_values),
+    ]
+    return {described.table: partial(step, described, *upkeep) for described, *upkeep in tables}
+
+
 class _Build:
     """One run through the layers, gathering a row of ``SUMMARY_SCHEMA`` for each model."""
 
@@ -94,12 +125,8 @@ class _Build:
         self.summaries: list[tuple] = []
 
     def staging(self) -> None:
-        views = {
-            "stg_customers": self.warehouse.stg_customers,
-            "stg_orders": self.warehouse.stg_orders,
-            "stg_products": self.warehouse.stg_products,
-        }
-        steps = {name: partial(self._view, rows, name) for name, rows in views.items()}
+        views = documentation.STG_CUSTOMERS, documentation.STG_ORDERS, documentation.STG_PRODUCTS
+        steps = {view.table: partial(self._view, view) for view in views}
         self._layer("staging", steps, partial(model_checks.staging_layer, as_of=self.warehouse.as_of))
 
     def marts(self) -> list[DataFrame]:
@@ -109,34 +136,16 @@ class _Build:
         }
         return self._layer("marts", steps, model_checks.mart_layer)
 
-    def metrics(self, facts: DataFrame) -> list[DataFrame]:
-        # A changed customer moves revenue between the columns of old days, so all keys are offered.
-        daily = metrics.daily_revenue(facts)
-        lifetime = metrics.customer_lifetime_value(facts, self.warehouse.as_of, self.warehouse.rules)
-        steps = {
-            "daily_revenue": lambda: self._upsert(daily, incremental.daily_revenue_table, documentation.DAILY_REVENUE),
-            "customer_lifetime_value": lambda: self._upsert(
-                lifetime, incremental.lifetime_value_table, documentation.CUSTOMER_LIFETIME_VALUE
-            ),
-        }
+    def metrics(self) -> list[DataFrame]:
+        steps = _metric_steps(self.warehouse, self.target, self.run, incremental.extend_daily_revenue)
         return self._layer("metrics", steps, model_checks.metric_layer)
 
-    def _view(self, rows: DataFrame, name: str) -> DataFrame:
-        stamped = self.run.stamp(rows)
-        stamped.createOrReplaceTempView(name)
-        return stamped
+    def _view(self, described: Documentation) -> DataFrame:
+        return publish_view(self.run.stamp(getattr(self.warehouse, described.table)), described, self.target)
 
     def _replace(self, rows: DataFrame, described: Documentation) -> DataFrame:
         return publish(self.run.stamp(rows), described, self.target)
 
-    def _upsert(
-        self, rows: DataFrame, open_table: Callable[[SparkSession, str], KeyedTable], described: Documentation
-    ) -> DataFrame:
-        table = open_table(self.spark, self.target.table_path(described.table, described.custom_schema))
-        table.upsert(self.run.stamp(rows))
-        store_documentation(self.spark, table.path, described)
-        return table.read()
-
     def _layer(
         self, layer: str, steps: Mapping[str, Callable[[], DataFrame]], tests: Callable[..., Sequence[CheckedModel]]
     ) -> list[DataFrame]:
@@ -159,7 +168,8 @@ class _Build:
     def _measure(self, name: str, rows: DataFrame) -> tuple[int, Decimal | None]:
         control_total = money_sum(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(None)
         row_count, amount = rows.agg(F.count("*"), control_total).first()
-        self.run.model_runs[name].rows_affected = row_count
+        if self.run.model_runs[name].rows_affected is None:
+            self.run.model_runs[name].rows_affected = row_count
         return row_count, amount
 
     def _failed(self, layer: str, models: Sequence[CheckedModel]) -> list[Row]:

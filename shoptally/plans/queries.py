@@ -6,15 +6,14 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptally.config import PRODUCTION, REPORT_DATE, REPORT_TIME, utc
+from shoptally.config import PRODUCTION, REPORT_DATE, REPORT_TIME
 from shoptally.functions.times import DAY
 from shoptally.operators.frames import literal_rows
 from shoptally.plans import event_path, ingestion, lake, nightly
 from shoptally.sources.publishing import Target
 from shoptally.sources.readers import read_table, table_path
-from shoptally.sources.replay import deliver
+from shoptally.sources.replay import replayable_files
 from shoptally.sources.scratch import scratch_folder
 from shoptally.streaming import windows
 
@@ -48,17 +47,11 @@ def order_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_event_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly metrics after a run on ten days of events and another that resumes from its checkpoint for the rest."""
-    events = read_table(spark, data_dir, "raw_events")
-    arrivals, checkpoint, output = (scratch_folder(spark, name) for name in ("arrivals", "checkpoint", "hours"))
-
-    def deliver_and_run(rows: DataFrame, batches: int) -> DataFrame:
-        files_per_batch = deliver(rows.select(*windows.INPUT_COLUMNS), arrivals, batches)
-        return lake.process_new_events(spark, arrivals, checkpoint, output, LAKE_DATE, files_per_batch)
-
-    is_early = F.col("created_at") < utc(2024, 6, 11)
-    deliver_and_run(events.where(is_early), batches=1)
-    return deliver_and_run(events.where(~is_early), batches=2)
+    """Hourly metrics after a run on the first event file and another that resumes from its checkpoint for the rest."""
+    path, files = replayable_files(spark, data_dir, "raw_events", windows.INPUT_COLUMNS, batches=2)
+    checkpoint, output = scratch_folder(spark, "checkpoint"), scratch_folder(spark, "hours")
+    lake.process_new_events(spark, path, checkpoint, output, LAKE_DATE, file_pattern=files[0])
+    return lake.process_new_events(spark, path, checkpoint, output, LAKE_DATE)
 
 
 def lake_six_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:

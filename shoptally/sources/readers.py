@@ -24,11 +24,14 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_raw(spark, table_path(folder, table), table)
 
 
-def stream_raw(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_raw(
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None, file_pattern: str = "*"
+) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream with the named table's schema."""
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no input at {path}.")
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    # By default a stream silently skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).options(pathGlobFilter=file_pattern, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,34 +11,26 @@ from shoptally.sources.filesystem import join_path
 from shoptally.sources.readers import read_raw, stream_raw, table_path
 from shoptally.sources.scratch import scratch_folder
 
-# Copies are cut into files of at most this many rows, so that a large batch is read by many tasks.
-MAX_FILE_ROWS = 100_000
-
 
 def replay_table(
     spark: SparkSession, folder: str, table: str, columns: Sequence[str] = ("*",), batches: int = 3
 ) -> DataFrame:
-    """The given columns of all rows of a raw table, as a stream of about ``batches`` micro-batches.
+    """The given columns of all rows of a raw table, as a stream of about ``batches`` micro-batches."""
+    path, files = replayable_files(spark, folder, table, columns, batches)
+    return stream_raw(spark, path, table, math.ceil(len(files) / batches)).select(*columns)
+
+
+def replayable_files(
+    spark: SparkSession, folder: str, table: str, columns: Sequence[str], batches: int
+) -> tuple[str, list[str]]:
+    """A folder that holds a raw table in enough files for ``batches``, and the names of those files.
 
     A batch is made of whole files. A table with enough of them is streamed where it lies;
     one with too few is first copied, unchanged, into smaller files.
     """
     path = table_path(folder, table)
     rows = read_raw(spark, path, table)
-    if len(rows.inputFiles()) >= batches:
-        files_per_batch = _files_per_batch(rows, batches)
-    else:
-        path = scratch_folder(spark, table)
-        files_per_batch = deliver(rows.select(*columns), path, batches)
-    return stream_raw(spark, path, table, files_per_batch).select(*columns)
-
-
-def deliver(rows: DataFrame, inbox: str, batches: int) -> int:
-    """Add the rows to the input folder of a stopped stream; returns how many files make one of ``batches``."""
-    path = join_path(inbox, uuid.uuid4().hex)
-    rows.write.option("maxRecordsPerFile", min(math.ceil(rows.count() / batches), MAX_FILE_ROWS)).parquet(path)
-    return _files_per_batch(rows.sparkSession.read.schema(rows.schema).parquet(path), batches)
-
-
-def _files_per_batch(rows: DataFrame, batches: int) -> int:
-    return max(1, math.ceil(len(rows.inputFiles()) / batches))
+    if len(rows.inputFiles()) < batches:
+        path = join_path(scratch_folder(spark, table), "rows")
+        rows.select(*columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    return path, sorted(file.rpartition("/")[2] for file in read_raw(spark, path, table).inputFiles())

@@ -1,25 +1,26 @@
 """Keeping the metric tables current without recomputing all of history.
 
-Each table records its own progress in its rows. Progress and data are therefore stored by the
-same upsert, and a run that stopped anywhere can simply be started again.
+Each row notes how many staged orders it counts. A day or customer with another number of them is due,
+whenever and under whatever load time its orders arrived. Progress and data are thus stored by the same
+upsert, and a run that stopped anywhere can simply be started again. All kinds of run write the same columns.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.operators.skew import with_partner
-from shoptally.sources.tables import KeyedTable, by_hash, by_year
+from shoptally.sources.audit import AUDIT_COLUMNS, Run
+from shoptally.sources.tables import KeyedTable, VersionedTable, by_year
 from shoptally.warehouse import metrics
 from shoptally.warehouse.marts import attributed_orders
 from shoptally.warehouse.models import Warehouse
-from shoptally.warehouse.staging import stage_orders
 
-# The newest order load that the run which wrote the row had seen.
-LOADED_THROUGH = "loaded_through"
+ORDERS_COUNTED = "orders_counted"
+BOOKKEEPING_COLUMNS = (ORDERS_COUNTED, *AUDIT_COLUMNS)
 
 
 def daily_revenue_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -27,59 +28,68 @@ def daily_revenue_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["date_day"], by_year("date_day"))
 
 
-def lifetime_value_table(spark: SparkSession, path: str) -> KeyedTable:
+def lifetime_value_table(spark: SparkSession, path: str) -> VersionedTable:
     """A stored table with one row per ``customer_id``."""
-    return KeyedTable(spark, path, ["customer_id"], by_hash("customer_id"))
+    return VersionedTable(spark, path, ["customer_id"])
 
 
-def extend_daily_revenue(table: KeyedTable, warehouse: Warehouse, run_number: int, lookback_days: int = 0) -> int:
+def extend_daily_revenue(
+    table: KeyedTable,
+    warehouse: Warehouse,
+    run_number: int | None = None,
+    lookback_days: int = 0,
+    run: Run | None = None,
+) -> int:
     """Add the days after the table's latest one, and return how many were written.
 
-    The date filter reaches the scan, which makes this the cheapest refresh. Its price is that late
-    orders stay uncounted unless they fall in the last ``lookback_days`` stored days.
+    The date filter reaches the scan, which makes this the cheapest refresh. Late orders stay uncounted
+    until ``refresh_daily_revenue`` runs, unless they fall in the last ``lookback_days`` stored days.
     """
     orders = warehouse.stg_orders
     latest_day = table.high_water_mark("date_day")
     if latest_day is not None:
         orders = orders.where(F.col("order_date") > latest_day - timedelta(days=lookback_days))
-    return table.upsert(_daily_revenue(orders, warehouse, run_number))
+    return table.upsert(_daily_revenue(orders, warehouse, run_number, run))
 
 
-def refresh_daily_revenue(table: KeyedTable, warehouse: Warehouse, run_number: int) -> int:
-    """Recompute every day, however old, that newly loaded orders fall on; returns how many."""
-    new_orders, loaded_through = _new_orders(table, warehouse)
-    # One row per calendar day.
-    touched_days = F.broadcast(new_orders.select("order_date").distinct())
-    days = _daily_revenue(warehouse.stg_orders.join(touched_days, "order_date", "left_semi"), warehouse, run_number)
-    return table.upsert(days.withColumn(LOADED_THROUGH, F.lit(loaded_through).cast("timestamp")))
+def refresh_daily_revenue(
+    table: KeyedTable, warehouse: Warehouse, run_number: int | None = None, run: Run | None = None
+) -> int:
+    """Recompute every day, however old, that has orders which it doesn't count yet; returns how many."""
+    orders = warehouse.stg_orders
+    if table.exists():
+        due = _miscounted(orders, table.read().withColumnRenamed("date_day", "order_date"), "order_date")
+        # One value per calendar day; as a filter, they reach the scan.
+        days = [day for (day,) in due.select(F.col("order_date").cast("string")).collect()]
+        orders = orders.where(F.expr(f"order_date IN ({', '.join(f'DATE {day!r}' for day in days) or 'NULL'})"))
+    return table.upsert(_daily_revenue(orders, warehouse, run_number, run))
 
 
-def refresh_lifetime_values(table: KeyedTable, warehouse: Warehouse) -> int:
-    """Recalculate the customers with newly loaded or newly dated orders; returns how many.
+def refresh_lifetime_values(table: VersionedTable, warehouse: Warehouse, run: Run | None = None) -> int:
+    """Recalculate the customers with uncounted or newly dated orders; returns how many.
 
     They are recalculated from their whole history, since the values are cumulative.
     """
-    touching, loaded_through = _new_orders(table, warehouse)
     orders = warehouse.stg_orders
     last_calculated = table.high_water_mark("last_calculated_date")
     if last_calculated is not None:
-        touching = touching.unionByName(orders.where(F.col("order_date") >= last_calculated))
-        orders = with_partner(orders, touching, "customer_id")
+        recent = orders.where(F.col("order_date") >= last_calculated).select("customer_id")
+        orders = with_partner(orders, recent.union(_miscounted(orders, table.read(), "customer_id")), "customer_id")
     facts = attributed_orders(orders, warehouse.stg_customers)
     values = metrics.customer_lifetime_value(facts, warehouse.as_of, warehouse.rules)
-    return table.upsert(values.withColumn(LOADED_THROUGH, F.lit(loaded_through).cast("timestamp")))
+    return table.upsert((run or Run()).stamp(values.join(_counts(orders, "customer_id"), "customer_id")))
 
 
-def _daily_revenue(orders: DataFrame, warehouse: Warehouse, run_number: int) -> DataFrame:
+def _daily_revenue(orders: DataFrame, warehouse: Warehouse, run_number: int | None, run: Run | None) -> DataFrame:
     days = metrics.daily_revenue(attributed_orders(orders, warehouse.stg_customers))
-    return days.withColumn("written_by_run", F.lit(run_number))
+    counted = days.join(_counts(orders, "order_date").withColumnRenamed("order_date", "date_day"), "date_day")
+    return (run or Run()).stamp(counted.withColumn("written_by_run", F.lit(run_number).cast("int")))
+
+
+def _counts(orders: DataFrame, key: str) -> DataFrame:
+    return orders.groupBy(key).agg(F.count("*").alias(ORDERS_COUNTED))
 
 
-def _new_orders(table: KeyedTable, warehouse: Warehouse) -> tuple[DataFrame, datetime | None]:
-    """The staged orders of the loads that the table hasn't seen, and its progress once it has."""
-    unseen = warehouse.raw_orders
-    seen_through = table.high_water_mark(LOADED_THROUGH)
-    if seen_through is not None:
-        unseen = unseen.where(F.col("loaded_at") > seen_through)
-    newest = unseen.agg(F.max("loaded_at")).first()[0]
-    return stage_orders(unseen, warehouse.rules), newest.astimezone(timezone.utc) if newest else seen_through
+def _miscounted(orders: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The keys whose stored row is missing or counts another number of orders."""
+    return _counts(orders, key).join(stored, [key, ORDERS_COUNTED], "left_anti").select(key)

@@ -86,7 +86,7 @@ def daily_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.daily_revenue_table(spark, scratch_folder(spark, "daily_revenue"))
     for run_number, warehouse in enumerate(_successive_runs(spark, data_dir), start=1):
         incremental.extend_daily_revenue(table, warehouse, run_number)
-    return table.read()
+    return table.read().drop(*incremental.BOOKKEEPING_COLUMNS)
 
 
 def daily_revenue_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def daily_revenue_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.daily_revenue_table(spark, scratch_folder(spark, "daily_revenue"))
     for run_number, warehouse in enumerate(_successive_runs(spark, data_dir), start=1):
         incremental.refresh_daily_revenue(table, warehouse, run_number)
-    return table.read().drop(incremental.LOADED_THROUGH)
+    return table.read().drop(*incremental.BOOKKEEPING_COLUMNS)
 
 
 def customer_ltv_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def customer_ltv_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.lifetime_value_table(spark, scratch_folder(spark, "lifetime_value"))
     for warehouse in _successive_runs(spark, data_dir):
         incremental.refresh_lifetime_values(table, warehouse)
-    return table.read().drop(incremental.LOADED_THROUGH)
+    return table.read().drop(*incremental.BOOKKEEPING_COLUMNS)
 
 
 def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

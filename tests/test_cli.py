@@ -54,14 +54,30 @@ def test_times_without_a_zone_are_utc(spark, shoptally, tmp_path):
     add_file(tmp_path, "raw_events", [event(1)])
     hours = "--start 2024-06-10T12:00 --end 2024-06-10T15:00+02:00 --run-number 1"
     assert shoptally(f"aggregate-hours --input-path @/raw_events.parquet --output-path @/hours {hours}") == 0
-    assert values_of(spark.read.parquet(str(tmp_path / "hours")), "total_events") == [1]
+    assert rows_of(spark.read.parquet(str(tmp_path / "hours")), "total_events", "avg_session_duration") == [(1, 0)]
+
+
+def test_business_rules_can_be_set(spark, shoptally, tmp_path):
+    write_lake(tmp_path, raw_orders=[order(1, payment_method="gc")])
+    paths = "--orders-path @/raw_orders.parquet --products-path @/raw_products.parquet --output-path @/out"
+    rules = """--business-rules '{"payment_codes": {"gc": "gift_card"}}'"""
+    assert shoptally(f"enrich-orders {paths} --run-date 2024-06-30 {rules}") == 0
+    assert values_of(spark.read.parquet(str(tmp_path / "out")), "payment_method") == ["gift_card"]
+
+
+def test_two_deliveries_under_one_file_name_are_both_kept(spark, shoptally, tmp_path):
+    for number, rubbish in enumerate(["made-up rubbish", "more made-up rubbish"]):
+        (tmp_path / "events.jsonl").write_text(f"{payload(number)['body']}\n{rubbish}")
+        shoptally("ingest --json-lines --input-path @/events.jsonl --store-path @/store --quarantine-path @/refused")
+    assert spark.read.parquet(str(tmp_path / "refused")).count() == 2
+    assert len(set(values_of(spark.read.parquet(str(tmp_path / "store")), "ingest_id"))) == 2
 
 
 @pytest.mark.parametrize(
     ("line", "status", "printed"),
     [
         ("extend-revenue --lake-folder @ --output-path @/out --run-number 1 --lookback-days 3", 0, "1 days written"),
-        ("refresh-metrics --lake-folder @ --output-path @/out --run-date 2024-07-01 --run-number 1", 0, "2 customers"),
+        ("refresh-metrics --lake-folder @ --output-path @/out --run-date 2024-07-01", 0, "2 customers"),
         ("snapshot-customers --input-path @/customer_extracts.parquet --output-path @/out", 0, "0 versions"),
         ("build-warehouse --lake-folder @ --output-path @/out --run-time 2024-08-01T02:00", 1, ""),
         ("check-rules --lake-folder @", 1, "rule 7"),

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -9,8 +10,9 @@ from shoptally.config import REPORT_TIME, TESTING
 from shoptally.plans import event_path, ingestion, lake, nightly, queries
 from shoptally.plans.supervision import Job, JobFailedError, Retries, run_measured
 from shoptally.quality.report import DataQualityError
-from shoptally.sources.publishing import Target
-from shoptally.sources.tables import AppendTable, KeyedTable
+from shoptally.sources.publishing import Target, read_documentation
+from shoptally.sources.tables import AppendTable, KeyedTable, VersionedTable
+from shoptally.warehouse.models import Warehouse
 from tests.rows import NOON, add_file, customer, event, event_id, order, payload, product, receipt, write_lake
 from tests.support import crashing, rows_of, values_of
 
@@ -41,12 +43,13 @@ def test_a_failing_layer_stops_the_later_ones(spark, tidy_lake, target, tmp_path
     add_file(tidy_lake, "raw_orders", [order(99, customer_id=404)])
     with pytest.raises(DataQualityError, match="stg_orders.customer_id relationships"):
         nightly.run_nightly_build(spark, tidy_lake, target, REPORT_TIME)
-    assert sorted(path.name for path in (tmp_path / "warehouse").iterdir()) == ["audit", "test_failures"]
+    assert sorted(path.name for path in (tmp_path / "warehouse").iterdir()) == ["audit", "staging", "test_failures"]
+    assert read_documentation(spark, target.table_path("stg_customers", "staging")).contains_pii
     assert spark.table("stg_orders").count() == 11
 
 
 def test_a_crashed_build_is_logged_and_completed_by_the_next(spark, tidy_lake, target):
-    with crashing(KeyedTable, "_replace_partitions"):
+    with crashing(KeyedTable, "_replace_partitions"), patch.object(VersionedTable, "upsert", side_effect=OSError):
         nightly.run_nightly_build(spark, tidy_lake, target, REPORT_TIME)
     result = nightly.run_nightly_build(spark, tidy_lake, target, REPORT_TIME)
 
@@ -66,6 +69,21 @@ def test_a_crashed_build_is_logged_and_completed_by_the_next(spark, tidy_lake, t
     assert values_of(log.join(stamped_runs, "run_id"), "rows_affected") == [1, 1, 1, 1, 1, 10, 10]
 
 
+def test_builds_and_refreshes_share_their_tables_and_miss_no_file(spark, tidy_lake, target):
+    nightly.run_nightly_build(spark, tidy_lake, target, REPORT_TIME)
+    backdated = {"order_date": date(2023, 1, 5), "loaded_at": REPORT_TIME - timedelta(days=9)}
+    add_file(tidy_lake, "raw_orders", [order(20), order(21, **backdated)])
+    written = [list(nightly.refresh_metrics(Warehouse(spark, tidy_lake), target).values()) for _ in range(2)]
+    assert written == [[2, 1], [0, 0]]
+
+    add_file(tidy_lake, "raw_orders", [order(22, order_date=date(2024, 6, 30))])
+    models = nightly.run_nightly_build(spark, tidy_lake, target, REPORT_TIME, stop_on_failure=False).models
+    assert rows_of(models.where("layer = 'metrics'"), "row_count", "amount") == [(1, 1200), (3, 1200)]
+    log = nightly.audit_log(spark, target).read().where("model_name = 'daily_revenue'")
+    assert values_of(log, "rows_affected") == [0, 1, 1, 2]
+    assert spark.read.parquet(target.table_path("daily_revenue")).join(log, "run_id").count() == 3
+
+
 def test_a_lake_job_replaces_only_its_own_date(spark, tidy_lake, tmp_path):
     output, earlier, later = str(tmp_path / "out"), date(2024, 6, 29), date(2024, 6, 30)
     lake.aggregate_customers(spark, tidy_lake, output, earlier)
