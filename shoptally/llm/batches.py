@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 # How much text a task unpacks at once. A longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 
+_HASH_BYTES = 1 << 16
+
 
 class Words(NamedTuple):
     """The words of some texts: text ``i`` consists of ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -73,7 +75,12 @@ def as_text(values: pa.Array) -> pa.Array:
 def in_slices(function: Callable[[pa.Array], pa.Array], values: pa.Array, limit: int = SLICE_BYTES) -> pa.Array:
     """Apply a function to string or binary values a few megabytes at a time, to bound its memory."""
     parts = list(slices(pc.binary_length(values).fill_null(0).to_numpy(), limit)) or [slice(0, 0)]
-    return pa.concat_arrays([function(values[part]) for part in parts])
+    results = []
+    for part in parts:
+        results.append(function(values[part]))
+        # Arrow would keep what it has freed, where numpy can't use it.
+        pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(results)
 
 
 def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
@@ -99,8 +106,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each given stretch of the bytes."""
-    terms = mix((ranges(0, lengths) << 8 | data[ranges(starts, lengths)]).view(np.uint64))
-    return mix(wrapping_sums(terms, offsets_of(lengths)))
+    hashes = np.empty(len(starts), np.uint64)
+    for part in slices(lengths, _HASH_BYTES):
+        placed = ranges(0, lengths[part]) << 8 | data[ranges(starts[part], lengths[part])]
+        hashes[part] = mix(wrapping_sums(mix(placed.view(np.uint64)), offsets_of(lengths[part])))
+    return hashes
 
 
 def wrapping_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

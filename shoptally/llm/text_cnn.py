@@ -87,6 +87,7 @@ def train(texts: pa.Array, labels: np.ndarray, positive_share: float, settings:
     random = np.random.default_rng(settings.seed)
     words = split_words(texts, _PLAIN_BYTES)
     word_hashes = _word_hashes(words.vocabulary)
+    pa.default_memory_pool().release_unused()
     model, trust = _initial_model(words, word_hashes, labels, settings, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if all(map(len, classes)):
