@@ -14,8 +14,12 @@ from shoptally.sources.filesystem import join_path, make_temporary_folder, tempo
 # Computes a frame once and returns a frame that reads the stored rows.
 Store = Callable[[DataFrame], DataFrame]
 
-# Shuffle files are of no use once their result is stored, but would stay until a garbage collection.
-_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    # Shuffle files are of no use once their result is stored, but would stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is copied several times on its way to a Python worker and back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20),
+}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -38,7 +42,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
 
     A result that is built from them must be materialized before the block ends.
     """
-    with temporary_folder(spark, _shared_folder(spark), label) as folder, scoped_settings(spark, _DISCARD_SHUFFLES):
+    with temporary_folder(spark, _shared_folder(spark), label) as folder, scoped_settings(spark, _FRUGAL_SETTINGS):
         yield lambda rows: _stored(rows, join_path(folder, uuid.uuid4().hex))
 
 
