@@ -7,15 +7,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.config import PRODUCTION, REPORT_DATE, REPORT_TIME
+from shoptally.config import PAYMENT_CODES, PRODUCTION, REPORT_DATE, REPORT_TIME, BusinessRules
 from shoptally.functions.times import DAY
 from shoptally.operators.frames import literal_rows
 from shoptally.plans import event_path, ingestion, lake, nightly
+from shoptally.plans.rule_impact import rule_impact
 from shoptally.sources.publishing import Target
-from shoptally.sources.readers import read_table, table_path
+from shoptally.sources.readers import table_path
 from shoptally.sources.replay import replayable_files
 from shoptally.sources.scratch import scratch_folder
 from shoptally.streaming import windows
+from shoptally.warehouse.models import Warehouse
 
 # The lake jobs run for the last complete day.
 LAKE_DATE = REPORT_DATE - DAY
@@ -76,3 +78,10 @@ def event_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after all payloads have gone the whole event path into an empty store."""
     payloads, output = table_path(data_dir, "event_payloads"), scratch_folder(spark, "event_path")
     return event_path.run_event_path(spark, payloads, output, PRODUCTION, REPORT_TIME).daily_report
+
+
+def business_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who and how much would change class with a lower value threshold, earlier churn and a gift card code."""
+    codes = PAYMENT_CODES | {"gc": "gift_card"}
+    proposed = BusinessRules(high_value_threshold=5_000, days_to_churn=60, payment_codes=codes)
+    return rule_impact(Warehouse(spark, data_dir), proposed, LAKE_DATE)

@@ -66,7 +66,8 @@ def test_a_crashed_build_is_logged_and_completed_by_the_next(spark, tidy_lake, t
     log = nightly.audit_log(spark, target).read()
     assert values_of(log, "status") == ["completed"] * 12 + ["failed"] * 2
     stamped_runs = spark.read.parquet(target.table_path("fct_orders")).select("run_id").distinct()
-    assert values_of(log.join(stamped_runs, "run_id"), "rows_affected") == [1, 1, 1, 1, 1, 10, 10]
+    # The crashed run had already staged the only day, so this one completes that write and has no day of its own.
+    assert values_of(log.join(stamped_runs, "run_id"), "rows_affected") == [0, 1, 1, 1, 1, 10, 10]
 
 
 def test_builds_and_refreshes_share_their_tables_and_miss_no_file(spark, tidy_lake, target):

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 from shoptally.analytics import queries as analytics
+from shoptally.plans.queries import business_rule_impact
 from shoptally.quality import checks, rules
 from shoptally.quality.queries import run_audit_report
 from shoptally.warehouse.queries import revenue_trends
@@ -81,3 +82,19 @@ def test_rules_beyond_one_plan_all_get_a_row(spark, monkeypatch):
     declared = frame(spark, [rule | {"rule_id": limit, "max_value": limit} for limit in range(5)], "quality_rules")
     results = rules.run_row_rules(declared, {"raw_orders": frame(spark, map(order, range(5)), "raw_orders")})
     assert rows_of(results, "rule_id", "failing") == [(limit, 4 - limit) for limit in range(5)]
+
+
+def test_other_rules_reclass_a_customer_and_an_order(spark, tmp_path):
+    orders = [order(1, order_total=6000, payment_method="gc", order_date=date(2024, 4, 20))]
+    lake = write_lake(tmp_path, raw_customers=[customer(1), customer(2), customer(None)], raw_orders=orders)
+    impact = rows_of(business_rule_impact(spark, lake))
+    assert [row for row in impact if row[2] != row[3]] == [
+        ("customer_aggregation_job", "customer_status", "declining", "at_risk", 1, 6000),
+        ("customer_aggregation_job", "value_segment", "medium_value", "high_value", 1, 6000),
+        ("dim_customers", "customer_status", "declining", "at_risk", 1, 6000),
+        ("dim_customers", "is_high_value", "false", "true", 1, 6000),
+        ("dim_customers", "value_segment", "medium_value", "high_value", 1, 6000),
+        ("fct_orders", "payment_method", "unknown", "gift_card", 1, 6000),
+        ("order_enrichment_job", "payment_method", "unknown", "gift_card", 1, 6000),
+    ]
+    assert ("dim_customers", "customer_status", "never_ordered", "never_ordered", 2, 0) in impact
