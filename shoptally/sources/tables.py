@@ -20,9 +20,15 @@ from shoptally.sources.filesystem import create_text, exists, join_path, names_i
 
 LOAD_ID = "load_id"
 
+# In merged files, the column that holds a row's own load id; and the hidden folder of the loads that they replaced.
+MERGED_FROM, REPLACED = "merged_from", "_replaced"
+
 # Hidden folders beside replaced tables: for the build that is not live, and for the moment of their exchange.
 _STANDBY, _EXCHANGE = "_standby", "_exchange"
 
+# How Spark writes null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class SchemaDriftError(ValueError):
     """Rows were offered whose columns differ from those of the stored table."""
@@ -176,20 +182,21 @@ class AppendTable(_Table):
     """A table that grows by loads, optionally partitioned by a date column.
 
     Each load has partitions of its own and is staged in a folder of its own, so any number
-    of writers may append at once. Writing a load id again replaces that load, which makes
-    retries and replayed streaming batches harmless.
+    of writers may append at once. Writing a load id again replaces that load, except on the days for which
+    compaction has merged it. Either way, retries and replayed streaming batches are harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
         super().__init__(spark, path)
         self.date_column = date_column
+        self._moves_path = join_path(path, "_moves", "pending.json")
 
     def append(self, rows: DataFrame, load_id: str | int | None = None) -> int:
         """Add the rows as one load, under a fresh id unless one is given, and return their number."""
         load = self._conform(rows).withColumn(LOAD_ID, F.lit(uuid.uuid4().hex if load_id is None else str(load_id)))
         dates = [self.date_column] if self.date_column else []
         if dates:
-            load = load.hint("rebalance", *dates)
+            load = self._without_merged_days(load, load_id).hint("rebalance", *dates)
         written = Observation()
         # Observing after the shuffle counts each row once, even if an earlier stage has to run again.
         self._replace_partitions(load.observe(written, F.count("*").alias("rows")), *dates, LOAD_ID)
@@ -197,8 +204,50 @@ class AppendTable(_Table):
 
     def read(self) -> DataFrame:
         """All rows, each with the ``load_id`` that brought it."""
-        schema = self.schema().add(LOAD_ID, "string")
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        self._finish_moves()
+        rows = self.read_folders([self.path])
+        if exists(self.spark, join_path(self.path, REPLACED)):
+            rows = rows.withColumn(LOAD_ID, F.coalesce(MERGED_FROM, LOAD_ID))
+        return rows.select(*self.schema().names, LOAD_ID)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows below some of the table's folders as they are stored, with ``load_id`` and ``merged_from``."""
+        schema = self.schema().add(MERGED_FROM, "string").add(LOAD_ID, "string")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def files(self) -> DataFrame:
+        """A dated table's data files: the names of their ``day`` and ``load`` folders, their ``name`` and ``bytes``."""
+        self._finish_moves()
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        names = (F.split_part("path", F.lit("/"), F.lit(level)) for level in (-3, -2, -1))
+        return listed.select(*names, "length").toDF("day", "load", "name", "bytes")
+
+    def day_folder(self) -> Column:
+        """The name of the folder that holds a row's day."""
+        day = F.coalesce(F.col(self.date_column).cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.date_column}="), day)
+
+    def move_folders(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Rename folders within the table. If this is interrupted, the next use of the table does the rest."""
+        create_text(self.spark, self._moves_path, json.dumps(moves))
+        self._finish_moves()
+
+    def _finish_moves(self) -> None:
+        pending = read_text(self.spark, self._moves_path)
+        if pending is None:
+            return
+        for move in json.loads(pending):
+            source, destination = (join_path(self.path, folder) for folder in move)
+            if exists(self.spark, source):
+                rename(self.spark, source, destination)
+        rename(self.spark, self._moves_path, join_path(self.path, "_moves", f"done-{uuid.uuid4().hex}.json"))
+
+    def _without_merged_days(self, load: DataFrame, load_id: str | int | None) -> DataFrame:
+        if load_id is None:
+            return load
+        self._finish_moves()
+        merged = names_in(self.spark, join_path(self.path, REPLACED, f"{LOAD_ID}={load_id}"))
+        return load.where(~self.day_folder().isin(merged)) if merged else load
 
 
 class KeyedTable(_Table):
