@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.measures import traffic_measures
 from shoptally.functions.numbers import zero_if_null
 from shoptally.functions.times import HOUR, in_period, micros, seconds_between, shift_time, utc_date, utc_hour
 from shoptally.operators.frames import hour_spine, where_filled
+from shoptally.operators.skew import with_partner
+from shoptally.sources.scratch import materialize
 from shoptally.sources.tables import KeyedTable, by_year
 
 TRAFFIC_COLUMNS = ("total_events", "unique_users", "page_views", "purchases", "total_revenue")
 
+# A stored hour's checksum over the sessions that start in it and their numbers of events.
+SESSIONS_DIGEST = "sessions_digest"
+
 
 def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
     """A stored table with one row per ``hour``."""
@@ -34,10 +39,10 @@ def traffic_of_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
     return hours.join(traffic_per_hour(events), "hour", "left").select("hour", *zero_if_null(*TRAFFIC_COLUMNS))
 
 
-def with_session_duration(hourly: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the mean length in seconds of the sessions that start in each hour; null if none does."""
+def with_session_duration(hourly: DataFrame, sessions: DataFrame, *extra: Column) -> DataFrame:
+    """Add the mean seconds, and any ``extra`` aggregates, of the sessions that start in each hour; null without any."""
     durations = sessions.groupBy(utc_hour("session_start").alias("hour")).agg(
-        F.avg(seconds_between("session_start", "session_end")).alias("avg_session_duration")
+        F.avg(seconds_between("session_start", "session_end")).alias("avg_session_duration"), *extra
     )
     return hourly.join(durations, "hour", "left")
 
@@ -50,18 +55,31 @@ def hourly_traffic(events: DataFrame, start: datetime, end: datetime) -> DataFra
 
 def hourly_metrics(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Hourly traffic with session length. Sessions are measured whole, also where they leave the range."""
-    sessions = (
-        where_filled(events, "session_id", "event_time")
-        .groupBy("session_id")
-        .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"))
-        .where(in_period("session_start", start, end))
-    )
-    return with_session_duration(hourly_traffic(events, start, end), sessions)
+    return _with_sessions(hourly_traffic(events, start, end), events, start, end).drop(SESSIONS_DIGEST)
 
 
 def upsert_hours(table: KeyedTable, events: DataFrame, start: datetime, end: datetime, run_number: int) -> int:
     """Replace the stored metrics of a range of hours, picking up late events; returns the hours processed."""
-    return table.upsert(hourly_metrics(events, start, end).withColumn("written_by_run", F.lit(run_number)))
+    hours = _with_sessions(hourly_traffic(events, start, end), events, start, end)
+    return table.upsert(hours.withColumn("written_by_run", F.lit(run_number)))
+
+
+def refresh_hours(table: KeyedTable, events: DataFrame, start: datetime, end: datetime, run_number: int) -> int:
+    """Like ``upsert_hours``, but only for the hours of the range that are missing or outdated.
+
+    An hour is outdated if it has gained an event, or if a session that starts or used to start in it has.
+    The stored counts and digests tell, however the events were delivered. Finding these hours reads only
+    event times and session ids; all else is computed for them alone.
+    """
+    if not table.exists():
+        return upsert_hours(table, events, start, end, run_number)
+    in_range = events.where(in_period("event_time", start, end)).withColumn("hour", utc_hour("event_time"))
+    counts = in_range.groupBy("hour").agg(F.count("*").alias("total_events"))
+    all_hours = hour_spine(events.sparkSession, start, end).join(counts, "hour", "left").fillna(0)
+    present = _with_sessions(all_hours, events, start, end)
+    due = materialize(present.join(table.read(), ["hour", "total_events", SESSIONS_DIGEST], "left_anti"), "due-hours")
+    traffic = traffic_of_hours(with_partner(in_range, due, "hour"), due.select("hour"))
+    return table.upsert(traffic.join(due.drop("total_events"), "hour").withColumn("written_by_run", F.lit(run_number)))
 
 
 def hourly_gaps(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -80,3 +98,18 @@ def hourly_gaps(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
         )
         .drop("stretch")
     )
+
+
+def _with_sessions(hourly: DataFrame, events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    sessions = (
+        where_filled(events, "session_id", "event_time")
+        .groupBy("session_id")
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count("*").alias("event_count"),
+        )
+        .where(in_period("session_start", start, end))
+    )
+    digest = F.bit_xor(F.xxhash64("session_id", "event_count")).alias(SESSIONS_DIGEST)
+    return with_session_duration(hourly, sessions, digest).fillna(0, [SESSIONS_DIGEST])

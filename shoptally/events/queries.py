@@ -51,7 +51,7 @@ def hourly_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_by_then = events.where(F.col("created_at") < first_run)
     hourly.upsert_hours(table, stored_by_then, REPORT_MONTH_START, first_run, run_number=1)
     hourly.upsert_hours(table, events, redo_from, REPORT_MONTH_END, run_number=2)
-    return table.read().drop("avg_session_duration")
+    return table.read().drop("avg_session_duration", hourly.SESSIONS_DIGEST)
 
 
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

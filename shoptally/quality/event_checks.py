@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.config import EVENT_TYPES
 from shoptally.events.validation import CLOCK_TOLERANCE
 from shoptally.functions.measures import is_purchase
 from shoptally.functions.numbers import ratio
-from shoptally.functions.text import tidy_lower
+from shoptally.functions.text import join_flagged, tidy_lower
 from shoptally.functions.times import HOUR, micros, micros_between
 from shoptally.operators.frames import top_per_group, where_filled
 from shoptally.operators.skew import with_partner
@@ -90,6 +90,16 @@ def hourly_checks() -> list[Check]:
     ]
 
 
+def with_offended_checks(hourly: DataFrame) -> DataFrame:
+    """Add ``offended_checks``: the hourly checks that count each hour as failing, sorted and joined by commas."""
+    # The calendar bounds the unpartitioned window.
+    busy_hour, all_hours = F.when(F.col("total_events") > 0, F.col("hour")), Window.partitionBy()
+    in_busy_span = F.col("hour").between(F.min(busy_hour).over(all_hours), F.max(busy_hour).over(all_hours))
+    offences = {check.name: check.failing > 0 for check in hourly_checks() if check.basis is None}
+    offences["completeness"] = in_busy_span & busy_hour.isNull()
+    return hourly.withColumn("offended_checks", join_flagged({name: offences[name] for name in sorted(offences)}))
+
+
 def check_event_store(events: DataFrame, now: datetime) -> QualityReport:
     """Run every check of the event store, whatever the others find, and give the verdict."""
     return QualityReport.of(run_checks(events, store_checks(now)))
