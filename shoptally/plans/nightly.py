@@ -26,6 +26,15 @@ from shoptally.warehouse.models import Warehouse
 
 SUMMARY_SCHEMA = f"model string, layer string, row_count bigint, failed_tests bigint, failures bigint, amount {MONEY}"
 
+# How each metric table is opened, given a session and its path.
+METRIC_TABLES = {
+    "daily_revenue": incremental.daily_revenue_table,
+    "customer_lifetime_value": incremental.lifetime_value_table,
+}
+
+# By model, a step that writes what is due and returns the model's rows.
+_Steps = Mapping[str, Callable[[], DataFrame]]
+
 # The column whose sum serves as each model's control total.
 _CONTROL_COLUMNS = {
     "stg_orders": "order_total",
@@ -79,15 +88,20 @@ def run_nightly_build(
     return NightlyResult(literal_rows(spark, build.summaries, SUMMARY_SCHEMA), reconciliation)
 
 
-def refresh_metrics(warehouse: Warehouse, target: Target) -> dict[str, int]:
+def publish_models(warehouse: Warehouse, target: Target, run: Run | None = None) -> dict[str, int]:
+    """Write what a nightly build writes, without its freshness gate and tests; returns the rows written by model."""
+    run = run or Run()
+    views = _publishing_steps(warehouse, target, run, documentation.VIEWS)
+    marts = _publishing_steps(warehouse, target, run, documentation.MARTS)
+    metrics = _metric_steps(warehouse, target, run, incremental.extend_daily_revenue)
+    return _run_audited({**views, **marts, **metrics}, run, audit_log(warehouse.spark, target))
+
+
+def refresh_metrics(warehouse: Warehouse, target: Target, run: Run | None = None) -> dict[str, int]:
     """Between two builds, bring late orders into the target's metric tables; returns the rows written to each."""
-    run = Run()
+    run = run or Run()
     steps = _metric_steps(warehouse, target, run, incremental.refresh_daily_revenue)
-    try:
-        run_together(warehouse.spark, [partial(run.build, name, step) for name, step in steps.items()])
-    finally:
-        run.save(audit_log(warehouse.spark, target))
-    return {name: run.model_runs[name].rows_affected for name in steps}
+    return _run_audited(steps, run, audit_log(warehouse.spark, target))
 
 
 def audit_log(spark: SparkSession, target: Target) -> AppendTable:
@@ -95,22 +109,40 @@ def audit_log(spark: SparkSession, target: Target) -> AppendTable:
     return AppendTable(spark, target.table_path("model_runs", "audit"))
 
 
-def _metric_steps(
-    warehouse: Warehouse, target: Target, run: Run, update_days: Callable[..., int]
-) -> dict[str, Callable[[], DataFrame]]:
-    """For each metric table, a step that writes what is due and returns the whole table."""
+def _run_audited(steps: _Steps, run: Run, log: AppendTable) -> dict[str, int]:
+    def build(name: str) -> int:
+        rows, record = run.build(name, steps[name]), run.model_runs[name]
+        if record.rows_affected is None:
+            record.rows_affected = rows.count()
+        return record.rows_affected
+
+    try:
+        return dict(zip(steps, run_together(log.spark, [partial(build, name) for name in steps]), strict=True))
+    finally:
+        run.save(log)
+
+
+def _publishing_steps(warehouse: Warehouse, target: Target, run: Run, models: Sequence[Documentation]) -> _Steps:
+    def step(described: Documentation) -> DataFrame:
+        publisher = publish_view if described.materialization == "view" else publish
+        return publisher(run.stamp(getattr(warehouse, described.table)), described, target)
 
-    def step(described: Documentation, open_table: Callable, update: Callable[..., int]) -> DataFrame:
-        table = open_table(warehouse.spark, target.table_path(described.table, described.custom_schema))
+    return {described.table: partial(step, described) for described in models}
+
+
+def _metric_steps(warehouse: Warehouse, target: Target, run: Run, update_days: Callable[..., int]) -> _Steps:
+    def step(described: Documentation, update: Callable[..., int]) -> DataFrame:
+        path = target.table_path(described.table, described.custom_schema)
+        table = METRIC_TABLES[described.table](warehouse.spark, path)
         run.model_runs[described.table].rows_affected = update(table, warehouse, run=run)
-        store_documentation(warehouse.spark, table.path, described)
+        store_documentation(warehouse.spark, path, described)
         return table.read()
 
-    tables = [
-        (documentation.DAILY_REVENUE, incremental.daily_revenue_table, update_days),
-        (documentation.CUSTOMER_LIFETIME_VALUE, incremental.lifetime_value_table, incremental.refresh_lifetime_values),
+    updates = [
+        (documentation.DAILY_REVENUE, update_days),
+        (documentation.CUSTOMER_LIFETIME_VALUE, incremental.refresh_lifetime_values),
     ]
-    return {described.table: partial(step, described, *upkeep) for described, *upkeep in tables}
+    return {described.table: partial(step, described, update) for described, update in updates}
 
 
 class _Build:
@@ -125,30 +157,18 @@ class _Build:
         self.summaries: list[tuple] = []
 
     def staging(self) -> None:
-        views = documentation.STG_CUSTOMERS, documentation.STG_ORDERS, documentation.STG_PRODUCTS
-        steps = {view.table: partial(self._view, view) for view in views}
+        steps = _publishing_steps(self.warehouse, self.target, self.run, documentation.VIEWS)
         self._layer("staging", steps, partial(model_checks.staging_layer, as_of=self.warehouse.as_of))
 
     def marts(self) -> list[DataFrame]:
-        steps = {
-            "dim_customers": lambda: self._replace(self.warehouse.dim_customers, documentation.DIM_CUSTOMERS),
-            "fct_orders": lambda: self._replace(self.warehouse.fct_orders, documentation.FCT_ORDERS),
-        }
+        steps = _publishing_steps(self.warehouse, self.target, self.run, documentation.MARTS)
         return self._layer("marts", steps, model_checks.mart_layer)
 
     def metrics(self) -> list[DataFrame]:
         steps = _metric_steps(self.warehouse, self.target, self.run, incremental.extend_daily_revenue)
         return self._layer("metrics", steps, model_checks.metric_layer)
 
-    def _view(self, described: Documentation) -> DataFrame:
-        return publish_view(self.run.stamp(getattr(self.warehouse, described.table)), described, self.target)
-
-    def _replace(self, rows: DataFrame, described: Documentation) -> DataFrame:
-        return publish(self.run.stamp(rows), described, self.target)
-
-    def _layer(
-        self, layer: str, steps: Mapping[str, Callable[[], DataFrame]], tests: Callable[..., Sequence[CheckedModel]]
-    ) -> list[DataFrame]:
+    def _layer(self, layer: str, steps: _Steps, tests: Callable[..., Sequence[CheckedModel]]) -> list[DataFrame]:
         """Build a layer's models side by side, then measure and test them. The audit log is written come what may."""
         try:
             built = run_together(self.spark, [partial(self.run.build, name, step) for name, step in steps.items()])

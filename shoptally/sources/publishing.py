@@ -49,6 +49,9 @@ class Documentation:
     contains_pii: bool = False
     custom_schema: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
+    materialization: str = "table"
+    refresh_frequency: str = "daily"
+    parents: list[str] = field(default_factory=list)
 
 
 def publish(rows: DataFrame, documentation: Documentation, target: Target) -> DataFrame:
