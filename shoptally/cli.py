@@ -18,13 +18,13 @@ from pyspark.sql import SparkSession
 from shoptally.config import DEFAULT_RULES, ENVIRONMENTS, PRODUCTION, BusinessRules, Environment
 from shoptally.events import hourly
 from shoptally.events.store import event_store, quarantine_table
-from shoptally.plans import ingestion, lake, nightly
+from shoptally.plans import backfill, catalog, ingestion, lake, nightly, release, restatement
 from shoptally.plans.event_path import run_event_path
 from shoptally.quality import event_checks, rules, suites
 from shoptally.quality.report import DataQualityError
 from shoptally.registry import ready_made_queries
 from shoptally.session import build_session
-from shoptally.sources import order_csv, publishing, readers, text_files
+from shoptally.sources import compaction, order_csv, publishing, readers, text_files
 from shoptally.sources.filesystem import exists, join_path
 from shoptally.sources.tables import replace_table
 from shoptally.streaming import jobs
@@ -71,10 +71,61 @@ def build_warehouse(
     result.models.show(truncate=False)
     result.reconciliation.results.show(truncate=False)
     if register:
-        for mart in (documentation.DIM_CUSTOMERS, documentation.FCT_ORDERS):
+        for mart in documentation.MARTS:
             print(f"registered {publishing.register(spark, mart, destination)}")
 
 
+def publish_models(
+    spark: SparkSession,
+    lake_folder: str,
+    output_path: str,
+    run_time: datetime,
+    target: str = "dev",
+    business_rules: BusinessRules = DEFAULT_RULES,
+) -> None:
+    """Write what build-warehouse writes, without its freshness gate and tests."""
+    warehouse = Warehouse(spark, lake_folder, run_time.astimezone(timezone.utc).date(), business_rules)
+    for model, rows in nightly.publish_models(warehouse, publishing.Target(target, output_path)).items():
+        print(f"{model}: {rows} rows")
+
+
+def write_catalog(
+    spark: SparkSession, lake_folder: str, warehouse_path: str, output_path: str, target: str = "dev"
+) -> None:
+    """List the columns, documentation and lineage of a built warehouse, as table catalog under --output-path."""
+    published = publishing.Target(target, warehouse_path)
+    print(f"{catalog.write_catalog(Warehouse(spark, lake_folder), published, output_path).count()} columns listed")
+
+
+def release_marts(
+    spark: SparkSession,
+    lake_folder: str,
+    output_path: str,
+    run_date: date,
+    target: str = "dev",
+    business_rules: BusinessRules = DEFAULT_RULES,
+) -> None:
+    """Build both marts and make them live together, if their row count and revenue pass."""
+    warehouse = Warehouse(spark, lake_folder, run_date, business_rules)
+    print(f"release {release.release_marts(warehouse, publishing.Target(target, output_path))} is live")
+
+
+def roll_back_marts(spark: SparkSession, output_path: str, target: str = "dev") -> None:
+    """Make the release before the live one live again."""
+    print(f"release {release.roll_back(spark, publishing.Target(target, output_path))} is live")
+
+
+def restate_orders(
+    spark: SparkSession,
+    orders_path: str,
+    output_path: str,
+    run_time: datetime,
+    business_rules: BusinessRules = DEFAULT_RULES,
+) -> None:
+    """Keep each order once, correct daily revenue for re-sent ones, and log what each day's loads changed."""
+    print(f"{restatement.restate_orders(spark, orders_path, output_path, run_time, business_rules)} orders written")
+
+
 def refresh_metrics(
     spark: SparkSession,
     lake_folder: str,
@@ -180,6 +231,21 @@ def aggregate_hours(
     print(f"{hourly.upsert_hours(table, events, start, end, run_number)} hours processed")
 
 
+def backfill_hours(spark: SparkSession, input_path: str, output_path: str, start: datetime, end: datetime) -> None:
+    """Find and write the missing and outdated hours from --start up to --end, then check the hourly table."""
+    events, table = readers.read_raw(spark, input_path, "raw_events"), hourly.hourly_table(spark, output_path)
+    result = backfill.backfill_hours(events, table, start, end)
+    print(f"{result.hours_processed} hours processed")
+    result.quality.results.show(truncate=False)
+    result.quality.raise_if_failed()
+
+
+def compact_events(spark: SparkSession, store_path: str, target_bytes: int = compaction.TARGET_BYTES) -> None:
+    """Merge the small files of an event store, day by day."""
+    result = compaction.compact(event_store(spark, store_path), target_bytes)
+    print(f"{result.files_before} files before, {result.files_after} after")
+
+
 def check_events(spark: SparkSession, input_path: str, run_time: datetime) -> None:
     """Run the quality checks of an event table."""
     report = event_checks.check_event_store(readers.read_raw(spark, input_path, "raw_events"), run_time)
@@ -253,6 +319,11 @@ COMMANDS = (
     load_seeds,
     load_orders,
     build_warehouse,
+    publish_models,
+    write_catalog,
+    release_marts,
+    roll_back_marts,
+    restate_orders,
     refresh_metrics,
     extend_revenue,
     snapshot_customers,
@@ -263,6 +334,8 @@ COMMANDS = (
     ingest,
     analyse_events,
     aggregate_hours,
+    backfill_hours,
+    compact_events,
     check_events,
     check_suite,
     check_rules,

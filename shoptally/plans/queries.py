@@ -6,16 +6,33 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shoptally.config import PAYMENT_CODES, PRODUCTION, REPORT_DATE, REPORT_TIME, BusinessRules
-from shoptally.functions.times import DAY
+from pyspark.sql import functions as F
+
+from shoptally.config import (
+    PAYMENT_CODES,
+    PRODUCTION,
+    REPORT_DATE,
+    REPORT_MONTH_END,
+    REPORT_MONTH_START,
+    REPORT_TIME,
+    BusinessRules,
+    utc,
+)
+from shoptally.events.hourly import hourly_table
+from shoptally.events.store import event_store
+from shoptally.functions.times import DAY, in_period, utc_date
 from shoptally.operators.frames import literal_rows
 from shoptally.plans import event_path, ingestion, lake, nightly
+from shoptally.plans.backfill import backfill_hours
+from shoptally.plans.catalog import write_catalog
+from shoptally.plans.restatement import RestatedOrders, restate_orders
 from shoptally.plans.rule_impact import rule_impact
+from shoptally.sources.compaction import compact
 from shoptally.sources.publishing import Target
-from shoptally.sources.readers import table_path
+from shoptally.sources.readers import read_table, table_path
 from shoptally.sources.replay import replayable_files
 from shoptally.sources.scratch import scratch_folder
+from shoptally.sources.tables import LOAD_ID
 from shoptally.streaming import windows
 from shoptally.warehouse.models import Warehouse
 
@@ -85,3 +102,51 @@ def business_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = PAYMENT_CODES | {"gc": "gift_card"}
     proposed = BusinessRules(high_value_threshold=5_000, days_to_churn=60, payment_codes=codes)
     return rule_impact(Warehouse(spark, data_dir), proposed, LAKE_DATE)
+
+
+def warehouse_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the seven published models, with their documentation, lineage and sizes."""
+    warehouse, target = Warehouse(spark, data_dir), Target("dev", scratch_folder(spark, "warehouse"))
+    nightly.publish_models(warehouse, target)
+    return write_catalog(warehouse, target, scratch_folder(spark, "catalog"))
+
+
+def order_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's loads changed the orders and revenue of each order day, as logged by three runs."""
+    target = scratch_folder(spark, "restated_orders")
+    for run_time in (utc(2024, 1, 1), utc(2024, 6, 1), None):
+        restate_orders(spark, table_path(data_dir, "raw_orders"), target, run_time)
+    return RestatedOrders(spark, target).restatements()
+
+
+def hourly_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked hours of the report month, after a run in mid-month and one that repairs what is outdated."""
+    events, table = read_table(spark, data_dir, "raw_events"), hourly_table(spark, scratch_folder(spark, "hours"))
+    first_run = utc(2024, 6, 20)
+    backfill_hours(events.where(F.col("created_at") < first_run), table, REPORT_MONTH_START, first_run)
+    return backfill_hours(events, table, REPORT_MONTH_START, REPORT_MONTH_END).hours
+
+
+def event_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, loads and files of each day of a store that took three loads and was compacted twice."""
+    events = read_table(spark, data_dir, "raw_events").withColumn("event_date", utc_date("event_time"))
+    store, second, third = event_store(spark, scratch_folder(spark, "store")), utc(2024, 6, 11), utc(2024, 6, 21)
+    store.append(events.where(F.col("created_at") < second))
+    store.append(events.where(in_period("created_at", second, third)))
+    compact(store)
+    store.append(events.where(F.col("created_at") >= third))
+    compact(store)
+
+    days = (
+        store.read()
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_id").alias("event_ids"),
+            F.count_distinct(LOAD_ID).cast("int").alias("loads"),
+            F.min("ingest_id").alias("first_ingest_id"),
+            F.max("ingest_id").alias("last_ingest_id"),
+        )
+    )
+    files = store.files().groupBy("day").agg(F.count("*").cast("int").alias("data_files"))
+    return days.join(files, store.day_folder() == F.col("day")).drop("day")
