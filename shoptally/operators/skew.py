@@ -9,8 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from shoptally.operators.frames import literal_rows, where_filled
 from shoptally.session import shuffle_partitions
@@ -24,7 +25,11 @@ MAX_HOT_KEYS = 1_000
 LANES_PER_PARTITION = 4
 SAMPLE_BYTES_PER_LANE = 16 << 10
 
+# The most 64-bit words that a filter of keys has. Beyond some fifty million keys it lets more strangers pass.
+MAX_FILTER_WORDS = 1 << 22
+
 _KEY_HASH, _LANES, _LANE = "_key_hash", "_lanes", "_lane"
+_WORD, _BITS = "_word", "_bits"
 
 
 def input_bytes(rows: DataFrame) -> int | None:
@@ -82,8 +87,7 @@ def join_skewed(
     widths = F.broadcast(literal_rows(rows.sparkSession, hot.items(), f"{_KEY_HASH} bigint, {_LANES} int"))
     is_listed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)) == F.col(_KEY_HASH)
     lanes = F.coalesce(_LANES, F.lit(1))
-    # The input partition, unlike a random number, puts a row in the same lane when its task is run again.
-    dealt = rows.join(widths, is_listed, "left").withColumn(_LANE, F.spark_partition_id() % lanes)
+    dealt = rows.join(widths, is_listed, "left").withColumn(_LANE, F.pmod(_lot(rows, keys), lanes))
     copied = lookup.join(widths, is_listed, "left").withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop(_KEY_HASH, _LANES).join(copied.drop(_KEY_HASH, _LANES), [*keys, _LANE], how).drop(_LANE)
 
@@ -113,6 +117,18 @@ def without_partner(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return join_skewed(rows, _distinct_keys(others, key), [key], "left_anti")
 
 
+def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in ``others``, where it has the same type, and a few more; ``rows`` isn't shuffled.
+
+    Before an exact join, this spares a long history the shuffle. Each key of ``others`` sets one bit of a bitmap.
+    """
+    position = F.pmod(F.xxhash64(key), F.lit(64 * MAX_FILTER_WORDS)).cast("int")
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
+    # At most MAX_FILTER_WORDS rows.
+    bitmap = F.broadcast(others.groupBy(word.alias(_WORD)).agg(F.bit_or(bit).alias(_BITS)))
+    return rows.join(bitmap, (word == F.col(_WORD)) & (bit.bitwiseAND(F.col(_BITS)) != 0), "left_semi")
+
+
 def join_spread(stream: DataFrame, lookup: DataFrame, key: str, row_id: str, lanes: int = 64) -> DataFrame:
     """A balanced left join for a stream, whose hot keys can't be known beforehand.
 
@@ -127,6 +143,15 @@ def join_spread(stream: DataFrame, lookup: DataFrame, key: str, row_id: str, lan
     return spread.join(copied, [key, _LANE], "left").drop(_LANE)
 
 
+def _lot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among a key's rows and, unlike a random one, stays the same when a task is run again.
+
+    It comes from the input partition and the first number or time beside the keys, which is usually the row's id.
+    """
+    cheap = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, NumericType | TimestampType)]
+    return F.hash(*cheap[:1], F.lit(0)).cast("long") + F.spark_partition_id()
+
+
 def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """A large input may have few keys. Storing them shows their real size before the join is planned."""
     keys = rows.select(key).distinct()

@@ -16,7 +16,7 @@ from shoptally.operators.frames import hour_spine
 from shoptally.operators.ordered import with_next, with_rank
 from shoptally.operators.pairs import recurring_pairs
 from shoptally.operators.quantiles import with_quantile_scores
-from shoptally.operators.skew import hot_keys, join_many, join_skewed
+from shoptally.operators.skew import hot_keys, join_many, join_skewed, narrowed_to
 from shoptally.session import scoped_settings
 from tests.rows import frame
 from tests.support import rows_of, values_of
@@ -45,8 +45,14 @@ def test_a_join_with_hot_keys_on_both_sides_equals_the_plain_one(spark, nothing_
     assert rows_of(join_many(rows, others, "key", how)) == rows_of(rows.join(others, "key", how))
 
 
-def test_a_skewed_join_spreads_the_hot_key(spark, nothing_is_small):
-    rows = lopsided(spark, 8000)
+def test_narrowing_keeps_every_partner_and_few_strangers(spark):
+    kept = set(values_of(narrowed_to(spark.range(100_000), spark.range(0, 100_000, 50), "id"), "id"))
+    assert kept >= set(range(0, 100_000, 50)) and len(kept) < 2020
+
+
+@pytest.mark.parametrize("gathered", [False, True], ids=["from all partitions", "from one partition"])
+def test_a_skewed_join_spreads_the_hot_key(spark, nothing_is_small, gathered):
+    rows = lopsided(spark, 8000).repartition(16, "key") if gathered else lopsided(spark, 8000)
     lookup = rows.groupBy("key").count()
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
         joined = join_skewed(rows, lookup, ["key"]).select(F.spark_partition_id().alias("task"), "count")
