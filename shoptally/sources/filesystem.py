@@ -87,6 +87,15 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         filesystem.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, unique path in ``parent``. It is removed if the ``with`` block succeeds, and else kept for recovery."""
+    path = join_path(parent, uuid.uuid4().hex)
+    yield path
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

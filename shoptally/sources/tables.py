@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptally.sources.filesystem import create_text, exists, join_path, names_in, read_text, rename, write_text
+from shoptally.sources.filesystem import (
+    create_text,
+    exists,
+    join_path,
+    names_in,
+    read_text,
+    rename,
+    staging_folder,
+    write_text,
+)
 
 LOAD_ID = "load_id"
 
@@ -210,6 +219,14 @@ class AppendTable(_Table):
             rows = rows.withColumn(LOAD_ID, F.coalesce(MERGED_FROM, LOAD_ID))
         return rows.select(*self.schema().names, LOAD_ID)
 
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        """Like ``read``, but opens only the files in the named folders of days."""
+        return self.read().where(self.day_folder().isin(list(days)))
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The folders for the days that occur in some rows. The calendar bounds their number."""
+        return rows.agg(F.collect_set(self.day_folder())).first()[0]
+
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows below some of the table's folders as they are stored, with ``load_id`` and ``merged_from``."""
         schema = self.schema().add(MERGED_FROM, "string").add(LOAD_ID, "string")
@@ -259,15 +276,13 @@ class KeyedTable(_Table):
     job alone; others read the folder as plain Parquet.
     """
 
-    _STAGED = "staged"
-    _APPLIED = "applied"
-
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partitioning: Partitioning) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.partitioning = partitioning
-        self._staged_path = join_path(path, "_upsert", "rows")
-        self._status_path = join_path(path, "_upsert", "status")
+        self._staging = join_path(path, "_upsert")
+        # Names the staged folder while its rows are being swapped in, and is empty otherwise.
+        self._pending_path = join_path(self._staging, "pending")
 
     def read(self) -> DataFrame:
         """The rows as of the last upsert. The frame is good until the next one."""
@@ -285,29 +300,30 @@ class KeyedTable(_Table):
 
         staged = Observation()
         measures = F.count("*").alias("rows"), F.collect_set(partition).alias("partitions")
-        changes.observe(staged, *measures).write.mode("overwrite").parquet(self._staged_path)
-        if staged.get["rows"]:
-            self._stage_surviving_rows(staged.get["partitions"])
-            write_text(self.spark, self._status_path, self._STAGED)
-            self._apply_staged_rows()
+        with staging_folder(self.spark, self._staging) as staged_path:
+            changes.observe(staged, *measures).write.parquet(staged_path)
+            if staged.get["rows"]:
+                self._stage_surviving_rows(staged_path, staged.get["partitions"])
+                write_text(self.spark, self._pending_path, staged_path.rpartition("/")[2])
+                self._apply_staged_rows(staged_path)
         return staged.get["rows"]
 
-    def _stage_surviving_rows(self, partitions: Iterable[int]) -> None:
+    def _stage_surviving_rows(self, staged_path: str, partitions: Iterable[int]) -> None:
         folders = (join_path(self.path, f"{self.partitioning.name}={value}") for value in partitions)
         present = [folder for folder in folders if exists(self.spark, folder)]
         if present:
-            stored, changes = self._read(*present), self._read(self._staged_path)
+            stored, changes = self._read(*present), self._read(staged_path)
             same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
-            stored.join(changes, same_key, "left_anti").write.mode("append").parquet(self._staged_path)
+            stored.join(changes, same_key, "left_anti").write.mode("append").parquet(staged_path)
 
-    def _apply_staged_rows(self) -> None:
+    def _apply_staged_rows(self, staged_path: str) -> None:
         partition = self.partitioning.name
-        self._replace_partitions(self._read(self._staged_path).hint("rebalance", partition), partition)
-        write_text(self.spark, self._status_path, self._APPLIED)
+        self._replace_partitions(self._read(staged_path).hint("rebalance", partition), partition)
+        write_text(self.spark, self._pending_path, "")
 
     def _finish_interrupted_upsert(self) -> None:
-        if read_text(self.spark, self._status_path) == self._STAGED:
-            self._apply_staged_rows()
+        if pending := read_text(self.spark, self._pending_path):
+            self._apply_staged_rows(join_path(self._staging, pending))
 
     def _read(self, *folders: str) -> DataFrame:
         schema = self.schema().add(self.partitioning.name, "integer")

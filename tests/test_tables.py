@@ -44,6 +44,7 @@ def test_an_upsert_replaces_its_keys_and_leaves_other_partitions_unwritten(spark
     assert rows_of(table.read()) == [(OLD, 1), (NEW, 20), (NEWER, 3)]
     assert set(tmp_path.glob("year=2023/*")) == old_files
     assert values_of(spark.read.parquet(table.path), "amount") == [1, 3, 20]
+    assert not list(tmp_path.glob("_upsert/**/*.parquet"))
 
 
 def test_an_upsert_may_be_computed_from_the_table_itself(table):
