@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptally.config import Environment
 from shoptally.events import hourly, rollups
 from shoptally.events.enrichment import enrich
+from shoptally.events.key_index import KeyIndex
 from shoptally.events.store import event_store, quarantine_table
 from shoptally.functions.numbers import money_sum, zero_if_null
 from shoptally.functions.times import hours_of_day, utc_date
@@ -23,7 +24,7 @@ from shoptally.quality.report import QualityReport
 from shoptally.session import run_together
 from shoptally.sources.filesystem import join_path
 from shoptally.sources.readers import read_raw
-from shoptally.sources.tables import LOAD_ID, DailyTable, KeyedTable, by_day, by_month, replace_table
+from shoptally.sources.tables import LOAD_ID, DailyTable, KeyedTable, by_day, by_month, by_year, replace_table
 
 INGESTION_RETRY_DELAY = timedelta(seconds=5)
 
@@ -40,6 +41,7 @@ class EventTables:
             spark, join_path(folder, "product_metrics"), ["event_date", "product_id"], by_month("event_date")
         )
         self.hours = hourly.hourly_table(spark, join_path(folder, "hourly_metrics"))
+        self.users = KeyedTable(spark, join_path(folder, "daily_users"), ["event_date"], by_year("event_date"))
         # A late event can move a session's start, but not the day on which it was first stored.
         self.sessions = KeyedTable(spark, join_path(folder, "sessions"), ["session_id"], by_day("first_stored"))
 
@@ -58,7 +60,7 @@ def run_event_path(
 ) -> EventPathResult:
     """Ingest the payloads, bring every derived table up to date, and check the result.
 
-    Only the sessions and days that the input has a bearing on are rebuilt. They follow from the
+    Only the days of the input's sessions are read, rebuilt and checked. They follow from the
     input rather than from what was inserted, so a restart completes the work of a stopped run.
     """
     tables = EventTables(spark, output_folder)
@@ -68,13 +70,10 @@ def run_event_path(
         lambda: ingest_payloads(payloads, tables.store, tables.quarantine, strict=environment.strict_validation),
     )
 
-    events = tables.store.read().drop(LOAD_ID)
-    of_touched_sessions = with_partner(events, ingestion.validated.where("is_valid"), "session_id")
-    # Days are fetched as numbers, because a wrong clock can name one that Python's calendar lacks.
-    day = F.unix_date("event_date")
-    touched_days = of_touched_sessions.agg(F.collect_set(day)).first()[0]
-    _rebuild(tables, of_touched_sessions, events.where(day.isin(touched_days)))
-    return EventPathResult(ingestion, _check(tables, events, run_time), daily_report(tables))
+    delivered = ingestion.validated.where("is_valid")
+    of_touched_days = KeyIndex(tables.store).days_with(delivered, "session_id").drop(LOAD_ID)
+    _rebuild(tables, with_partner(of_touched_days, delivered, "session_id"), of_touched_days)
+    return EventPathResult(ingestion, _check(tables, of_touched_days, run_time), daily_report(tables))
 
 
 def daily_report(tables: EventTables) -> DataFrame:
@@ -95,10 +94,9 @@ def daily_report(tables: EventTables) -> DataFrame:
         .groupBy("event_date")
         .agg(F.count("*").alias("products"), F.min_by("product_id", best_first).alias("top_product_id"))
     )
-    users = tables.store.read().groupBy("event_date").agg(F.count_distinct("user_id").alias("unique_users"))
     starts = tables.sessions.read().groupBy(utc_date("session_start").alias("event_date"))
     report = (
-        traffic.join(users, "event_date")
+        traffic.join(tables.users.read(), "event_date")
         .join(products, "event_date", "left")
         .join(starts.agg(F.count("*").alias("sessions_started")), "event_date", "left")
     )
@@ -121,8 +119,10 @@ def _rebuild(tables: EventTables, of_sessions: DataFrame, of_days: DataFrame) ->
         traffic = hourly.traffic_of_hours(of_days, all_hours)
         tables.hours.upsert(hourly.with_session_duration(traffic, tables.sessions.read()))
 
+    users = of_days.groupBy("event_date").agg(F.count_distinct("user_id").alias("unique_users"))
     steps = [
         sessions_then_hours,
+        lambda: tables.users.upsert(users),
         lambda: tables.enriched.replace_days(enrich(of_days)),
         lambda: tables.products.upsert(rollups.product_days(of_days)),
     ]

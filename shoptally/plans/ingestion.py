@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptally.events.key_index import KeyIndex
 from shoptally.events.store import event_store, quarantine_table
 from shoptally.events.validation import accepted_events, refused_payloads, validate_payloads
 from shoptally.operators.frames import first_per_key, union_all
-from shoptally.operators.skew import is_small
+from shoptally.operators.skew import narrowed_to
 from shoptally.session import run_together
 from shoptally.sources.readers import read_raw
 from shoptally.sources.scratch import materialize
@@ -35,7 +36,8 @@ class Ingestion:
 
     def outcomes(self) -> DataFrame:
         """Whether each payload of the run was ``inserted``, a ``duplicate`` or ``quarantined``, by what is stored."""
-        stored = self.store.read().select(F.col("ingest_id").alias("receipt_id"), "event_date")
+        delivered_days = self.store.read_days(self.store.days_of(accepted_events(self.validated)))
+        stored = delivered_days.select(F.col("ingest_id").alias("receipt_id"), "event_date")
         refused = self.quarantine.read().select("receipt_id", "errors")
         payloads = self.validated.select("receipt_id", "event_id")
         found = payloads.join(stored, "receipt_id", "left").join(refused, "receipt_id", "left")
@@ -71,16 +73,19 @@ def ingest_payloads(
     """Store the first valid payload of each new event id, and quarantine the invalid payloads.
 
     Both tables are asked what they already hold, so a repeated or restarted run adds nothing twice.
+    Of the store, only the days on which its index has one of the offered ids are read.
     """
     counts = Observation()
     measures = F.count("*").alias("total"), F.count_if("is_valid").alias("valid")
     # Parsing is the costly part, so it is done once for all that follows.
     validated = materialize(validate_payloads(payloads, strict).observe(counts, *measures), "validated")
 
-    known_events = _contents(store) + ([] if archive is None else [archive])
+    known_events = [KeyIndex(store).days_with(accepted_events(validated), "event_id")] if store.exists() else []
+    known_events += [] if archive is None else [archive]
+    known_payloads = [quarantine.read()] if quarantine.exists() else []
     events = first_per_key(accepted_events(validated), "event_id", "ingest_id")
     events = _unseen(events, "event_id", known_events, validated)
-    refused = _unseen(refused_payloads(validated), "receipt_id", _contents(quarantine), validated)
+    refused = _unseen(refused_payloads(validated), "receipt_id", known_payloads, validated)
     inserted, _ = run_together(store.spark, [lambda: store.append(events), lambda: quarantine.append(refused)])
 
     total, valid = counts.get["total"], counts.get["valid"]
@@ -88,19 +93,9 @@ def ingest_payloads(
     return Ingestion(total, valid, total - valid, inserted, validated, store, quarantine)
 
 
-def _contents(table: AppendTable) -> list[DataFrame]:
-    return [table.read()] if table.exists() else []
-
-
 def _unseen(rows: DataFrame, key: str, stored: Sequence[DataFrame], delivery: DataFrame) -> DataFrame:
-    """Those rows of a delivery, with unique keys, that no stored table has yet.
-
-    For a small delivery the stored keys are first narrowed to the offered ones, so that the store
-    is scanned but never shuffled.
-    """
+    """Those rows of a delivery, with unique keys, that no stored table has yet."""
     if not stored:
         return rows
-    known = union_all(table.select(key) for table in stored)
-    if is_small(delivery):
-        known = known.join(F.broadcast(delivery.select(key)), key, "left_semi")
+    known = narrowed_to(union_all(table.select(key) for table in stored), delivery, key)
     return rows.join(known.distinct(), key, "left_anti")

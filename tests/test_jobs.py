@@ -175,3 +175,19 @@ def test_the_event_path_takes_in_a_late_delivery_even_across_a_crash(spark, tmp_
     assert values_of(tables.sessions.read(), "total_revenue") == [0, 40]
     assert values_of(tables.hours.read().dropna(), "avg_session_duration") == [0, 13 * 3600]
     assert spark.read.parquet(f"{output}/quality_results").count() == result.quality.total
+
+
+def test_a_delivery_reads_only_the_days_of_its_own_events_and_sessions(spark, tmp_path):
+    def run(name: str, payloads: list[dict]):
+        delivery = add_file(tmp_path / name, "event_payloads", payloads)
+        return event_path.run_event_path(spark, delivery, str(tmp_path / "out"), replace(TESTING, max_retries=0), NOON)
+
+    run("first", [payload(day, session_id=f"old {day}", timestamp=f"2024-06-0{day}T12:00:00Z") for day in (1, 2)])
+    # The first day's file is spoilt on purpose, so that reading it would fail.
+    [untouched] = tmp_path.glob("out/events/event_date=2024-06-01/*/*.parquet")
+    untouched.write_text("not Parquet")
+    result = run("second", [payload(3), payload(4, event_id=event_id(2))])
+
+    assert result.ingestion.inserted == 1
+    expected = [(date(2024, 6, day), 1, 1) for day in (1, 2, 10)]
+    assert rows_of(result.daily_report, "event_date", "total_events", "unique_users") == expected
