@@ -2,5 +2,5 @@
 
 Events come days late, and client clocks run years ahead. A watermark would drop the former as
 soon as it had seen the latter, so no job here uses one. State is instead bounded by the calendar,
-or kept on disk: in RocksDB, where a batch looks up only its own keys, or in the output table itself.
+or kept on disk: in RocksDB, where a batch looks up only its own keys, or in a table beside the output.
 """

@@ -6,41 +6,74 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.measures import is_cart_add, is_purchase
-from shoptally.functions.times import floor_time, seconds_between, shift_time
+from shoptally.functions.times import floor_time, seconds_between, shift_time, utc_date
 from shoptally.operators.frames import where_filled
+from shoptally.operators.skew import join_many, narrowed_to
+from shoptally.sources.tables import LOAD_ID, AppendTable
+from shoptally.streaming.runner import StreamRunner, batch_load_id
 
 INPUT_COLUMNS = ("ingest_id", "session_id", "product_id", "event_type", "event_time")
 
 CONVERSION_WINDOW = timedelta(minutes=30)
 
 
-def conversions(events: DataFrame, within: timedelta = CONVERSION_WINDOW) -> DataFrame:
+def track_conversions(
+    events: DataFrame,
+    seen: AppendTable,
+    pairs: AppendTable,
+    runner: StreamRunner,
+    within: timedelta = CONVERSION_WINDOW,
+) -> StreamingQuery:
+    """Append each pair in the batch that brings the second of its events, whichever that is.
+
+    The stream has no state of its own. Cart adds and purchases are kept once, in the table ``seen`` by
+    ``event_date``, and a batch reads only the days on which its own events can have partners.
+    """
+    runner.require_progress_for(seen)
+    reach = F.sequence(utc_date(shift_time("event_time", -within)), utc_date(shift_time("event_time", within)))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        load = batch_load_id(batch, batch_id)
+        seen.append(batch, load)
+        nearby = seen.read_days(seen.days_of(batch.select(F.explode(reach).alias("event_date"))))
+        new = nearby.where(F.col(LOAD_ID) == load)
+        earlier = narrowed_to(nearby.where(F.col(LOAD_ID) != load), new, "session_id")
+        pairs.append(conversions(new, new.union(earlier), within).union(conversions(earlier, new, within)), load)
+
+    relevant = where_filled(events, "session_id", "product_id", "event_time").where(is_cart_add() | is_purchase())
+    return runner.each_batch(relevant.select(*INPUT_COLUMNS, utc_date("event_time").alias("event_date")), match)
+
+
+def conversions(with_carts: DataFrame, with_purchases: DataFrame, within: timedelta = CONVERSION_WINDOW) -> DataFrame:
     """Every pair of a cart add and a purchase of that product, in that session, at most ``within`` later.
 
-    On a stream, a pair is emitted by the batch that brings the second of its events, whichever that is.
-    Time is part of the join key: a purchase meets only the cart adds of its own stretch and the one
-    before, so a session of any size is spread over the cluster.
+    Cart adds are taken from the first events and purchases from the second. Time is part of the join key:
+    a purchase meets only the cart adds of its own stretch and the one before. A crowded stretch is salted.
     """
-    timed = where_filled(events, "session_id", "product_id", "event_time")
 
-    def side(is_kind: Column, ingest_id: str, time: str, stretch: Column) -> DataFrame:
-        identity = F.col("ingest_id").alias(ingest_id), F.col("event_time").alias(time)
-        return timed.where(is_kind).select("session_id", "product_id", stretch.alias("stretch"), *identity)
+    def side(events: DataFrame, name: str, stretch: Column) -> DataFrame:
+        return events.withColumn("stretch", stretch).select(
+            F.xxhash64("session_id", "product_id", "stretch").alias("meeting"),
+            F.col("ingest_id").alias(f"{name}_ingest_id"),
+            F.col("event_time").alias(f"{name}_time"),
+            F.struct("session_id", "product_id", "stretch").alias(name),
+        )
 
     own = floor_time("event_time", within)
-    own_and_previous = F.explode(F.array(own, shift_time(own, -within)))
-    carts = side(is_cart_add(), "cart_ingest_id", "added_at", own)
-    purchases = side(is_purchase(), "purchase_ingest_id", "bought_at", own_and_previous)
+    carts = side(with_carts.where(is_cart_add()), "cart", own)
+    purchases = side(with_purchases.where(is_purchase()), "purchase", F.explode(F.array(own, shift_time(own, -within))))
+    follows_soon = F.col("purchase_time").between(F.col("cart_time"), shift_time("cart_time", within))
     return (
-        carts.join(purchases, ["session_id", "product_id", "stretch"])
-        .where(F.col("bought_at").between(F.col("added_at"), shift_time("added_at", within)))
+        join_many(carts, purchases, "meeting")
+        .where((F.col("cart") == F.col("purchase")) & follows_soon)
         .select(
             "cart_ingest_id",
             "purchase_ingest_id",
-            "session_id",
-            "product_id",
-            seconds_between("added_at", "bought_at").alias("seconds_to_purchase"),
+            "cart.session_id",
+            "cart.product_id",
+            seconds_between("cart_time", "purchase_time").alias("seconds_to_purchase"),
         )
     )

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptally.events.validation import accepted_events, refused_payloads, validate_payloads
 from shoptally.operators.frames import where_filled
 from shoptally.sources.tables import AppendTable
+from shoptally.streaming.novelty import is_input_row, is_new_key, with_key_counts
 from shoptally.streaming.runner import StreamRunner, append_batch
 
-# The copies of one event id are first thinned out in this many separate groups.
-DEDUPLICATION_LANES = 1024
-
 
 def route_payloads(
     payloads: DataFrame, store: AppendTable, quarantine: AppendTable, runner: StreamRunner, strict: bool = True
@@ -31,17 +29,17 @@ def route_payloads(
     return runner.each_batch(validate_payloads(payloads, strict), route)
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """One event for each event id of the stream, however far apart its copies arrive.
+def keep_first_copies(events: DataFrame, table: AppendTable, runner: StreamRunner) -> StreamingQuery:
+    """Append one event for each event id of the stream, however far apart its copies arrive.
 
-    Copies have nothing in common but their id, so every id is remembered. Streaming deduplication
-    doesn't combine rows before its shuffle; the first step therefore spreads each id over lanes,
-    which keeps a flood of one id away from any single task.
+    Copies have nothing in common but their id, so every id is remembered, once. Within a batch they
+    are combined before their only shuffle.
     """
-    return (
-        where_filled(events, "event_id")
-        .withColumn("lane", F.pmod(F.xxhash64("ingest_id"), F.lit(DEDUPLICATION_LANES)))
-        .dropDuplicates(["event_id", "lane"])
-        .dropDuplicates(["event_id"])
-        .drop("lane")
-    )
+    runner.require_progress_for(table)
+    first_copy = F.min(F.when(is_input_row(), F.struct(*events.columns)))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        ids = batch.groupBy("event_id").agg(first_copy.alias("event"), is_new_key().alias("is_new"))
+        append_batch(table, ids.where("is_new").select("event.*"), batch_id)
+
+    return runner.each_update(with_key_counts(where_filled(events, "event_id"), "event_id"), append_new)

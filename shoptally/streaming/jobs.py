@@ -12,7 +12,7 @@ from shoptally.events.hourly import TRAFFIC_COLUMNS, hourly_table
 from shoptally.events.store import event_store, quarantine_table
 from shoptally.functions.times import shift_time, utc_date
 from shoptally.sources.filesystem import join_path
-from shoptally.sources.tables import AppendTable
+from shoptally.sources.tables import LOAD_ID, AppendTable
 from shoptally.streaming import conversions, intake, late_events, totals, visits, windows
 from shoptally.streaming.runner import StreamRunner, await_all
 from shoptally.warehouse.incremental import daily_revenue_table
@@ -35,7 +35,9 @@ def validate(payloads: DataFrame, output: str, runner: StreamRunner, environment
 
 def deduplicate(events: DataFrame, output: str, runner: StreamRunner) -> DataFrame:
     """Keep and return ``unique_events``: one event for every event id."""
-    return _append(intake.first_copies(events), join_path(output, "unique_events"), runner)
+    table = AppendTable(events.sparkSession, join_path(output, "unique_events"))
+    await_all(intake.keep_first_copies(events, table, runner))
+    return table.read().drop(LOAD_ID)
 
 
 def window_metrics(events: DataFrame, output: str, runner: StreamRunner, environment: Environment) -> DataFrame:
@@ -78,7 +80,10 @@ def daily_revenue(raw_orders: DataFrame, output: str, runner: StreamRunner) -> D
 
 def cart_conversions(events: DataFrame, output: str, runner: StreamRunner) -> DataFrame:
     """Keep and return ``cart_conversions``: cart adds paired with the purchases that soon follow."""
-    return _append(conversions.conversions(events), join_path(output, "cart_conversions"), runner)
+    seen = event_store(events.sparkSession, join_path(output, "carts_and_purchases"))
+    pairs = AppendTable(events.sparkSession, join_path(output, "cart_conversions"))
+    await_all(conversions.track_conversions(events, seen, pairs, runner))
+    return pairs.read().drop(LOAD_ID)
 
 
 def quality_alerts(payloads: DataFrame, output: str, runner: StreamRunner) -> DataFrame:
@@ -86,8 +91,3 @@ def quality_alerts(payloads: DataFrame, output: str, runner: StreamRunner) -> Da
     table = hourly_table(payloads.sparkSession, join_path(output, "hourly_pass_rates"))
     await_all(totals.track_pass_rate(payloads, table, runner))
     return totals.quality_alerts(table.read())
-
-
-def _append(stream: DataFrame, path: str, runner: StreamRunner) -> DataFrame:
-    await_all(runner.append_files(stream, path))
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)

@@ -28,8 +28,6 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join then keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -72,11 +70,6 @@ class StreamRunner:
         writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
         return self._start(totals.sparkSession, writer, _CALENDAR_STATE)
 
-    def append_files(self, stream: DataFrame, path: str) -> StreamingQuery:
-        """Append a stream, which may have large state, to a Parquet folder exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", path)
-        return self._start(stream.sparkSession, writer, _large_state(stream.sparkSession))
-
     def _start(self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
@@ -89,10 +82,14 @@ class StreamRunner:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+def batch_load_id(batch: DataFrame, batch_id: int) -> str:
+    """Within a batch handler, a load id that only a replay of the same batch gets again."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def append_batch(table: AppendTable, rows: DataFrame, batch_id: int) -> int:
     """Append rows from within a batch handler, as a load that only a replay of the same batch replaces."""
-    query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return table.append(rows, f"{query_id}-{batch_id}")
+    return table.append(rows, batch_load_id(rows, batch_id))
 
 
 def await_all(*queries: StreamingQuery) -> None:

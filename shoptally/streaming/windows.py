@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.events.hourly import TRAFFIC_COLUMNS
-from shoptally.functions.measures import traffic_measures
+from shoptally.functions.measures import is_page_view, is_purchase, purchase_revenue
+from shoptally.functions.numbers import money_sum
 from shoptally.functions.times import floor_time, utc_date
 from shoptally.operators.frames import where_filled
 from shoptally.sources.tables import KeyedTable, by_year
+from shoptally.streaming.novelty import is_input_row, is_new_key, with_key_counts
 from shoptally.streaming.runner import LAST_BATCH, StreamRunner
 
 INPUT_COLUMNS = ("event_time", "event_type", "user_id", "price", "quantity")
@@ -26,38 +28,36 @@ def window_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_windows(events: DataFrame, length: timedelta, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
     """Keep the traffic of every window that has events, in a table whose key is the window's start.
 
-    A stream can't count distinct values. The state therefore has a row for each window and one for each
-    of its users, and the users who are new to a window are added to its stored count. Both kinds are
-    combined before the shuffle, and no set of users is ever gathered in one place.
+    A stream can't count distinct values. Its state therefore marks the users of each window, and nothing else.
+    A batch adds its measures, and the users who are new to a window, to the stored rows. No set of users
+    is ever gathered in one place.
     """
     runner.require_progress_for(table)
     (window,) = table.keys
-    timed = where_filled(events, "event_time").withColumns(
-        {window: floor_time("event_time", length), "batch_time": F.current_timestamp()}
-    )
-    totals = timed.groupingSets([[window], [window, "user_id"]], window, "user_id").agg(
-        *traffic_measures(),
-        (F.grouping("user_id") == 1).alias("is_total"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-
-    def fold(changed: DataFrame, batch_id: int) -> None:
-        figures = {name: F.max(F.when(F.col("is_total"), F.col(name))) for name in TRAFFIC_COLUMNS}
-        figures["unique_users"] = F.count_if(F.col("is_new") & F.col("user_id").isNotNull())
-        windows = changed.groupBy(window).agg(*(figure.alias(name) for name, figure in figures.items()))
+    timed = where_filled(events, "event_time").select(*INPUT_COLUMNS, floor_time("event_time", length).alias(window))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        visitors = batch.groupBy(window, "user_id").agg(
+            F.count_if(is_input_row()).alias("total_events"),
+            (is_new_key() & F.isnotnull("user_id")).cast("long").alias("unique_users"),
+            F.count_if(is_page_view()).alias("page_views"),
+            F.count_if(is_purchase()).alias("purchases"),
+            purchase_revenue().alias("total_revenue"),
+            F.lit(None).cast("long").alias(LAST_BATCH),
+        )
+        parts = visitors.drop("user_id")
         if table.exists():
-            windows = _with_earlier_users(windows, table.read(), window, batch_id)
-        table.upsert(windows.withColumn(LAST_BATCH, F.lit(batch_id).cast("long")))
+            parts = parts.unionByName(table.read())
+        table.upsert(_added_up(parts, window, batch_id))
 
-    return runner.each_update(totals, fold)
+    return runner.each_update(with_key_counts(timed, window, "user_id"), fold)
 
 
-def _with_earlier_users(windows: DataFrame, stored: DataFrame, window: str, batch_id: int) -> DataFrame:
-    """Add the stored counts of users. If the batch is being replayed, they may already include its own."""
-    earlier = stored.select(window, LAST_BATCH, F.col("unique_users").alias("stored_users"))
-    uncounted = F.when(F.col(LAST_BATCH) == batch_id, 0).otherwise(F.col("unique_users"))
-    return (
-        windows.join(earlier, window, "left")
-        .withColumn("unique_users", F.coalesce("stored_users", F.lit(0)) + uncounted)
-        .select(*windows.columns)
-    )
+def _added_up(parts: DataFrame, window: str, batch_id: int) -> DataFrame:
+    """The totals of the windows that the batch has parts of, unless it is being replayed and they include it."""
+    totals = {name: F.sum(name) for name in TRAFFIC_COLUMNS}
+    # Revenue that was once too large to state stays unknown.
+    totals["total_revenue"] = F.when(F.bool_and(F.isnotnull("total_revenue")), money_sum("total_revenue"))
+    is_due = F.bool_or(F.isnull(LAST_BATCH)) & ~F.max(LAST_BATCH).eqNullSafe(batch_id)
+    windows = parts.groupBy(window).agg(*(total.alias(name) for name, total in totals.items()), is_due.alias("is_due"))
+    return windows.where("is_due").select(window, *TRAFFIC_COLUMNS, F.lit(batch_id).cast("long").alias(LAST_BATCH))

@@ -68,6 +68,24 @@ def test_seen_ids_are_remembered_across_restarts(run):
     ]
 
 
+@pytest.mark.parametrize("afterwards", [False, True], ids=["before the write", "after the write"])
+def test_a_replayed_batch_stores_its_new_ids_once(run, afterwards):
+    with crashing(AppendTable, "append", on_call=2, afterwards=afterwards):
+        run(jobs.deduplicate, "raw_events", [[event(5)], [event(1, event_id=event_id(5)), event(2), event(2)]])
+    assert values_of(run(jobs.deduplicate, "raw_events", []), "ingest_id") == [2, 5]
+
+
+def test_pairs_span_midnight_and_a_crash_without_reading_distant_days(run, tmp_path):
+    cart_add = event(1, "add_to_cart", product_id="prod_101", event_time=minutes(710))
+    run(jobs.cart_conversions, "raw_events", [[cart_add, purchase(2, event_time=NOON - timedelta(days=5))]])
+    # The distant day's file is spoilt on purpose, so that reading it would fail.
+    [distant] = tmp_path.glob("out/carts_and_purchases/event_date=2024-06-05/*/*.parquet")
+    distant.write_text("not Parquet")
+    with crashing(AppendTable, "append", on_call=2, afterwards=True):
+        run(jobs.cart_conversions, "raw_events", [[purchase(3, event_time=minutes(730))]])
+    assert rows_of(run(jobs.cart_conversions, "raw_events", [])) == [(1, 3, "s1", "prod_101", 1200)]
+
+
 def test_one_unchanged_copy_of_every_id_survives_among_odd_rows(spark, odd_lake):
     result = queries.stream_dedupe_events(spark, odd_lake)
     copies = {tuple(row[name] for name in result.columns) for row in odd_tables()["raw_events"]}
