@@ -69,6 +69,8 @@ def test_two_deliveries_under_one_file_name_are_both_kept(spark, shoptally, tmp_
     for number, rubbish in enumerate(["made-up rubbish", "more made-up rubbish"]):
         (tmp_path / "events.jsonl").write_text(f"{payload(number)['body']}\n{rubbish}")
         shoptally("ingest --json-lines --input-path @/events.jsonl --store-path @/store --quarantine-path @/refused")
+    assert shoptally("compact-events --store-path @/store") == 0
+    assert len(spark.read.parquet(str(tmp_path / "store")).inputFiles()) == 1
     assert spark.read.parquet(str(tmp_path / "refused")).count() == 2
     assert len(set(values_of(spark.read.parquet(str(tmp_path / "store")), "ingest_id"))) == 2
 
@@ -81,6 +83,10 @@ def test_two_deliveries_under_one_file_name_are_both_kept(spark, shoptally, tmp_
         ("snapshot-customers --input-path @/customer_extracts.parquet --output-path @/out", 0, "0 versions"),
         ("build-warehouse --lake-folder @ --output-path @/out --run-time 2024-08-01T02:00", 1, ""),
         ("check-rules --lake-folder @", 1, "rule 7"),
+        ("release-marts --lake-folder @ --output-path @/out --run-date 2024-07-01", 1, ""),
+        ("roll-back-marts --output-path @/out", 1, ""),
+        ("restate-orders --orders-path @/raw_orders.parquet --output-path @/out --run-time 2024-07-02", 0, "2 orders"),
+        ("backfill-hours --input-path @/raw_e* --output-path @/out --start 2024-06-01 --end 2024-06-02", 0, "24 hours"),
     ],
     ids=lambda value: str(value).partition(" ")[0],
 )
@@ -91,6 +97,13 @@ def test_jobs_report_what_they_did(shoptally, tmp_path, capsys, line, status, pr
     assert printed in capsys.readouterr().out
 
 
+def test_published_models_are_cataloged(shoptally, tmp_path, capsys):
+    write_lake(tmp_path, raw_orders=[order(1)])
+    assert shoptally("publish-models --lake-folder @ --output-path @/warehouse --run-time 2024-08-01T02:00") == 0
+    assert shoptally("write-catalog --lake-folder @ --warehouse-path @/warehouse --output-path @/docs") == 0
+    assert "98 columns listed" in capsys.readouterr().out
+
+
 def test_a_stream_is_chosen_by_name(spark, shoptally, tmp_path):
     add_file(tmp_path, "raw_orders", [order(1)])
     assert shoptally("stream --job revenue --lake-folder @ --checkpoint-path @/progress --output-path @/out") == 0
