@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.batches import binary_array, bytes_of, column, lowest_connected
+from shoptally.llm.contraction import components_of
 from shoptally.llm.frames import attach, each_below, is_finite, map_groups
-from shoptally.llm.linking import components_of
 from shoptally.sources.scratch import Store, materialize, workspace
 
 # Rotated unit vectors are rounded to integers of this length. Their squared distances are then exact in

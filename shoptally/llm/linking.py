@@ -17,17 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.batches import column, lowest_connected, ranges, slices
+from shoptally.llm.contraction import components_of
 from shoptally.llm.frames import each_below, map_groups
-from shoptally.operators.components import connected_components
 from shoptally.operators.skew import join_skewed
 from shoptally.sources.scratch import Store
 
 # Given some rows, returns a function that tells which pairs of their positions are linked.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
-# So many links take 16 MB.
-LINKS_PER_TASK = 1 << 20
-
 _PAIRS_AT_ONCE = 1 << 13
 _LINK = "node long, component long"
 
@@ -54,28 +51,6 @@ def link_within_groups(members: DataFrame, test: PairTest, lane_size: int, store
     return store(renamed.select("node", F.coalesce("merged", "component").alias("component")).unionByName(merges))
 
 
-def components_of(links: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` that the stored links connect with a lower one, with the lowest as its ``component``.
-
-    Star contraction copes with any number of links but takes many shuffles. If a count shows that
-    they fit in one task, a union-find there gives the same rows.
-    """
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links, *links.columns)
-    return store(links.coalesce(1).mapInArrow(_contract, _LINK))
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = np.hstack([np.empty((2, 0), np.int64), *([end.to_numpy() for end in batch.columns] for batch in batches)])
-    names, codes = np.unique(ends, return_inverse=True)
-    yield _links_to_roots(names, lowest_connected(len(names), *codes.reshape(ends.shape)))
-
-
-def _links_to_roots(names: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
-    joined = roots != np.arange(len(names))
-    return pa.record_batch({"node": names[joined], "component": names[roots[joined]]})
-
-
 def _divided_groups(members: DataFrame, lane_size: int) -> DataFrame:
     """The groups with several components: the ``main`` one, and the lanes that its members and the others need."""
     groups = members.groupBy("group", "component").count().groupBy("group")
@@ -117,7 +92,8 @@ def _link_tiles(rows: pa.RecordBatch, tiles: np.ndarray, test: PairTest) -> Iter
         left, right = left[is_open], right[is_open]
         if (linked := are_linked(left, right)).any():
             roots = lowest_connected(len(names), roots[codes[left[linked]]], roots[codes[right[linked]]])[roots]
-    yield _links_to_roots(names, roots)
+    joined = roots != np.arange(len(names))
+    yield pa.record_batch({"node": names[joined], "component": names[roots[joined]]})
 
 
 def _lanes(members: Column, lane_size: int) -> Column:

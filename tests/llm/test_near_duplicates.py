@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoptally.llm import linking
+from shoptally.llm import contraction
 from shoptally.llm.batches import column
 from shoptally.llm.linking import link_within_groups
 from shoptally.llm.near_duplicates import drop_near_duplicates
@@ -57,9 +57,9 @@ def test_one_row_of_each_group_stays(spark, nothing_is_small):
     assert result.columns == rows.columns and tally(result) == tally((*doc, "a", "b") for doc in kept)
 
 
-@pytest.mark.parametrize("links_per_task", [0, linking.LINKS_PER_TASK])
-def test_a_large_group_with_few_links_loses_none(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(linking, "LINKS_PER_TASK", links_per_task)
+@pytest.mark.parametrize("links_at_once", [16, contraction.LINKS_AT_ONCE])
+def test_a_large_group_with_few_links_loses_none(spark, monkeypatch, links_at_once):
+    monkeypatch.setattr(contraction, "LINKS_AT_ONCE", links_at_once)
     members = frame(spark, [(0, node, 90) for node in range(90)], "group long, node long, size long")
 
     def neighbours_in_tens(rows):
