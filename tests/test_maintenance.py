@@ -146,7 +146,8 @@ def test_compaction_keeps_every_row_and_its_load_across_a_crash_and_a_replay(spa
 def test_compaction_leaves_the_full_files_of_a_large_day(spark, tmp_path):
     table, noise = AppendTable(spark, str(tmp_path), "day"), random.Random(0)
     for name, size in enumerate([200, 30, 30, 30, 30]):
-        table.append(frame(spark, [(MONDAY, noise.randbytes(1000)) for _ in range(size)], "day date, body binary"), name)
+        rows = [(MONDAY, noise.randbytes(1000)) for _ in range(size)]
+        table.append(frame(spark, rows, "day date, body binary"), name)
     before, full = rows_of(table.read()), set(tmp_path.glob("day=*/load_id=0/*.parquet"))
     assert compact(table, target_bytes=100_000) == Compaction(5, 3)
     assert live_files(tmp_path) > full and rows_of(table.read()) == before
