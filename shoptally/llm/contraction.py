@@ -3,11 +3,13 @@
 Every task runs a union-find over bounded chunks of links and names each piece that it finds by a root.
 A node that several chunks have seen links their roots, and only these links go on to the next level,
 gathered by root. Most nodes thus leave after one shuffle, and the rest shrinks by a constant factor per
-level, because roots are drawn by a fresh hash each time. Labels are then handed back from level to level.
+level, because roots are drawn by a fresh hash each time. A level has as many tasks as its links fill chunks,
+and the last has one. Labels are then handed back from level to level.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,28 +35,27 @@ def components_of(links: DataFrame, store: Store) -> DataFrame:
     return store(_labelled(ends, store, level=0).where(F.col("node") != F.col("component")))
 
 
-def _labelled(links: DataFrame, store: Store, level: int) -> DataFrame:
+def _labelled(links: DataFrame, store: Store, level: int, is_one_chunk: bool = False) -> DataFrame:
     """Every ``node`` with its ``component``: the least ``lowest`` among the links that it is connected with."""
     contract = partial(_contract, level=level, chunk_size=LINKS_AT_ONCE)
     # A task that runs again may cut other chunks, so their results are stored before they are shuffled.
-    sightings = store(links.mapInArrow(contract, "node long, root long, lowest long")).groupBy("node")
-    nodes = store(
-        sightings.agg(
-            F.sort_array(F.collect_set("root")).alias("roots"),
-            F.min("lowest").alias("lowest"),
-            (F.count("*") > 1).alias("is_shared"),
-        )
-    )
-    shared, first_root = nodes.where("is_shared"), F.col("roots")[0]
-    if shared.isEmpty():
-        return nodes.select("node", F.col("lowest").alias("component"))
+    sightings = store(links.mapInArrow(contract, "node long, root long, lowest long"))
+    if is_one_chunk:
+        return sightings.select("node", F.col("lowest").alias("component"))
 
+    roots = F.sort_array(F.collect_set("root"))
     # Pieces with the same root must still agree on their lowest node, so that root is linked with itself.
-    others = F.when(F.size("roots") > 1, F.array_remove("roots", first_root)).otherwise(F.col("roots"))
-    between_roots = shared.select(first_root.alias("one"), F.explode(others).alias("other"), "lowest")
-    gathered = between_roots.hint("rebalance", "one").sortWithinPartitions("one")
-    roots = store(_labelled(gathered, store, level + 1)).withColumnRenamed("node", "root")
-    labelled = join_skewed(nodes.select("node", "lowest", first_root.alias("root")), roots, ["root"], "left")
+    others = F.when(F.size(roots) > 1, F.array_remove(roots, roots[0])).when(F.count("*") > 1, roots)
+    nodes = sightings.groupBy("node").agg(roots[0], others, F.min("lowest")).toDF("node", "root", "others", "lowest")
+    nodes = store(nodes)
+
+    between_roots = nodes.select(F.col("root").alias("one"), F.explode("others").alias("other"), "lowest")
+    chunks = math.ceil(between_roots.count() / LINKS_AT_ONCE)
+    if not chunks:
+        return nodes.select("node", F.col("lowest").alias("component"))
+    gathered = between_roots.hint("rebalance", "one").coalesce(chunks).sortWithinPartitions("one")
+    labels = _labelled(gathered, store, level + 1, chunks == 1).withColumnRenamed("node", "root")
+    labelled = join_skewed(nodes.drop("others"), labels, ["root"], "left")
     return labelled.select("node", F.coalesce("component", "lowest").alias("component"))
 
 
