@@ -18,7 +18,7 @@ _FRUGAL_SETTINGS = {
     # Shuffle files are of no use once their result is stored, but would stay until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is copied several times on its way to a Python worker and back.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
 }
 
 
