@@ -7,6 +7,8 @@ language with few labels gets less confident scores.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -62,8 +64,10 @@ def fit_classifier(
     no document, are ignored. Of conflicting labels 1 counts, and of several texts under one id the least.
     """
     known = _known(labels).join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("lot", F.xxhash64("doc_id"))
-    positive_share = known.agg(F.zeroifnull(F.avg("toxic"))).first()[0]
-    drawn = top_per_group(known, ["toxic"], [F.col("lot")], examples_per_label, "draw")
+    counted = dict(known.groupBy("toxic").count().collect())
+    counts = [counted.get(label, 0) for label in (0, 1)]
+    positive_share = counts[1] / max(sum(counts), 1)
+    drawn = _least_lots(known, counts, examples_per_label)
     with workspace(docs.sparkSession, "toxicity") as store:
         # At most two rows for each draw.
         examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -106,6 +110,16 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, least_per_label:
     return well_labelled.groupBy("lang").agg(F.max_by(threshold, merit).alias("threshold"))
 
 
+def _least_lots(known: DataFrame, counts: list[int], wanted: int) -> DataFrame:
+    """The ``wanted`` rows of each label with the least ``lot``, numbered in column ``draw``.
+
+    Lots are uniform, so a cut eight standard deviations beyond them bounds what has to be ranked.
+    """
+    shares = F.lit([(math.sqrt(wanted) + 4) ** 2 / max(count, 1) for count in counts])
+    likely = known.where(F.col("lot") / 2.0**64 + 0.5 <= F.get(shares, "toxic"))
+    return top_per_group(likely, ["toxic"], [F.col("lot")], wanted, "draw")
+
+
 def _known(labels: DataFrame) -> DataFrame:
     toxic = F.col("toxic").cast("int")
     return labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
