@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptally.operators.skew import narrowed_to
 from shoptally.sources.filesystem import (
     create_text,
     exists,
@@ -289,6 +290,17 @@ class KeyedTable(_Table):
         self._finish_interrupted_upsert()
         return self._read(self.path).drop(self.partitioning.name)
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """Like ``read``, for the keys that occur in some rows; a null matches nothing.
+
+        Of partitions without such a key only the key columns are read, and a bitmap spares them the shuffle.
+        """
+        self._finish_interrupted_upsert()
+        partition, wanted = self.partitioning.name, rows.select(*self.keys).distinct()
+        matching = narrowed_to(self._read(self.path), rows, self.keys[0]).join(wanted, self.keys, "left_semi")
+        found = matching.agg(F.collect_set(partition)).first()[0]
+        return matching.where(F.col(partition).isin(found)).select(*self.schema().names)
+
     def upsert(self, rows: DataFrame) -> int:
         """Put the rows in place of all stored rows with the same keys, and return their number.
 

@@ -41,8 +41,7 @@ def track_visits(
     def fold(batch: DataFrame, batch_id: int) -> None:
         pieces = _pieces(batch, idle_limit).withColumn(LAST_BATCH, F.lit(-1).cast("long"))
         if table.exists():
-            stored = table.read().join(batch.select("session_id").distinct(), "session_id", "left_semi")
-            pieces = pieces.unionByName(stored)
+            pieces = pieces.unionByName(table.read_matching(batch))
         # A session's stored bookkeeping holds for its new pieces too.
         session = Window.partitionBy("session_id")
         pieces = pieces.withColumns({name: F.max_by(name, LAST_BATCH).over(session) for name in BOOKKEEPING_COLUMNS})

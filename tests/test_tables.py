@@ -15,6 +15,7 @@ from shoptally.sources.tables import (
     AppendTable,
     DailyTable,
     KeyedTable,
+    Partitioning,
     SchemaDriftError,
     VersionedTable,
     by_hash,
@@ -151,3 +152,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+def test_matching_rows_are_fetched_only_from_the_partitions_that_hold_them(spark, tmp_path, nothing_is_small):
+    table = KeyedTable(spark, str(tmp_path), ["name"], Partitioning("part", F.col("amount") % 10))
+    table.upsert(frame(spark, [(1, "a"), (11, "a"), (21, "b"), (2, "c"), (12, None)], "amount int, name string"))
+    matching = table.read_matching(frame(spark, [("a",), ("a",), ("new",), (None,)], "name string"))
+    nothing = table.read_matching(frame(spark, [("new",)], "name string"))
+    # The other partition is spoilt on purpose, so that reading it would fail.
+    [other] = tmp_path.glob("part=2/*.parquet")
+    other.write_text("not Parquet")
+    assert rows_of(matching) == [(1, "a"), (11, "a")]
+    assert rows_of(nothing) == []
