@@ -14,8 +14,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from shoptally.sources.schemas import RAW_SCHEMAS
-
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
@@ -46,14 +44,12 @@ def crashing(owner: object, method: str, on_call: int = 1, afterwards: bool = Fa
 
 
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each raw table of the folder."""
+    """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in RAW_SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
