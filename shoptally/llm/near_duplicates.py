@@ -21,6 +21,7 @@ from shoptally.llm.frames import attach, document_key, free_name
 from shoptally.llm.linking import link_within_groups
 from shoptally.llm.sketches import SKETCH_TYPE, Similarity
 from shoptally.operators.frames import top_per_group
+from shoptally.operators.skew import narrowed_to
 from shoptally.sources.scratch import Store, materialize, workspace
 
 DEFAULT_SIMILARITY = Similarity()
@@ -75,9 +76,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         postings = store(_postings(nodes.join(sets, "node", "left_semi"), store))
         candidates = link_within_groups(postings, similarity.overlap_test, _LIST_LANE, store)
-        neighbours = _neighbourhoods(candidates, store).join(nodes, "node")
-        neighbours = neighbours.select("group", "node", "size", "n_shingles", "values", "needed", *keys)
-        texts = store(store(neighbours).join(keyed.drop("doc_id"), list(keys)).dropDuplicates(["node"]).drop(*keys))
+        texts = _with_texts(_neighbourhoods(candidates, store), nodes, keyed.drop("doc_id"), store)
         links = link_within_groups(texts, similarity.full_test, _TEXT_LANE, store)
 
         components = sets.join(links, "node", "left").select("digest", F.coalesce("component", "node").alias("set"))
@@ -111,6 +110,15 @@ def _neighbourhoods(candidates: DataFrame, store: Store) -> DataFrame:
     return members.join(sizes, "group").unionByName(sizes.withColumn("node", F.col("group")))
 
 
+def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The members with their sketches and texts. Most documents have no candidate and are spared these shuffles."""
+    keys = list(document_key())
+    sketched = members.join(narrowed_to(nodes, members, "node"), "node")
+    sketched = store(sketched.select("group", "node", "size", "n_shingles", "values", "needed", *keys))
+    found = sketched.join(narrowed_to(texts, sketched, "doc_number"), keys)
+    return store(found.dropDuplicates(["node"]).drop(*keys))
+
+
 def _with_leaders(members: DataFrame, store: Store) -> DataFrame:
     seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     leaders = store(members.groupBy("component").agg(F.min(seniority).alias("leader")))
