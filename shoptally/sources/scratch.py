@@ -19,6 +19,8 @@ _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is copied several times on its way to a Python worker and back.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
+    # A scan unpacks this many rows at once, however long their texts are.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
