@@ -74,13 +74,14 @@ def as_text(values: pa.Array) -> pa.Array:
 
 def in_slices(function: Callable[[pa.Array], pa.Array], values: pa.Array, limit: int = SLICE_BYTES) -> pa.Array:
     """Apply a function to string or binary values a few megabytes at a time, to bound its memory."""
-    parts = list(slices(pc.binary_length(values).fill_null(0).to_numpy(), limit)) or [slice(0, 0)]
-    results = []
-    for part in parts:
-        results.append(function(values[part]))
+    return pa.concat_arrays([function(some) for some in _portions(values, limit)])
+
+
+def _portions(values: pa.Array, limit: int) -> Iterator[pa.Array]:
+    for part in list(slices(pc.binary_length(values).fill_null(0).to_numpy(), limit)) or [slice(0, 0)]:
+        yield values[part]
         # Arrow would keep what it has freed, where numpy can't use it.
         pa.default_memory_pool().release_unused()
-    return pa.concat_arrays(results)
 
 
 def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
@@ -96,6 +97,15 @@ def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
     return Words(coded.dictionary, np.delete(codes, empty), offsets - np.searchsorted(empty, offsets))
 
 
+def split_in_slices(texts: pa.Array, translation: bytes | None = None, limit: int = SLICE_BYTES) -> Words:
+    """What ``split_words`` gives, with only a few megabytes of the texts unpacked at a time."""
+    parts = [split_words(some, translation) for some in _portions(texts, limit)]
+    coded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    firsts = offsets_of(np.array([len(part.vocabulary) for part in parts]))
+    codes = np.concatenate([coded.indices.to_numpy()[first:][part.codes] for first, part in zip(firsts, parts)])
+    return Words(coded.dictionary, codes, offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the published constants of SplitMix64."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

@@ -18,7 +18,18 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from numpy.random import Generator
 
-from shoptally.llm.batches import Words, as_text, bytes_of, changes, hash_bytes, mix, offsets_of, ranges, split_words
+from shoptally.llm.batches import (
+    Words,
+    as_text,
+    bytes_of,
+    changes,
+    hash_bytes,
+    mix,
+    offsets_of,
+    ranges,
+    split_in_slices,
+    split_words,
+)
 
 EMBEDDING_WIDTH = 8
 FILTER_WIDTHS = (1, 2, 3)
@@ -70,7 +81,7 @@ class TextCnn:
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
         """The vector of each word, given the embedding rows of each kind of hash."""
-        return self.embeddings.take(rows, axis=0).sum(axis=0)
+        return sum(self.embeddings.take(of_kind, axis=0) for of_kind in rows)
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
         """The response of each filter to each window of consecutive word vectors."""
@@ -85,13 +96,14 @@ def train(texts: pa.Array, labels: np.ndarray, positive_share: float, settings:
     of both labels, every text gets that share as its score.
     """
     random = np.random.default_rng(settings.seed)
-    words = split_words(texts, _PLAIN_BYTES)
+    words = split_in_slices(texts, _PLAIN_BYTES)
     word_hashes = _word_hashes(words.vocabulary)
     pa.default_memory_pool().release_unused()
     model, trust = _initial_model(words, word_hashes, labels, settings, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if all(map(len, classes)):
         trainer = _Trainer(model, trust, _rows_of(model.hashes, word_hashes), words, settings)
+        pa.default_memory_pool().release_unused()
         for step in range(settings.steps):
             batch = np.concatenate([random.choice(members, settings.batch_size // 2) for members in classes])
             trainer.step(batch, labels[batch], 1 - step / settings.steps)
@@ -151,8 +163,9 @@ def _initial_model(
     Only hashes that occur in two texts or more get an embedding. Each comes with a trust from 0 to 1, which
     scales its random start and its steps, so that rare words can't serve to learn texts by heart.
     """
-    hashes, numbers = np.unique(word_hashes, return_inverse=True)
-    numbers = numbers.reshape(word_hashes.shape).astype(np.int32)
+    hashes = np.sort(word_hashes, axis=None)
+    hashes = hashes[changes(hashes)]
+    numbers = np.stack([np.searchsorted(hashes, of_kind).astype(np.int32) for of_kind in word_hashes])
     frequencies, positives = np.zeros(len(hashes)), []
     for (start, end), label in zip(pairwise(words.offsets), labels):
         found = np.sort(numbers[:, words.codes[start:end]], axis=None)
@@ -160,10 +173,11 @@ def _initial_model(
         if label:
             positives.append(found[changes(found)])
     is_known = frequencies >= 2
-    blame = _blame([found[is_known[found]] for found in positives], frequencies)
+    blame = _blame(positives, frequencies, is_known)
 
     trust = np.append(np.square(frequencies / (frequencies + settings.common_texts))[is_known], 0)[:, None]
-    embeddings = random.normal(0, 0.1, (len(trust), EMBEDDING_WIDTH)) * trust
+    embeddings = random.normal(0, 0.1, (len(trust), EMBEDDING_WIDTH))
+    embeddings *= trust
     embeddings[:-1, 0] = blame[is_known]
     filters, weights = random.normal(0, 0.1, _TAPS.shape), random.normal(0, 0.1, len(_TAPS))
     filters[::FILTERS_PER_WIDTH, ::EMBEDDING_WIDTH] = weights[::FILTERS_PER_WIDTH] = 1
@@ -171,19 +185,20 @@ def _initial_model(
     return TextCnn(hashes[is_known], *(values.astype(np.float32) for values in parameters)), trust.astype(np.float32)
 
 
-def _blame(positives: list[np.ndarray], frequencies: np.ndarray, passes: int = 40) -> np.ndarray:
+def _blame(positives: list[np.ndarray], frequencies: np.ndarray, matters: np.ndarray, passes: int = 40) -> np.ndarray:
     """The chance that each hash alone makes a text positive, fitted as a noisy OR by expectation maximisation.
 
-    Unlike a ratio of counts, this clears a rare word that merely stands beside a telling one.
+    Unlike a ratio of counts, this clears a rare word that merely stands beside a telling one. To save memory,
+    hashes that don't matter, from the start or after some passes, are taken out of ``positives`` in place.
     """
     blame = np.full(len(frequencies), 1e-3)
     for _ in range(passes):
         log_innocence, demand = np.log1p(-blame), np.zeros(len(blame))
-        for found in positives:
+        for text, found in enumerate(positives):
+            positives[text] = found = found[matters[found]]
             demand[found] -= 1 / math.expm1(log_innocence[found].sum() - 1e-3)
         blame *= demand / (frequencies + 2)
         matters = blame > 1e-7
-        positives = [found[matters[found]] for found in positives]
     return blame
 
 
@@ -204,11 +219,8 @@ def _rows_of(known: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
 
 def _padded(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Word codes and offsets with padding around each text, so that every word passes every tap."""
-    lengths = np.diff(words.offsets)
-    offsets = offsets_of(lengths + 2 * (_SPAN - 1))
-    codes = np.full(offsets[-1], -1, np.int32)
-    codes[ranges(offsets[:-1] + _SPAN - 1, lengths)] = words.codes
-    return codes, offsets
+    edges = np.concatenate([words.offsets[:-1], words.offsets[1:]])
+    return np.insert(words.codes, edges.repeat(_SPAN - 1), -1), offsets_of(np.diff(words.offsets) + 2 * (_SPAN - 1))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
