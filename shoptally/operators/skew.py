@@ -120,13 +120,19 @@ def without_partner(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """All rows whose key occurs in ``others``, where it has the same type, and a few more; ``rows`` isn't shuffled.
 
-    Before an exact join, this spares a long history the shuffle. Each key of ``others`` sets one bit of a bitmap.
+    Before an exact join, this spares a long history the shuffle.
     """
+    return split_by_bitmap(rows, others, key)[0]
+
+
+def split_by_bitmap(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and those whose key doesn't. Each key there sets one bit."""
     position = F.pmod(F.xxhash64(key), F.lit(64 * MAX_FILTER_WORDS)).cast("int")
     word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
     # At most MAX_FILTER_WORDS rows.
     bitmap = F.broadcast(others.groupBy(word.alias(_WORD)).agg(F.bit_or(bit).alias(_BITS)))
-    return rows.join(bitmap, (word == F.col(_WORD)) & (bit.bitwiseAND(F.col(_BITS)) != 0), "left_semi")
+    is_set = (word == F.col(_WORD)) & (bit.bitwiseAND(F.col(_BITS)) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def join_spread(stream: DataFrame, lookup: DataFrame, key: str, row_id: str, lanes: int = 64) -> DataFrame:
