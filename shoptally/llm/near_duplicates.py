@@ -21,7 +21,7 @@ from shoptally.llm.frames import attach, document_key, free_name
 from shoptally.llm.linking import link_within_groups
 from shoptally.llm.sketches import SKETCH_TYPE, Similarity
 from shoptally.operators.frames import top_per_group
-from shoptally.operators.skew import narrowed_to
+from shoptally.operators.skew import narrowed_to, split_by_bitmap
 from shoptally.sources.scratch import Store, materialize, workspace
 
 DEFAULT_SIMILARITY = Similarity()
@@ -71,10 +71,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with workspace(docs.sparkSession, "near-duplicates") as store:
         sketched = keyed.select(*keys, "doc_id", sketch("text").alias("sketch")).select(*keys, "doc_id", "sketch.*")
         sketched = store(sketched.withColumn("row", F.monotonically_increasing_id()))
-        sets = store(sketched.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("row").alias("node")))
-        nodes = sketched.withColumnRenamed("row", "node")
+        nodes = sketched.where(F.col("n_shingles") > 0).withColumnRenamed("row", "node")
+        sets = store(nodes.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies")))
 
-        postings = store(_postings(nodes.join(sets, "node", "left_semi"), store))
+        postings = store(_postings(_one_per_set(nodes, sets), store))
         candidates = link_within_groups(postings, similarity.overlap_test, _LIST_LANE, store)
         texts = _with_texts(_neighbourhoods(candidates, store), nodes, keyed.drop("doc_id"), store)
         links = link_within_groups(texts, similarity.full_test, _TEXT_LANE, store)
@@ -89,6 +89,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(_with_leaders(store(members), store), "classes")
 
 
+def _one_per_set(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The nodes that stand for their sets. Only sketches that may have a copy are shuffled to find them."""
+    doubtful, single = split_by_bitmap(nodes, sets.where(F.col("copies") > 1), "digest")
+    return single.unionByName(doubtful.join(sets, "node", "left_semi"))
+
+
 def _postings(nodes: DataFrame, store: Store) -> DataFrame:
     """The entries of the inverted lists, as members of the ``group`` of each value.
 
