Count revenue_breakdown's customers without shuffling the cube

Symptom: revenue_breakdown wrote and read 72 MB of shuffle for 8 MB of input.
Evidence: The cube copied every customer's cells to 16 subsets and shuffled the copies for the distinct count: 118,461 rows became 1,668,238, 56 of the 72 MB.
Fix: Partition the cells by customer first, then copy them and mark each customer once per subtotal inside that task, so only subtotals are shuffled afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 323 -> 221 s, shuffle 0.84 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 306 -> 122 MB; at 6 GB of input CPU 1533 -> 486 s, shuffle 3.20 -> 1.16 GB, spill 2.05 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 78 -> 7 s, peak JVM execution memory of a task 923 -> 411 MB; with hot keys, at 1 GB of input CPU 346 -> 309 s, shuffle 0.78 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 273 -> 121 MB.

@@ -9,6 +9,7 @@ from shoptally.config import UNKNOWN
 from shoptally.functions.numbers import money_sum
 from shoptally.functions.text import join_flagged, tidy_lower
 from shoptally.functions.times import utc_date
+from shoptally.session import shuffle_partitions
 
 BREAKDOWN_DIMENSIONS = ("order_year", "customer_segment", "country_code", "payment_method")
 
@@ -19,18 +20,31 @@ QUANTILE_ACCURACY = 10_000
 
 def breakdown(facts: DataFrame) -> DataFrame:
     """Orders, distinct customers and revenue for every subset of the dimensions, which ``grouped_by`` names."""
-    # The cube copies its input sixteen times, so it gets one row per customer and cell instead of the orders.
+    # Each subset gets a copy of these rows. One per customer and cell also leaves few of the busiest customer.
     cells = (
         facts.where("is_completed")
         .withColumn("order_year", F.year("order_date"))
         .groupBy(*BREAKDOWN_DIMENSIONS, "customer_id")
         .agg(F.count("*").alias("order_rows"), money_sum("order_total").alias("revenue"))
     )
-    subtotals = cells.cube(*BREAKDOWN_DIMENSIONS).agg(
-        join_flagged({name: F.grouping(name) == 0 for name in BREAKDOWN_DIMENSIONS}).alias("grouped_by"),
-        F.sum("order_rows").alias("order_rows"),
-        F.count_distinct("customer_id").alias("customers"),
-        money_sum("revenue").alias("revenue"),
+    # Unlike ``cube``, ``explode`` keeps a customer's copies in one task, where they are counted without a shuffle.
+    # The copies outweigh the rows that a task reads, so they are spread over more tasks than usual.
+    in_subset = {name: F.getbit("subset", F.lit(index)) == 1 for index, name in enumerate(BREAKDOWN_DIMENSIONS)}
+    copies = (
+        cells.repartition(2 * shuffle_partitions(facts.sparkSession), "customer_id")
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(BREAKDOWN_DIMENSIONS) - 1))))
+        .withColumns({name: F.when(is_kept, F.col(name)) for name, is_kept in in_subset.items()})
+    )
+    same_subtotal = Window.partitionBy("customer_id", "subset", *BREAKDOWN_DIMENSIONS).orderBy("order_rows")
+    subtotals = (
+        copies.withColumn("customer_once", F.when(F.row_number().over(same_subtotal) == 1, F.col("customer_id")))
+        .groupBy("subset", *BREAKDOWN_DIMENSIONS)
+        .agg(
+            join_flagged(in_subset).alias("grouped_by"),
+            F.sum("order_rows").alias("order_rows"),
+            F.count("customer_once").alias("customers"),
+            money_sum("revenue").alias("revenue"),
+        )
     )
     return subtotals.select("grouped_by", *BREAKDOWN_DIMENSIONS, "order_rows", "customers", "revenue")
 

@@ -57,5 +57,11 @@ def test_event_statistics_take_one_scan(plan_of, nothing_is_small):
     assert steps(plan_of("event_stats")).count("Scan") == 1
 
 
+def test_the_breakdown_shuffles_only_subtotals_once_it_has_copied_its_rows(plan_of, nothing_is_small):
+    planned = steps(plan_of("revenue_breakdown"))
+    copying = max(index for index, step in enumerate(planned) if step in ("Expand", "Generate"))
+    assert planned[copying:].count("Exchange") == 1
+
+
 def test_large_daily_revenue_shuffles_only_for_its_joins_and_totals(plan_of, nothing_is_small):
     assert steps(plan_of("daily_revenue")).count("Exchange") <= 5

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 from shoptally.analytics import queries as analytics
+from shoptally.analytics import revenue
 from shoptally.plans.queries import business_rule_impact
 from shoptally.quality import checks, rules
 from shoptally.quality.queries import run_audit_report
@@ -62,6 +63,29 @@ def test_every_breakdown_adds_up_to_the_total(spark, tmp_path):
     assert rows_of(by_country, "country_code", "order_rows", "customers") == [("USA", 2, 1), (None, 1, 1)]
 
 
+def test_a_customer_in_several_cells_counts_once_in_each_subtotal(spark, tmp_path):
+    customers = [customer(1), customer(1, customer_segment=None), customer(2, customer_segment="")]
+    orders = [order(1), order(1), order(2, payment_method="pp", order_date=date(2023, 5, 6)), order(3, 2)]
+    breakdown = analytics.revenue_breakdown(spark, write_lake(tmp_path, raw_customers=customers, raw_orders=orders))
+    coarse = breakdown.where("grouped_by IN ('', 'customer_segment')")
+    assert rows_of(coarse, "grouped_by", "customer_segment", "order_rows", "customers", "revenue") == [
+        ("", None, 7, 2, 700),
+        ("customer_segment", "", 1, 1, 100),
+        ("customer_segment", "standard", 3, 1, 300),
+        ("customer_segment", None, 3, 1, 300),
+    ]
+
+
+def test_a_breakdown_counts_no_null_customer_and_is_empty_without_completed_orders(spark):
+    columns = """
+        customer_id bigint, is_completed boolean, order_total decimal(10,2), order_date date,
+        customer_segment string, country_code string, payment_method string
+    """
+    nameless = frame(spark, [{"is_completed": True, "order_total": 5}, {"is_completed": True}], columns)
+    assert rows_of(revenue.breakdown(nameless), "order_rows", "customers", "revenue") == [(2, 0, 5)] * 16
+    assert rows_of(revenue.breakdown(frame(spark, [{"customer_id": 1, "is_completed": False}], columns))) == []
+
+
 def test_the_audit_report_counts_retries_but_not_copies(spark, tmp_path):
     started = {"run_id": "r", "model_name": "m", "run_started_at": NOON}
     done = started | {"run_completed_at": minutes(90), "rows_affected": 10_800, "status": "completed"}
