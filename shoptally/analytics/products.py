Shuffle order_line_margins' lines once, before they are priced

Symptom: order_line_margins wrote and read 59 MB of shuffle for 11 MB of input.
Evidence: The distinct product count sent the priced lines through two shuffles with all their sums, by order and product (28 MB) and then by order (22 MB), and hardly combined any rows.
Fix: Shuffle the bare lines by order, price them afterwards and total them in the sort that the join needs anyway, for which money_sum now takes a window. Hot orders are folded by product first; a catalog too large to broadcast is still joined by key.
Effect: at 1 GB of input CPU 305 -> 334 s, shuffle 0.62 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 935 -> 779 s, shuffle 3.63 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.13 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 705 -> 571 MB; with hot keys, at 1 GB of input CPU 340 -> 356 s, shuffle 0.58 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.numbers import money, money_sum, zero_if_null
 from shoptally.operators.frames import top_per_group, where_filled
 from shoptally.operators.pairs import recurring_pairs
-from shoptally.operators.skew import join_skewed, with_partner
+from shoptally.operators.skew import hot_keys, is_small, join_skewed, with_partner
 from shoptally.sources.scratch import materialize
 from shoptally.warehouse.intermediate import LINE_AMOUNTS
 
@@ -21,15 +21,11 @@ def order_margins(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
         F.count("*").alias("catalog_rows"),
         *(F.sum(amount).alias(name) for name, amount in zip(LINE_AMOUNTS, per_unit, strict=True)),
     )
-    totals = (
-        join_skewed(lines, catalog, ["product_id"])
-        .groupBy("order_id")
-        .agg(
-            F.sum("catalog_rows").alias("line_count"),
-            F.count_distinct("product_id").alias("distinct_products_count"),
-            *(money_sum(F.col("quantity") * F.col(name)).alias(name) for name in LINE_AMOUNTS),
-        )
-    )
+    unpriced = _fold_hot_orders(where_filled(lines, "order_id"))
+    if is_small(catalog):
+        # The catalog will be in every task, so the lines can be shuffled before amounts widen them.
+        unpriced = unpriced.repartition("order_id")
+    totals = _order_totals(join_skewed(unpriced, catalog, ["product_id"]))
     measures = zero_if_null("line_count", "distinct_products_count", *LINE_AMOUNTS)
     return (
         join_skewed(orders, totals, ["order_id"], "left")
@@ -70,5 +66,38 @@ def bought_together(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return pairs.withColumn("lift", lift)
 
 
+def _fold_hot_orders(lines: DataFrame) -> DataFrame:
+    """Rows that each stand for ``line_rows`` lines: an order too large for one task gets one row per product."""
+    counted = lines.select("order_id", "product_id", "quantity", F.lit(1).alias("line_rows"))
+    hot = hot_keys(lines, ["order_id"])
+    if not hot:
+        return counted
+    is_hot = F.xxhash64("order_id").isin(list(hot))
+    folded = (
+        counted.where(is_hot)
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("line_rows").alias("line_rows"))
+    )
+    return counted.where(~is_hot).unionByName(folded)
+
+
+def _order_totals(priced: DataFrame) -> DataFrame:
+    """The counts and amounts of each order.
+
+    A window needs only the sort that the join to the orders needs anyway; ``groupBy`` would hold hash tables beside it.
+    """
+    by_product = Window.partitionBy("order_id").orderBy("product_id")
+    whole_order = by_product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = priced.select(
+        "order_id",
+        F.sum(F.col("line_rows") * F.col("catalog_rows")).over(whole_order).alias("line_count"),
+        *(money_sum(F.col("quantity") * F.col(name), over=whole_order).alias(name) for name in LINE_AMOUNTS),
+        # The rank of an order's last line is the number of its products.
+        F.dense_rank().over(by_product).cast("long").alias("distinct_products_count"),
+        F.lead("product_id").over(by_product).isNull().alias("is_last"),
+    )
+    return totals.where("is_last").drop("is_last")
+
+
 def _completed(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return with_partner(lines, orders.where("is_completed"), "order_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 PRICE = "decimal(10,2)"
@@ -27,17 +27,20 @@ def cents(amount: Column | str) -> Column:
     return F.when(F.isnull(amount), 0).otherwise(F.coalesce(counted, F.lit(_TOO_MANY_CENTS)))
 
 
-def cents_total(amount_in_cents: Column | str) -> Column:
-    """Aggregate: cents added up to an amount; 0 without rows, and null if it doesn't fit."""
-    return money(F.when(F.count("*") == 0, 0).otherwise(F.try_sum(amount_in_cents)) * _CENT)
+def cents_total(amount_in_cents: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, also ``over`` a window: cents added up to an amount; 0 without rows, and null if it doesn't fit."""
+    rows, total = F.count("*"), F.try_sum(amount_in_cents)
+    if over is not None:
+        rows, total = rows.over(over), total.over(over)
+    return money(F.when(rows == 0, 0).otherwise(total) * _CENT)
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact total of the non-null amounts, 0 if there is none.
+def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, also ``over`` a window: the exact total of the non-null amounts, 0 if there is none.
 
     It adds cents, because a decimal sum outgrows 64 bits by its type and then takes more than twice as long.
     """
-    return cents_total(cents(amount))
+    return cents_total(cents(amount), over)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

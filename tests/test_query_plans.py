@@ -20,6 +20,10 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    return [set(re.findall(r"(\w+)#", row)) for row in re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)]
+
+
 @pytest.mark.parametrize("name", ["stg_customers", "stg_orders", "stg_products", "enrich_events", "validate_events"])
 def test_work_on_single_rows_neither_shuffles_nor_calls_python(plan_of, name):
     assert not [step for step in steps(plan_of(name)) if re.search("Exchange|Python", step)]
@@ -63,5 +67,10 @@ def test_the_breakdown_shuffles_only_subtotals_once_it_has_copied_its_rows(plan_
     assert planned[copying:].count("Exchange") == 1
 
 
+def test_order_lines_are_shuffled_once_and_without_amounts(plan_of):
+    shuffles = [columns for columns in shuffled_columns(plan_of("order_line_margins")) if "order_id" in columns]
+    assert shuffles == [{"order_id", "product_id", "quantity"}]
+
+
 def test_large_daily_revenue_shuffles_only_for_its_joins_and_totals(plan_of, nothing_is_small):
     assert steps(plan_of("daily_revenue")).count("Exchange") <= 5

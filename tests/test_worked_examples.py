@@ -3,13 +3,18 @@
 import json
 from datetime import date
 
+import pytest
+
 from shoptally.analytics import queries as analytics
 from shoptally.analytics import revenue
+from shoptally.operators.skew import input_bytes
 from shoptally.plans.queries import business_rule_impact
 from shoptally.quality import checks, rules
 from shoptally.quality.queries import run_audit_report
+from shoptally.session import scoped_settings
+from shoptally.warehouse.models import Warehouse
 from shoptally.warehouse.queries import revenue_trends
-from tests.rows import NOON, customer, event, frame, minutes, order, purchase, write_lake
+from tests.rows import NOON, customer, event, frame, line, minutes, order, product, purchase, write_lake
 from tests.support import rows_of, values_of
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -86,6 +91,33 @@ def test_a_breakdown_counts_no_null_customer_and_is_empty_without_completed_orde
     assert rows_of(revenue.breakdown(frame(spark, [{"customer_id": 1, "is_completed": False}], columns))) == []
 
 
+@pytest.mark.parametrize("small_tables", ["all", "catalog", "none"])
+def test_margins_keep_repeats_and_skip_nulls_beside_a_dominant_order(spark, tmp_path, capsys, small_tables):
+    products = [product(1), product(1, unit_price=60), product(2, cost=None), product(3, unit_price=99_999_999, cost=0)]
+    dominant = [line(1, 1 + number % 2, 2) | {"line_no": number} for number in range(2_000)]
+    odd = [line(2, 2, -1), line(2, 1, None), line(2, 404), line(2, None), line(None, 1), line(1, 2, None)]
+    too_dear = [line(4, 3, 2**31 - 1), line(4, 1)]
+    orders = [order(1), order(2), order(2), order(3, shipping_cost=None), order(4)]
+    lake = write_lake(tmp_path, raw_products=products, raw_order_items=dominant + odd + too_dear, raw_orders=orders)
+    threshold = {"all": 1 << 20, "catalog": input_bytes(Warehouse(spark, lake).stg_products), "none": -1}[small_tables]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        margins = analytics.order_line_margins(spark, lake)
+        margins.explain()
+        assert rows_of(margins.drop("order_status", "order_subtotal")) == [
+            (1, 3_001, 2, 320_000, 120_000, 100_000, -319_910),
+            *[(2, 3, 2, -50, 0, 0, 140)] * 2,
+            (3, 0, 0, 0, 0, 0, None),
+            (4, 3, 2, 0, 60, 0, 90),
+        ]
+    is_folded_before_the_shuffle = "partial_sum(quantity" in capsys.readouterr().out
+    assert is_folded_before_the_shuffle == (small_tables != "all")
+
+
+def test_margins_are_zero_without_any_lines(spark, tmp_path, nothing_is_small):
+    margins = analytics.order_line_margins(spark, write_lake(tmp_path, raw_orders=[order(1)]))
+    assert rows_of(margins) == [(1, "completed", 90, 0, 0, 0, 0, 0, 90)]
+
+
 def test_the_audit_report_counts_retries_but_not_copies(spark, tmp_path):
     started = {"run_id": "r", "model_name": "m", "run_started_at": NOON}
     done = started | {"run_completed_at": minutes(90), "rows_affected": 10_800, "status": "completed"}
