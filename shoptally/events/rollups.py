Shuffle each id once in event_stats

Symptom: event_stats wrote and read 141 MB of shuffle for 64 MB of input.
Evidence: The rollup sent every event, user and session id once for each of its types and once more for the total: 1,415,988 events became 3,973,519 shuffled rows.
Fix: Send each id once, with flags for the allowed types it occurs with, and take the counts per type and in total from that row. Unknown and null types keep a row of their own, so they stay exact.
Effect: at 1 GB of input CPU 252 -> 154 s, shuffle 1.43 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 1779 -> 427 s, shuffle 7.01 -> 3.80 GB, spill 5.81 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 1074 -> 470 MB; with hot keys, at 1 GB of input CPU 238 -> 180 s, shuffle 1.42 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptally.config import EVENT_TYPES
 from shoptally.functions.measures import (
     event_position,
     first_filled,
@@ -22,6 +23,9 @@ from shoptally.functions.numbers import ratio_or_zero
 from shoptally.functions.times import in_period, seconds_between, utc_date
 from shoptally.operators.frames import where_filled
 
+_DISTINCT_COUNTS = {"distinct_events": "event_id", "unique_users": "user_id", "unique_sessions": "session_id"}
+_TYPE_FLAGS = {name: 1 << index for index, name in enumerate(EVENT_TYPES)}
+
 
 def sessions(events: DataFrame, *extra: Column) -> DataFrame:
     """One row per session: who it began as, how long it lasted, what it bought, and any ``extra`` aggregates."""
@@ -66,20 +70,18 @@ def product_interactions(events: DataFrame) -> DataFrame:
 
 def event_stats(events: DataFrame) -> DataFrame:
     """Counts and time span for each event type (scope ``type``) and for everything (scope ``all``)."""
-    measures = [
-        F.count("*").alias("total_events"),
-        F.count_distinct("event_id").alias("distinct_events"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("session_id").alias("unique_sessions"),
-        F.min("event_time").alias("first_event_time"),
-        F.max("event_time").alias("last_event_time"),
-    ]
-    scope = F.when(F.grouping("event_type") == 1, "all").otherwise("type").alias("scope")
-    stats = events.rollup("event_type").agg(scope, *measures)
-    # A rollup of no events has no total row, so the total of nothing is merged in.
-    nothing = events.limit(0).agg(F.lit("all").alias("scope"), *measures)
-    both = stats.unionByName(nothing, allowMissingColumns=True)
-    return both.groupBy("scope", "event_type").agg(*(F.max(name).alias(name) for name in stats.columns[2:]))
+    flagged = F.array(*(F.when(F.col("type_flags").bitwiseAND(flag) != 0, name) for name, flag in _TYPE_FLAGS.items()))
+    # A tally counts for its own scope and for each type that it flags.
+    tallies = (
+        _event_tallies(events)
+        .withColumn("event_type", F.explode(F.array_append(F.array_compact(flagged), F.col("event_type"))))
+        .withColumn("scope", F.when(F.isnull("event_type"), F.col("scope")).otherwise("type"))
+    )
+    counts = "total_events", *_DISTINCT_COUNTS
+    # No events give no tally, so the total of nothing is merged in.
+    nothing = events.limit(0).agg(F.lit("all").alias("scope"), *(F.count("*").alias(name) for name in counts))
+    both = tallies.unionByName(nothing, allowMissingColumns=True)
+    return both.groupBy("scope", "event_type").agg(*(F.sum(name).alias(name) for name in counts), *_time_span())
 
 
 def count_events(events: DataFrame, event_type: str | None = None) -> int:
@@ -103,6 +105,36 @@ def latest_events(events: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def _event_tallies(events: DataFrame) -> DataFrame:
+    """Counts that can be added up, by ``scope``, ``event_type`` and ``type_flags``.
+
+    An id is shuffled once, for scope ``all``, with a flag for each allowed type that it occurs with.
+    Only a type without a flag, null included, needs a second copy of its ids, for scope ``type``.
+    """
+    # The values of column 0 are the types. Only they carry the number and the times of the events.
+    values = F.posexplode(F.array("event_type", *_DISTINCT_COUNTS.values())).alias("column", "value")
+    column = F.col("column")
+    time = F.when(column == 0, F.col("event_time"))
+    own_flag = F.coalesce(*(F.when(F.col("event_type") == name, flag) for name, flag in _TYPE_FLAGS.items()))
+    scopes = F.when(F.isnull("flag"), F.lit(["all", "type"])).otherwise(F.lit(["all"]))
+    per_value = (
+        events.withColumn("flag", own_flag)
+        .withColumn("scope", F.explode(scopes))
+        .select("scope", "event_type", "event_time", "flag", values)
+        .groupBy("scope", F.when(F.col("scope") == "type", F.col("event_type")).alias("event_type"), "column", "value")
+        .agg(F.bit_or("flag").alias("type_flags"), F.count_if(column == 0).alias("events"), *_time_span(time, time))
+    )
+    return per_value.groupBy("scope", "event_type", "type_flags").agg(
+        F.sum("events").alias("total_events"),
+        *(F.count(F.when(column == at, F.col("value"))).alias(name) for at, name in enumerate(_DISTINCT_COUNTS, 1)),
+        *_time_span(),
+    )
+
+
+def _time_span(first: Column | str = "first_event_time", last: Column | str = "last_event_time") -> list[Column]:
+    return [F.min(first).alias("first_event_time"), F.max(last).alias("last_event_time")]
+
+
 def _product_totals(events: DataFrame, *keys: Column) -> DataFrame:
     return (
         where_filled(events, "product_id", "event_time")

@@ -71,6 +71,26 @@ def test_a_session_takes_its_first_filled_values_and_counts_untimed_events(spark
     assert (rollups.count_events(events), rollups.count_events(events, "purchase")) == (4, 2)
 
 
+def test_statistics_count_an_id_once_for_each_of_its_types_and_once_overall(spark):
+    types = "click", "click", "login", "Click", "", None
+    resent = [event(number, name, event_id="e", event_time=minutes(number)) for number, name in enumerate(types)]
+    blank = event(6, "search", event_id=None, user_id=None, session_id=None, event_time=None)
+    alike = event(7, "click", event_id="", user_id="", session_id="", event_time=minutes(-1))
+    assert rows_of(rollups.event_stats(frame(spark, [*resent, blank, alike], "raw_events"))) == [
+        ("all", None, 8, 2, 2, 2, minutes(-1), minutes(5)),
+        ("type", "", 1, 1, 1, 1, minutes(4), minutes(4)),
+        ("type", "Click", 1, 1, 1, 1, minutes(3), minutes(3)),
+        ("type", "click", 3, 2, 2, 2, minutes(-1), minutes(1)),
+        ("type", "login", 1, 1, 1, 1, minutes(2), minutes(2)),
+        ("type", "search", 1, 0, 0, 0, None, None),
+        ("type", None, 1, 1, 1, 1, minutes(5), minutes(5)),
+    ]
+
+
+def test_statistics_of_no_events_are_one_empty_total(spark):
+    assert rows_of(rollups.event_stats(frame(spark, [], "raw_events"))) == [("all", None, 0, 0, 0, 0, None, None)]
+
+
 def test_empty_hours_are_listed_and_sessions_are_measured_beyond_the_range(spark):
     events = frame(spark, [event(1), purchase(2, event_time=minutes(120))], "raw_events")
     assert rows_of(hourly.hourly_metrics(events, minutes(0), minutes(120))) == [

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from shoptally.config import EVENT_TYPES
 from shoptally.registry import ready_made_queries
+from shoptally.session import scoped_settings
+from tests.rows import event, write_lake
 
 
 @pytest.fixture
@@ -24,6 +27,12 @@ def shuffled_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", row)) for row in re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)]
 
 
+def rows_shuffled(step) -> int:
+    written, below = step.metrics().get("shuffleRecordsWritten"), step.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled(below.apply(index)) for index in range(below.size()))
+
+
 @pytest.mark.parametrize("name", ["stg_customers", "stg_orders", "stg_products", "enrich_events", "validate_events"])
 def test_work_on_single_rows_neither_shuffles_nor_calls_python(plan_of, name):
     assert not [step for step in steps(plan_of(name)) if re.search("Exchange|Python", step)]
@@ -61,6 +70,15 @@ def test_event_statistics_take_one_scan(plan_of, nothing_is_small):
     assert steps(plan_of("event_stats")).count("Scan") == 1
 
 
+def test_event_statistics_shuffle_each_id_once(spark, tmp_path):
+    events = [event(number, EVENT_TYPES[number % len(EVENT_TYPES)]) for number in range(1_000)]
+    lake = write_lake(tmp_path, raw_events=events)
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stats = ready_made_queries()["event_stats"](spark, lake)
+        stats.collect()
+    assert 1_000 < rows_shuffled(stats._jdf.queryExecution().executedPlan()) < 1_100
+
+
 def test_the_breakdown_shuffles_only_subtotals_once_it_has_copied_its_rows(plan_of, nothing_is_small):
     planned = steps(plan_of("revenue_breakdown"))
     copying = max(index for index, step in enumerate(planned) if step in ("Expand", "Generate"))
